@@ -22,14 +22,16 @@ TILE_COLUMNS = (
     "tile", "dim_id", "dim_label", "total_calls", "answered_calls", "answer_rate", "avg_duration_hms",
 )
 
-# tile name, ID expression over the calls, labelling dimension (or None)
-_CALL_TILES = (
-    ("day", F.date_format("CalendarDate", "yyyy-MM-dd"), None),
-    ("hour", F.col("Hour").cast("string"), None),
-    ("queue", F.col("Queue_Id"), ("queues", "Queue_Id", "Queue_Name")),
-    ("agent", F.col("User_Id"), ("users", "User_Id", "User_Name")),
-    ("wrapup", F.col("WrapUpCode_Id"), ("wrapup_codes", "WrapUpCode_Id", "WrapUp_Label")),
-)
+
+def _call_tiles():
+    """(tile name, ID expression over the calls, labelling dimension or None)."""
+    return (
+        ("day", F.date_format("CalendarDate", "yyyy-MM-dd"), None),
+        ("hour", F.col("Hour").cast("string"), None),
+        ("queue", F.col("Queue_Id"), ("queues", "Queue_Id", "Queue_Name")),
+        ("agent", F.col("User_Id"), ("users", "User_Id", "User_Name")),
+        ("wrapup", F.col("WrapUpCode_Id"), ("wrapup_codes", "WrapUpCode_Id", "WrapUp_Label")),
+    )
 
 
 def _finish(m: DataFrame) -> DataFrame:
@@ -51,15 +53,17 @@ def dashboard_tiles(
     labelled = selection.label_calls(selection.with_calendar(calls), dims)
     kept = selection.filter_values(labelled, chosen)
 
-    tile_ids = {f"_{name}": expr for name, expr, _ in _CALL_TILES}
-    staged = kept.select("Interaction_Id", "Is_Answered", "Call_Duration_Ms", *[e.alias(k) for k, e in tile_ids.items()])
+    call_tiles = _call_tiles()
+    tile_ids = {f"_{name}": expr for name, expr, _ in call_tiles}
+    call_cols = ["Interaction_Id", "Is_Answered", "Call_Duration_Ms", "Is_Incomplete_Record", "Is_Valid_Record"]
+    staged = kept.select(*call_cols, *[e.alias(k) for k, e in tile_ids.items()])
     keys = list(tile_ids)
     grouped = staged.groupingSets([[k] for k in keys], *keys).agg(
         *measures.partial_measures(), *[F.grouping(k).alias(f"g{k}") for k in keys]
     )
     tile = F.lit(None).cast("string")
     dim_id = F.lit(None).cast("string")
-    for name, _, _ in reversed(_CALL_TILES):
+    for name, _, _ in reversed(call_tiles):
         grouped_here = F.col(f"g_{name}") == 0
         tile = F.when(grouped_here, F.lit(name)).otherwise(tile)
         dim_id = F.when(grouped_here, F.col(f"_{name}")).otherwise(dim_id)
@@ -68,7 +72,7 @@ def dashboard_tiles(
     # Labels are attached to the aggregated rows, one lookup per tile.
     label_rows = [
         dims[dim].select(F.lit(name).alias("tile"), F.col(id_col).alias("dim_id"), F.col(label_col).alias("dim_label"))
-        for name, _, link in _CALL_TILES
+        for name, _, link in call_tiles
         if link is not None
         for dim, id_col, label_col in [link]
     ]
@@ -81,7 +85,7 @@ def dashboard_tiles(
         labels = labels.unionByName(lr)
 
     skill_pairs = bridge.select("Interaction_Id", "Skill_Id").join(
-        kept.select("Interaction_Id", "Is_Answered", "Call_Duration_Ms"), "Interaction_Id", "inner"
+        kept.select(*call_cols), "Interaction_Id", "inner"
     )
     skill_tile = skill_pairs.groupBy(F.col("Skill_Id").alias("dim_id")).agg(*measures.partial_measures()).withColumn(
         "tile", F.lit("skill")

@@ -62,9 +62,13 @@ class _Writes:
 
     def __call__(self, store: TableStore, table: str, df: DataFrame, version: int) -> None:
         if self.fail_after is not None and self.done >= self.fail_after:
-            raise RuntimeError(f"simulated failure before writing {table} v{version}")
-        store.write(table, df, version)
-        self.done += 1
+            raise InterruptedBatch(f"stopped before writing {table} v{version}")
+        if store.write(table, df, version):
+            self.done += 1
+
+
+class InterruptedBatch(RuntimeError):
+    """Raised when a batch is deliberately stopped between two table writes."""
 
 
 def _quarantine_rows(table: str, rows: DataFrame) -> DataFrame:
@@ -82,12 +86,16 @@ def apply_batch(
     version: int,
     loaded_at: _dt.datetime | None = None,
     fail_after_writes: int | None = None,
+    curated: bool = True,
 ) -> dict[str, bool]:
     """Merge one batch of landed feed rows into the raw layers and upsert the
     curated rows it touches, writing every changed table as `version`.
 
     `batch` maps feed table names to their landed rows (any subset of the
-    six feeds). Returns, per feed, whether the batch touched any key.
+    six feeds). With `curated=False` only the raw layers and the quarantine
+    are written. `fail_after_writes` stops the batch after that many new
+    table writes (to exercise recovery). Returns, per feed, whether the
+    batch touched any key.
     """
     loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     write = _Writes(fail_after_writes)
@@ -127,6 +135,8 @@ def apply_batch(
             write(store, QUARANTINE_TABLE, bad if prior_bad is None else prior_bad.unionByName(bad), version)
 
     # 2. curated rows of touched keys
+    if not curated:
+        touched = {}
     if "call_feed" in touched:
         _upsert_calls(store, touched["call_feed"], version, loaded_at, write)
     for table, keys in touched.items():
@@ -260,3 +270,19 @@ def replay_pulls(
             on_step(step, lo, hi)
         version += 1
     return curated_table(store, "fact_calls")
+
+
+def load_raw_feed(spark: SparkSession, feeds_dir: str, table: str, out_dir: str) -> DataFrame:
+    """Upsert every record of one feed into its raw layer under `out_dir`,
+    quarantining (and counting) records that cannot load. Returns the raw
+    layer as stored."""
+    store = TableStore(spark, out_dir)
+    apply_batch(spark, store, read_feeds(spark, feeds_dir, (table,)), store.next_version(), curated=False)
+    return store.read(FEEDS[table].raw_table)
+
+
+def quarantine_report(store: TableStore) -> DataFrame:
+    """Quarantined records per feed and reason."""
+    from callmart.sources.feeds import quarantine_counts
+
+    return quarantine_counts(store.read(QUARANTINE_TABLE))

@@ -243,3 +243,153 @@ REPORT_SQL = {
 def report_sql(name: str) -> str:
     """The complete DuckDB statement for one report."""
     return STAR_SCHEMA_SQL + "\n" + REPORT_SQL[name]
+
+_MEASURES = f"{TOTAL} AS total_calls, {ANSWERED} AS answered_calls, {RATE} AS answer_rate, {AVG_HMS} AS avg_duration_hms"
+
+DASHBOARD_DATASET_SQL = f"""
+, sel AS (
+  SELECT c.*, CAST(c.Start_Time AS DATE) AS CalendarDate, hour(c.Start_Time) AS Hour
+  FROM fact_calls c LEFT JOIN dim_division d ON c.Division_Id = d.Division_Id
+  WHERE coalesce(d.Division_Name, 'UNKNOWN') IN ('Home', 'Business') AND weekofyear(c.Start_Time) IN (11)
+)
+SELECT 'kpi' AS tile, NULL::VARCHAR AS dim_id, NULL::VARCHAR AS dim_label, {_MEASURES} FROM sel
+UNION ALL
+SELECT 'day', strftime(CalendarDate, '%Y-%m-%d'), NULL, {_MEASURES} FROM sel GROUP BY CalendarDate
+UNION ALL
+SELECT 'hour', CAST(Hour AS VARCHAR), NULL, {_MEASURES} FROM sel GROUP BY Hour
+UNION ALL
+SELECT 'queue', s.Queue_Id, coalesce(max(q.Queue_Name), 'UNKNOWN'), {_MEASURES}
+FROM sel s LEFT JOIN dim_queue q ON s.Queue_Id = q.Queue_Id GROUP BY s.Queue_Id
+UNION ALL
+SELECT 'agent', s.User_Id, coalesce(max(u.User_Name), 'UNKNOWN'), {_MEASURES}
+FROM sel s LEFT JOIN dim_users u ON s.User_Id = u.User_Id GROUP BY s.User_Id
+UNION ALL
+SELECT 'wrapup', s.WrapUpCode_Id, coalesce(max(w.WrapUp_Label), 'UNKNOWN'), {_MEASURES}
+FROM sel s LEFT JOIN dim_qualification w ON s.WrapUpCode_Id = w.WrapUpCode_Id GROUP BY s.WrapUpCode_Id
+UNION ALL
+SELECT 'skill', b.Skill_Id, coalesce(max(k.Skill_Name), 'UNKNOWN'), {_MEASURES}
+FROM sel s JOIN fact_call_skills b USING (Interaction_Id) LEFT JOIN dim_skills k ON b.Skill_Id = k.Skill_Id
+GROUP BY b.Skill_Id
+"""
+
+KPI_TILES_UNDER_SELECTION_SQL = f"""
+, sel AS (
+  SELECT c.* FROM fact_calls c LEFT JOIN dim_queue q ON c.Queue_Id = q.Queue_Id
+  WHERE coalesce(q.Queue_Name, 'UNKNOWN') IN ('Main Line')
+    AND hour(c.Start_Time) IN (9, 10, 11, 12, 13, 14, 15, 16, 17)
+    AND c.Interaction_Id IN (
+      SELECT b.Interaction_Id FROM fact_call_skills b JOIN dim_skills s ON b.Skill_Id = s.Skill_Id
+      WHERE s.Skill_Name IN ('Billing EN', 'Billing FR'))
+)
+SELECT {_MEASURES} FROM sel
+"""
+
+DATA_QUALITY_REPORT_SQL = """
+, landed AS (
+  SELECT DISTINCT page_id, position,
+    CASE WHEN NOT json_valid(body) OR json_type(body::JSON) <> 'OBJECT' THEN 'malformed'
+         WHEN (body::JSON -> '$.conversationId') IS NULL OR json_type(body::JSON -> '$.conversationId') = 'NULL'
+         THEN 'null_key' ELSE 'ok' END AS status
+  FROM call_feed
+)
+SELECT metric, value FROM (
+  SELECT 'call_records' AS metric, (SELECT count(*) FROM landed)::BIGINT AS value
+  UNION ALL SELECT 'repeated_rows', ((SELECT count(*) FROM call_feed) - (SELECT count(*) FROM landed))::BIGINT
+  UNION ALL SELECT 'malformed_bodies', (SELECT count(*) FROM landed WHERE status = 'malformed')::BIGINT
+  UNION ALL SELECT 'null_keys', (SELECT count(*) FROM landed WHERE status = 'null_key')::BIGINT
+  UNION ALL SELECT 'calls', (SELECT count(*) FROM fact_calls)::BIGINT
+  UNION ALL SELECT 'incomplete_records', (SELECT coalesce(sum(Is_Incomplete_Record), 0) FROM fact_calls)::BIGINT
+  UNION ALL SELECT 'invalid_durations', (SELECT count(*) FROM fact_calls WHERE Is_Valid_Record = 0)::BIGINT
+  UNION ALL SELECT 'null_durations', (SELECT count(*) FROM fact_calls WHERE Call_Duration_Ms IS NULL)::BIGINT
+  UNION ALL SELECT 'long_calls', (SELECT coalesce(sum(Is_Long_Call), 0) FROM fact_calls)::BIGINT
+  UNION ALL SELECT 'bridge_rows', (SELECT count(*) FROM fact_call_skills)::BIGINT
+  UNION ALL SELECT 'bridge_null_skills', (SELECT count(*) FROM fact_call_skills WHERE Skill_Id IS NULL)::BIGINT
+)
+"""
+
+
+def _quarantine_part(feed: str, key: str) -> str:
+    return f"""
+  SELECT '{feed}' AS feed, page_id, position, pull_id,
+    CASE WHEN NOT json_valid(body) OR json_type(body::JSON) <> 'OBJECT' THEN 'malformed'
+         WHEN (body::JSON -> '$.{key}') IS NULL THEN 'missing_key'
+         WHEN json_type(body::JSON -> '$.{key}') = 'NULL' THEN 'null_key' END AS reason, body
+  FROM {feed}"""
+
+
+FEED_QUARANTINE_SQL = (
+    "SELECT DISTINCT feed, page_id, position, pull_id, reason, body FROM ("
+    + " UNION ALL ".join(
+        _quarantine_part(f, k)
+        for f, k in (
+            ("call_feed", "conversationId"), ("user_feed", "id"), ("queue_feed", "id"),
+            ("division_feed", "id"), ("skill_feed", "id"), ("wrapup_feed", "id"),
+        )
+    )
+    + ") WHERE reason IS NOT NULL"
+)
+
+SCAN_CONVERSATION_RECORDS_SQL = """
+SELECT page_id, pull_id, page_no, position, fetched_at,
+  j ->> '$.conversationId' AS conversation_id,
+  j ->> '$.startTime' AS start_time_text,
+  j ->> '$.endTime' AS end_time_text,
+  CASE WHEN json_type(j -> '$.participants') = 'ARRAY' THEN json_array_length(j -> '$.participants')::INTEGER END
+    AS participant_count,
+  CASE WHEN json_type(j -> '$.participants') = 'ARRAY' THEN j -> '$.participants[0]' ->> '$.userId' END
+    AS first_user_id_text
+FROM (SELECT *, body::JSON AS j FROM call_feed WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+"""
+
+_FACT_NO_AUDIT = "SELECT * FROM fact_calls"
+STREAM_QUEUE_MEASURES_SQL = QUEUE_SUMMARY_SQL
+STREAM_CALLS_BY_HOUR_SQL = f"""
+SELECT CalendarDate, Hour, {TOTAL} AS total_calls, {ANSWERED} AS answered_calls
+FROM {_CAL} GROUP BY CalendarDate, Hour
+"""
+STREAM_LATE_CALL_UPDATES_SQL = """
+, deliveries AS (
+  SELECT raw_key ->> '$' AS Interaction_Id, count(DISTINCT (page_id, position))::BIGINT AS deliveries,
+    max(pull_id) AS last_pull_id
+  FROM call_keyed GROUP BY 1
+)
+SELECT c.Interaction_Id, d.deliveries, d.last_pull_id, c.End_Time, c.WrapUpCode_Id, c.Is_Answered, c.Call_Duration_Ms
+FROM fact_calls c LEFT JOIN deliveries d USING (Interaction_Id)
+"""
+UPSERT_CURATED_DIMENSIONS_SQL = """
+SELECT 'users' AS dimension, User_Id AS Dim_Id, User_Name AS Dim_Label FROM dim_users
+UNION ALL SELECT 'queues', Queue_Id, Queue_Name FROM dim_queue
+UNION ALL SELECT 'divisions', Division_Id, Division_Name FROM dim_division
+UNION ALL SELECT 'skills', Skill_Id, Skill_Name FROM dim_skills
+UNION ALL SELECT 'wrapup_codes', WrapUpCode_Id, WrapUp_Label FROM dim_qualification
+"""
+
+REPORT_SQL.update(
+    {
+        "dashboard_dataset": DASHBOARD_DATASET_SQL,
+        "kpi_tiles_under_selection": KPI_TILES_UNDER_SELECTION_SQL,
+        "data_quality_report": DATA_QUALITY_REPORT_SQL,
+        "feed_quarantine": FEED_QUARANTINE_SQL,
+        "scan_conversation_records": SCAN_CONVERSATION_RECORDS_SQL,
+    }
+)
+
+# Jobs whose final table must equal a built table (audit columns aside).
+JOB_SQL = {
+    "etl_end_to_end": _FACT_NO_AUDIT,
+    "upsert_curated_calls": _FACT_NO_AUDIT,
+    "upsert_call_skill_bridge": FACT_CALL_SKILLS_SQL,
+    "upsert_curated_dimensions": UPSERT_CURATED_DIMENSIONS_SQL,
+    "replay_curated_from_raw": _FACT_NO_AUDIT,
+    "incremental_pull_replay": _FACT_NO_AUDIT,
+    "stream_ingest_feeds": _FACT_NO_AUDIT,
+    "stream_restart_resume": _FACT_NO_AUDIT,
+    "stream_queue_measures": STREAM_QUEUE_MEASURES_SQL,
+    "stream_calls_by_hour": STREAM_CALLS_BY_HOUR_SQL,
+    "stream_late_call_updates": STREAM_LATE_CALL_UPDATES_SQL,
+}
+
+
+def job_sql(name: str) -> str:
+    """The complete DuckDB statement for the final table of one job."""
+    return STAR_SCHEMA_SQL + "\n" + JOB_SQL[name]

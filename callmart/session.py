@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,12 +26,16 @@ def shared_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run's tables under the shared checkpoint folder.
 
-    Raises if the session names no shared folder: a machine-local folder
-    would not be visible to every executor of a cluster.
+    Without `spark.checkpoint.dir`, a session in local mode (one machine, so
+    every executor thread sees the same disk) gets a new temporary folder;
+    on a cluster this raises, since a machine-local folder would not be
+    visible to every executor.
     """
     base = shared_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+            )
+        base = tempfile.mkdtemp(prefix="callmart-")
     return f"{base.rstrip('/')}/callmart/{purpose}/{uuid.uuid4().hex}"
