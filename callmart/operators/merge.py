@@ -4,18 +4,21 @@ Deliveries of one natural key merge in arrival order: a top-level field that
 is present replaces the stored one (an explicit JSON null too), an absent
 field keeps the stored value, and nested values are replaced whole.
 
-The merge is a distributed aggregation, never a per-key loop:
+The merge is one linear chain of aggregations over the parsed records,
+never a per-key loop, and each body is parsed once:
 
 1. every record is exploded into one row per top-level field;
-2. `max_by(value, arrival)` per (key, field) picks the latest value. It is
-   partially aggregated before the shuffle, so a key with a huge number of
-   deliveries, or a page landed many times, is reduced on the map side and
-   never reaches one task whole;
-3. the surviving fields of each key (bounded by the document's width) are
-   reassembled into one compact JSON document with sorted field names.
-
-Delivery statistics come from a separate per-key aggregation over the
-records themselves.
+2. rows are grouped by (key, field, arrival), which folds exact copies of a
+   landed page into one delivery;
+3. rows are grouped by (key, field): `max_by(value, arrival)` picks the
+   latest value. The key field occurs once in every delivery, so its group
+   also yields the delivery count and the first and last pulls;
+4. rows are grouped by key and reassembled into one compact JSON document
+   with sorted field names (bounded by the document's width).
+
+All aggregates are partial-aggregated before their shuffle, so a key with a
+huge number of deliveries, or a page landed many times, is reduced on the
+map side and never reaches one task whole.
 
 Re-applying records is harmless: each stored key keeps the arrival of its
 last applied delivery (a high-water mark) and only later deliveries are
@@ -39,16 +42,23 @@ RAW_LAYER_DDL = (
 RAW_COLUMNS = ("raw_key", "payload", "deliveries", "first_pull_id", "last_pull_id", "last_arrival")
 
 
-def _field_rows(docs: DataFrame, order_col: str, only: tuple[str, ...] | None) -> DataFrame:
-    rows = docs.select("raw_key", F.col(order_col).alias("arrival"), F.explode("fields").alias("field", "value"))
+def _field_rows(docs: DataFrame, key_field: str, only: tuple[str, ...] | None) -> DataFrame:
+    """(raw_key, field, value, arrival, weight, first_pull) per top-level
+    field. `weight` and `first_pull` describe the deliveries a row stands
+    for: 1 and its own pull for a landed record, the stored counts for a
+    stored document."""
+    rows = docs.select(
+        "raw_key", "arrival", "weight", "first_pull", F.explode("fields").alias("field", "value")
+    )
     if only is not None:
-        rows = rows.where(F.col("field").isin(list(only)))
+        rows = rows.where(F.col("field").isin(list({key_field, *only})))
     return rows
 
 
-def _assemble(field_values: DataFrame) -> DataFrame:
-    """One compact JSON object per key from its (field, value) rows, with
-    field names sorted so the text is deterministic."""
+def _assemble(field_values: DataFrame, key_field: str, only: tuple[str, ...] | None) -> DataFrame:
+    """One compact JSON object per key from its latest field values, with
+    field names sorted so the text is deterministic, plus the delivery
+    statistics carried by the key field."""
 
     def by_name(left, right):
         # Variants are not orderable, so compare on the field name only.
@@ -58,28 +68,45 @@ def _assemble(field_values: DataFrame) -> DataFrame:
             .otherwise(0)
         )
 
-    entries = F.array_sort(F.collect_list(F.struct("field", "value")), by_name)
-    return field_values.groupBy("raw_key").agg(F.to_json(F.map_from_entries(entries)).alias("payload"))
+    kept = F.col("field") != key_field if only is not None and key_field not in only else F.lit(True)
+    entries = F.array_sort(
+        F.collect_list(F.when(kept, F.struct("field", "value"))), by_name
+    )
+    is_key = F.col("field") == key_field
+    return field_values.groupBy("raw_key").agg(
+        F.to_json(F.map_from_entries(entries)).alias("payload"),
+        F.max(F.when(is_key, F.col("deliveries"))).alias("deliveries"),
+        F.max(F.when(is_key, F.col("first_pull_id"))).alias("first_pull_id"),
+        F.max(F.when(is_key, F.col("last_arrival"))).alias("last_arrival"),
+    )
 
 
 def merge_documents(
     records: DataFrame,
+    key_field: str,
     prior: DataFrame | None = None,
     fields: Iterable[str] | None = None,
 ) -> DataFrame:
     """Merge parsed records into raw-layer rows.
 
     `records` needs `raw_key`, `fields` (map<string, variant>) and the arrival
-    columns; only loadable records should be passed. `prior` is the stored
-    raw layer; when given, only keys touched by later deliveries are returned,
-    merged over their stored documents. `fields` restricts the merge to some
-    top-level fields (a projection that keeps the result of those fields
-    identical while shuffling less).
+    columns; only loadable records (whose `key_field` is present and not
+    null) should be passed. `prior` is the stored raw layer; when given, only
+    keys touched by later deliveries are returned, merged over their stored
+    documents. `fields` restricts the merge to some top-level fields (a
+    projection that keeps the result of those fields identical while
+    shuffling less).
 
     Returns rows with the raw-layer columns (`RAW_COLUMNS`).
     """
     only = tuple(fields) if fields is not None else None
-    recs = records.select("raw_key", "fields", *ARRIVAL_FIELDS).withColumn("arrival", arrival())
+    recs = records.select(
+        "raw_key",
+        "fields",
+        arrival().alias("arrival"),
+        F.lit(1).cast("long").alias("weight"),
+        F.col("pull_id").alias("first_pull"),
+    )
 
     if prior is not None:
         # Keep only deliveries later than what each stored key already holds.
@@ -90,59 +117,49 @@ def merge_documents(
             .drop("_mark")
         )
 
-    field_rows = _field_rows(recs, "arrival", only)
-    stats = recs.groupBy("raw_key").agg(
-        F.count_distinct("page_id", "position").alias("deliveries"),
-        F.min("pull_id").alias("first_pull_id"),
-        F.max("pull_id").alias("last_pull_id"),
-        F.max("arrival").alias("last_arrival"),
-    )
-
+    field_rows = _field_rows(recs, key_field, only)
     if prior is not None:
-        touched = prior.join(stats.select("raw_key"), "raw_key", "left_semi")
-        stored_docs = touched.select(
-            "raw_key", "last_arrival", document_fields(F.col("payload")).alias("fields")
-        )
-        field_rows = field_rows.unionByName(_field_rows(stored_docs, "last_arrival", only))
-        stored_stats = touched.select(
+        touched = prior.join(recs.select("raw_key"), "raw_key", "left_semi")
+        stored = touched.select(
             "raw_key",
-            F.col("deliveries").alias("_d"),
-            F.col("first_pull_id").alias("_f"),
-            F.col("last_pull_id").alias("_l"),
-            F.col("last_arrival").alias("_a"),
-        )
-        stats = stats.join(stored_stats, "raw_key", "left").select(
-            "raw_key",
-            (F.col("deliveries") + F.coalesce(F.col("_d"), F.lit(0))).alias("deliveries"),
-            F.least("first_pull_id", "_f").alias("first_pull_id"),
-            F.greatest("last_pull_id", "_l").alias("last_pull_id"),
-            F.greatest("last_arrival", "_a").alias("last_arrival"),
+            document_fields(F.col("payload")).alias("fields"),
+            F.col("last_arrival").alias("arrival"),
+            F.col("deliveries").alias("weight"),
+            F.col("first_pull_id").alias("first_pull"),
         )
+        field_rows = field_rows.unionByName(_field_rows(stored, key_field, only))
 
-    latest = field_rows.groupBy("raw_key", "field").agg(
-        F.max_by("value", "arrival").alias("value")
+    # Exact copies of a delivery (a page landed twice) fold into one row.
+    deliveries = field_rows.groupBy("raw_key", "field", "arrival").agg(
+        F.any_value("value").alias("value"),
+        F.max("weight").alias("weight"),
+        F.min("first_pull").alias("first_pull"),
+    )
+    latest = deliveries.groupBy("raw_key", "field").agg(
+        F.max_by("value", "arrival").alias("value"),
+        F.sum("weight").alias("deliveries"),
+        F.min("first_pull").alias("first_pull_id"),
+        F.max("arrival").alias("last_arrival"),
     )
-    docs = _assemble(latest)
-    # A key whose projected fields are all absent still has a (empty) document.
-    merged = stats.join(docs, "raw_key", "left").select(
+    docs = _assemble(latest, key_field, only)
+    return docs.select(
         "raw_key",
-        F.coalesce(F.col("payload"), F.lit("{}")).alias("payload"),
+        "payload",
         F.col("deliveries").cast("long").alias("deliveries"),
-        "first_pull_id",
-        "last_pull_id",
+        F.col("first_pull_id").cast("long").alias("first_pull_id"),
+        F.col("last_arrival")["pull_id"].alias("last_pull_id"),
         "last_arrival",
     )
-    return merged
 
 
 def upsert_raw(
-    prior: DataFrame | None, records: DataFrame, fields: Iterable[str] | None = None
+    prior: DataFrame | None, records: DataFrame, key_field: str, fields: Iterable[str] | None = None
 ) -> DataFrame:
     """The whole raw layer after merging `records` into `prior`: untouched
     keys are kept as stored, touched keys are replaced by their merged row,
     and nothing is ever deleted. An empty batch returns `prior` unchanged."""
     if prior is None:
-        return merge_documents(records, None, fields)
-    updated = merge_documents(records, prior, fields)
+        return merge_documents(records, key_field, None, fields)
+    updated = merge_documents(records, key_field, prior, fields)
     kept = prior.select(*RAW_COLUMNS).join(updated.select("raw_key"), "raw_key", "left_anti")
     return kept.unionByName(updated.select(*RAW_COLUMNS))

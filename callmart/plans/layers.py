@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callmart.operators.merge import merge_documents
 from callmart.plans import model
-from callmart.sources.feeds import FEEDS, loadable_records, read_feed
+from callmart.sources.feeds import FEEDS, loadable_records, read_feed, spread
 
 
 def raw_layer(
@@ -19,8 +19,8 @@ def raw_layer(
 ) -> DataFrame:
     """The raw layer of one feed, merged from all of its landed records."""
     feed = FEEDS[table]
-    rows = read_feed(spark, feeds_dir, table)
-    return merge_documents(loadable_records(rows, feed.key_field), None, fields)
+    rows = spread(read_feed(spark, feeds_dir, table))
+    return merge_documents(loadable_records(rows, feed.key_field), feed.key_field, None, fields)
 
 
 def conversations_raw(spark: SparkSession, feeds_dir: str, full: bool = False) -> DataFrame:

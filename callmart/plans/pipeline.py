@@ -29,7 +29,7 @@ from callmart.functions.columns import clean_id
 from callmart.operators.keyed import replace_groups, upsert_rows
 from callmart.operators.merge import RAW_COLUMNS, merge_documents
 from callmart.plans import model
-from callmart.sources.feeds import FEEDS, loadable_records, parse_records, read_feed, STATUS_OK
+from callmart.sources.feeds import FEEDS, STATUS_OK, loadable_records, parse_records, read_feed, spread
 from callmart.sources.store import TableStore
 
 RAW_TABLES = tuple(f.raw_table for f in FEEDS.values())
@@ -107,7 +107,7 @@ def apply_batch(
     for table, rows in batch.items():
         feed = FEEDS[table]
         prior = store.read(feed.raw_table, before=version)
-        updated = merge_documents(loadable_records(rows, feed.key_field), prior).persist(
+        updated = merge_documents(loadable_records(rows, feed.key_field), feed.key_field, prior).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         cached.append(updated)
@@ -183,7 +183,7 @@ def read_feeds(spark: SparkSession, feeds_dir: str, tables=tuple(FEEDS), where:
     out = {}
     for t in tables:
         rows = read_feed(spark, feeds_dir, t)
-        out[t] = rows if where is None else rows.where(where)
+        out[t] = spread(rows if where is None else rows.where(where))
     return out
 
 

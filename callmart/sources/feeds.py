@@ -74,6 +74,17 @@ def read_feed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.schema(feed.page_schema).parquet(feed_path(base_dir, table))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer partitions
+    than there are cores (a landing of few, unsplittable files). A landing
+    of many files is left as scanned, with no extra shuffle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def arrival() -> Column:
     """Struct ordering records by arrival; greater is later."""
     return F.struct(*[F.col(c) for c in ARRIVAL_FIELDS])
@@ -99,8 +110,13 @@ def parse_records(feed_rows: DataFrame, key_field: str) -> DataFrame:
     JSON object), `missing_key` (key field absent) or `null_key` (JSON null).
     An empty-string key loads.
     """
-    fields = document_fields(F.col("body"))
-    with_fields = feed_rows.withColumn("fields", fields)
+    # The parse sits in a generator over a one-element array: Catalyst does
+    # not inline generator output into later predicates and projections, so
+    # each body is parsed exactly once.
+    others = [c for c in feed_rows.columns]
+    with_fields = feed_rows.select(
+        *others, F.explode(F.array(document_fields(F.col("body")))).alias("fields")
+    )
     key = F.try_element_at(F.col("fields"), F.lit(key_field))
     status = (
         F.when(F.col("fields").isNull(), F.lit(STATUS_MALFORMED))
