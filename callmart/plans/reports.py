@@ -436,6 +436,12 @@ def orphan_dimension_keys(spark, feeds_dir):
     return out
 
 
+def _stacked(one_row: DataFrame, metrics: list[str]) -> DataFrame:
+    """A one-row frame of counts as (metric, value) rows."""
+    pairs = ", ".join(f"'{m}', CAST({m} AS BIGINT)" for m in metrics)
+    return one_row.selectExpr(f"stack({len(metrics)}, {pairs}) AS (metric, value)")
+
+
 def data_quality_report(spark, feeds_dir):
     """Data-quality counts from landed conversation records to the call fact,
     one row per metric."""
@@ -453,7 +459,7 @@ def data_quality_report(spark, feeds_dir):
                 F.struct("page_id", "position"),
             )
         ).alias("null_keys"),
-    )
+    ).withColumn("repeated_rows", F.col("rows") - F.col("call_records"))
     facts = _calls(spark, feeds_dir).agg(
         F.count(F.lit(1)).alias("calls"),
         F.coalesce(F.sum("Is_Incomplete_Record"), F.lit(0)).alias("incomplete_records"),
@@ -465,15 +471,12 @@ def data_quality_report(spark, feeds_dir):
         F.count(F.lit(1)).alias("bridge_rows"),
         F.count_if(F.col("Skill_Id").isNull()).alias("bridge_null_skills"),
     )
-    one = landed.crossJoin(facts).crossJoin(bridge).withColumn(
-        "repeated_rows", F.col("rows") - F.col("call_records")
+    return (
+        _stacked(landed, ["call_records", "repeated_rows", "malformed_bodies", "null_keys"])
+        .unionByName(_stacked(facts, ["calls", "incomplete_records", "invalid_durations", "null_durations",
+                                      "long_calls"]))
+        .unionByName(_stacked(bridge, ["bridge_rows", "bridge_null_skills"]))
     )
-    metrics = [
-        "call_records", "repeated_rows", "malformed_bodies", "null_keys", "calls", "incomplete_records",
-        "invalid_durations", "null_durations", "long_calls", "bridge_rows", "bridge_null_skills",
-    ]
-    stacked = ", ".join(f"'{m}', CAST({m} AS BIGINT)" for m in metrics)
-    return one.selectExpr(f"stack({len(metrics)}, {stacked}) AS (metric, value)")
 
 
 # --- selections ---------------------------------------------------------------

@@ -6,7 +6,7 @@ import pytest
 
 from callmart.plans import reports
 from callmart.plans.reports_sql import REPORT_SQL, report_sql
-from conftest import duck_tables, normalized_rows
+from compare import duck_tables, normalized_rows
 
 # Audit columns carry the load time, which differs between engines by design.
 _AUDIT = ("etl_source", "etl_loaded_at")
