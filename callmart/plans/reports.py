@@ -99,6 +99,11 @@ def feed_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return feed_source.quarantine(spark, feeds_dir)
 
 
+def feed_quarantine_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Quarantined records per feed and reason."""
+    return feed_source.quarantine_counts(feed_source.quarantine(spark, feeds_dir))
+
+
 # --- measures -----------------------------------------------------------------
 
 

@@ -364,8 +364,13 @@ UNION ALL SELECT 'skills', Skill_Id, Skill_Name FROM dim_skills
 UNION ALL SELECT 'wrapup_codes', WrapUpCode_Id, WrapUp_Label FROM dim_qualification
 """
 
+FEED_QUARANTINE_COUNTS_SQL = (
+    f"SELECT feed, reason, count(*)::BIGINT AS records FROM ({FEED_QUARANTINE_SQL}) GROUP BY feed, reason"
+)
+
 REPORT_SQL.update(
     {
+        "feed_quarantine_counts": FEED_QUARANTINE_COUNTS_SQL,
         "dashboard_dataset": DASHBOARD_DATASET_SQL,
         "kpi_tiles_under_selection": KPI_TILES_UNDER_SELECTION_SQL,
         "data_quality_report": DATA_QUALITY_REPORT_SQL,

@@ -134,3 +134,10 @@ def test_late_delivery_through_incremental_batches(spark, feeds_dir, tmp_path):
     assert after["c6"] == 90000
     bridge = {(r.Interaction_Id, r.Skill_Id) for r in pipeline.curated_table(store, "fact_call_skills").collect()}
     assert ("c6", "s2") not in bridge and ("c6", "s1") in bridge
+
+
+def test_single_pull_steps_equal_one_step(spark, feeds_dir, tmp_path):
+    by_pull = pipeline.replay_pulls(spark, feeds_dir, str(tmp_path / "one"), pulls_per_step=1)
+    at_once = pipeline.replay_pulls(spark, feeds_dir, str(tmp_path / "all"), pulls_per_step=100)
+    full = layers.call_fact(spark, feeds_dir)
+    assert sorted(by_pull.collect()) == sorted(at_once.collect()) == sorted(full.collect())
