@@ -19,7 +19,9 @@ between two writes is harmless, and readers never see a half-written table.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,22 +61,23 @@ class _Writes:
     def __init__(self, fail_after: int | None):
         self.fail_after = fail_after
         self.done = 0
+        self._lock = threading.Lock()
 
     def __call__(self, store: TableStore, table: str, df: DataFrame, version: int) -> None:
-        if self.fail_after is not None and self.done >= self.fail_after:
-            raise InterruptedBatch(f"stopped before writing {table} v{version}")
+        with self._lock:
+            if self.fail_after is not None and self.done >= self.fail_after:
+                raise InterruptedBatch(f"stopped before writing {table} v{version}")
         if store.write(table, df, version):
-            self.done += 1
+            with self._lock:
+                self.done += 1
 
 
 class InterruptedBatch(RuntimeError):
     """Raised when a batch is deliberately stopped between two table writes."""
 
 
-def _quarantine_rows(table: str, rows: DataFrame) -> DataFrame:
-    feed = FEEDS[table]
-    bad = parse_records(rows.select("page_id", "position", "pull_id", "page_no", "body"), feed.key_field)
-    return bad.where(F.col("status") != STATUS_OK).select(
+def _quarantine_rows(table: str, parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") != STATUS_OK).select(
         F.lit(table).alias("feed"), "page_id", "position", "pull_id", F.col("status").alias("reason"), "body"
     )
 
@@ -99,69 +102,89 @@ def apply_batch(
     """
     loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     write = _Writes(fail_after_writes)
-    touched: dict[str, DataFrame] = {}
     cached: list[DataFrame] = []
-    bad_parts = []
 
-    # 1. raw layers
-    for table, rows in batch.items():
+    parsed = {
+        t: parse_records(rows, FEEDS[t].key_field).persist(StorageLevel.MEMORY_AND_DISK) for t, rows in batch.items()
+    }
+    cached.extend(parsed.values())
+
+    def load_raw(table: str, rows: DataFrame) -> DataFrame | None:
         feed = FEEDS[table]
         prior = store.read(feed.raw_table, before=version)
-        updated = merge_documents(loadable_records(rows, feed.key_field), feed.key_field, prior).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        loadable = parsed[table].where(F.col("status") == STATUS_OK)
+        updated = merge_documents(loadable, feed.key_field, prior).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(updated)
-        bad_parts.append(_quarantine_rows(table, rows))
-        keys = updated.select("raw_key")
         if updated.limit(1).count() == 0:
-            continue
-        touched[table] = keys
+            return None
+        keys = updated.select("raw_key")
         if prior is None:
             new_raw = updated
         else:
             kept = prior.select(*RAW_COLUMNS).join(keys, "raw_key", "left_anti")
             new_raw = kept.unionByName(updated.select(*RAW_COLUMNS))
         write(store, feed.raw_table, new_raw, version)
-
-    if bad_parts:
-        bad = bad_parts[0]
-        for p in bad_parts[1:]:
-            bad = bad.unionByName(p)
-        bad = bad.dropDuplicates(["feed", "page_id", "position"])
-        prior_bad = store.read(QUARANTINE_TABLE, before=version)
-        if prior_bad is not None:
-            bad = bad.join(prior_bad.select("feed", "page_id", "position"), ["feed", "page_id", "position"], "left_anti")
-        if bad.limit(1).count() > 0:
-            write(store, QUARANTINE_TABLE, bad if prior_bad is None else prior_bad.unionByName(bad), version)
-
-    # 2. curated rows of touched keys
-    if not curated:
-        touched = {}
-    if "call_feed" in touched:
-        _upsert_calls(store, touched["call_feed"], version, loaded_at, write)
-    for table, keys in touched.items():
-        if table == "call_feed":
-            continue
-        _upsert_dimension(store, table, keys, version, loaded_at, write)
+        return keys
+
+    # 1. raw layers, the feeds side by side as concurrent Spark jobs
+    keys_by_feed = _run_all({t: (lambda t=t, r=r: load_raw(t, r)) for t, r in batch.items()})
+    touched = {t: k for t, k in keys_by_feed.items() if k is not None}
+    _write_quarantine(store, parsed, version, write)
+
+    # 2. curated rows of touched keys, each table its own job
+    steps = {}
+    if curated and "call_feed" in touched:
+        steps["calls"] = lambda: _upsert_calls(store, touched["call_feed"], version, loaded_at, write)
+    if curated:
+        for table, keys in touched.items():
+            if table != "call_feed":
+                steps[table] = lambda t=table, k=keys: _upsert_dimension(store, t, k, version, loaded_at, write)
+    _run_all(steps)
 
     for df in cached:
         df.unpersist()
     return {t: t in touched for t in batch}
 
 
+def _run_all(steps: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs; Spark shares the
+    executors between them. The first failure is raised after all steps end."""
+    if not steps:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
+def _write_quarantine(store: TableStore, parsed: Mapping[str, DataFrame], version: int, write) -> None:
+    parts = [_quarantine_rows(table, rows) for table, rows in parsed.items()]
+    if not parts:
+        return
+    bad = parts[0]
+    for p in parts[1:]:
+        bad = bad.unionByName(p)
+    bad = bad.dropDuplicates(["feed", "page_id", "position"])
+    prior_bad = store.read(QUARANTINE_TABLE, before=version)
+    if prior_bad is not None:
+        bad = bad.join(prior_bad.select("feed", "page_id", "position"), ["feed", "page_id", "position"], "left_anti")
+    if bad.limit(1).count() > 0:
+        write(store, QUARANTINE_TABLE, bad if prior_bad is None else prior_bad.unionByName(bad), version)
+
+
 def _upsert_calls(store, touched_keys, version, loaded_at, write) -> None:
     raw = store.read("conversations_raw", version)
     ids = touched_keys.select(key_value_text(F.col("raw_key")).alias("Interaction_Id")).distinct()
-    # Every raw document of a touched call, including other documents whose
-    # key reads as the same Interaction_Id; only raw keys are scanned to find
-    # them, payloads are parsed for the affected documents only.
-    affected = raw.join(
-        ids, key_value_text(raw["raw_key"]) == ids["Interaction_Id"], "left_semi"
-    )
-    fact_rows = model.build_fact_calls(affected, loaded_at)
-    bridge_rows = model.build_fact_call_skills(affected, loaded_at)
     prior_fact = store.read("fact_calls", before=version)
     prior_bridge = store.read("fact_call_skills", before=version)
+    if prior_fact is None and prior_bridge is None:
+        affected = raw
+    else:
+        # Every raw document of a touched call, including other documents
+        # whose key reads as the same Interaction_Id; only raw keys are
+        # scanned to find them, payloads are parsed for those documents only.
+        affected = raw.join(ids, key_value_text(raw["raw_key"]) == ids["Interaction_Id"], "left_semi")
+    fact_rows = model.build_fact_calls(affected, loaded_at)
+    bridge_rows = model.build_fact_call_skills(affected, loaded_at)
     write(store, "fact_calls", upsert_rows(prior_fact, fact_rows, ["Interaction_Id"]), version)
     write(store, "fact_call_skills", replace_groups(prior_bridge, bridge_rows, ids, "Interaction_Id"), version)
 
@@ -169,11 +192,14 @@ def _upsert_calls(store, touched_keys, version, loaded_at, write) -> None:
 def _upsert_dimension(store, table, touched_keys, version, loaded_at, write) -> None:
     spec = model.DIMENSIONS[model.DIMENSION_OF_FEED[table]]
     raw = store.read(spec.raw_table, version)
-    ids = touched_keys.select(clean_id(key_value_text(F.col("raw_key"))).alias("_id")).distinct()
-    affected = raw.join(ids, clean_id(key_value_text(raw["raw_key"])) == ids["_id"], "left_semi")
-    rows = model.build_dimension(affected, spec, loaded_at)
     name = DIMENSION_TABLES[spec.name]
     prior = store.read(name, before=version)
+    if prior is None:
+        affected = raw
+    else:
+        ids = touched_keys.select(clean_id(key_value_text(F.col("raw_key"))).alias("_id")).distinct()
+        affected = raw.join(ids, clean_id(key_value_text(raw["raw_key"])) == ids["_id"], "left_semi")
+    rows = model.build_dimension(affected, spec, loaded_at)
     write(store, name, upsert_rows(prior, rows, [spec.id_col]), version)
 
 
@@ -195,10 +221,18 @@ def curated_table(store: TableStore, name: str, audit: bool = False) -> DataFram
 
 
 def write_quality_report(spark: SparkSession, store: TableStore, feeds_dir: str, version: int) -> None:
-    """The data-quality counts, written beside the curated tables."""
-    from callmart.plans.reports import data_quality_report
-
-    store.write(QUALITY_TABLE, data_quality_report(spark, feeds_dir), version)
+    """The data-quality counts, written beside the curated tables and
+    computed from them (the landed rows are only counted)."""
+    from callmart.plans.reports import quality_counts
+
+    report = quality_counts(
+        read_feed(spark, feeds_dir, "call_feed").select("page_id", "position"),
+        store.read(QUARANTINE_TABLE) if store.read(QUARANTINE_TABLE) is not None
+        else spark.createDataFrame([], "feed string, reason string"),
+        store.read("fact_calls"),
+        store.read("fact_call_skills"),
+    )
+    store.write(QUALITY_TABLE, report, version)
 
 
 def etl_end_to_end(

@@ -447,40 +447,46 @@ def _stacked(one_row: DataFrame, metrics: list[str]) -> DataFrame:
     return one_row.selectExpr(f"stack({len(metrics)}, {pairs}) AS (metric, value)")
 
 
-def data_quality_report(spark, feeds_dir):
-    """Data-quality counts from landed conversation records to the call fact,
-    one row per metric."""
-    rows = feed_source.read_feed(spark, feeds_dir, "call_feed").select("page_id", "position", "body")
-    parsed = feed_source.parse_records(rows, "conversationId")
-    landed = parsed.agg(
+def quality_counts(call_rows: DataFrame, quarantined: DataFrame, calls: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Data-quality counts as (metric, value) rows, from the landed
+    conversation rows (only `page_id` and `position` are read), the
+    quarantined records, the call fact and the bridge."""
+    landed = call_rows.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("page_id", "position").alias("call_records"),
-        F.count_distinct(
-            F.when(F.col("status") == feed_source.STATUS_MALFORMED, F.struct("page_id", "position"))
-        ).alias("malformed_bodies"),
-        F.count_distinct(
-            F.when(
-                F.col("status").isin(feed_source.STATUS_MISSING_KEY, feed_source.STATUS_NULL_KEY),
-                F.struct("page_id", "position"),
-            )
-        ).alias("null_keys"),
     ).withColumn("repeated_rows", F.col("rows") - F.col("call_records"))
-    facts = _calls(spark, feeds_dir).agg(
+    rejected = quarantined.where(F.col("feed") == "call_feed").agg(
+        F.count_if(F.col("reason") == feed_source.STATUS_MALFORMED).alias("malformed_bodies"),
+        F.count_if(F.col("reason").isin(feed_source.STATUS_MISSING_KEY, feed_source.STATUS_NULL_KEY)).alias("null_keys"),
+    )
+    facts = calls.agg(
         F.count(F.lit(1)).alias("calls"),
         F.coalesce(F.sum("Is_Incomplete_Record"), F.lit(0)).alias("incomplete_records"),
         F.count_if(F.col("Is_Valid_Record") == 0).alias("invalid_durations"),
         F.count_if(F.col("Call_Duration_Ms").isNull()).alias("null_durations"),
         F.coalesce(F.sum("Is_Long_Call"), F.lit(0)).alias("long_calls"),
     )
-    bridge = layers.call_skill_bridge(spark, feeds_dir).agg(
+    pairs = bridge.agg(
         F.count(F.lit(1)).alias("bridge_rows"),
         F.count_if(F.col("Skill_Id").isNull()).alias("bridge_null_skills"),
     )
     return (
-        _stacked(landed, ["call_records", "repeated_rows", "malformed_bodies", "null_keys"])
+        _stacked(landed, ["call_records", "repeated_rows"])
+        .unionByName(_stacked(rejected, ["malformed_bodies", "null_keys"]))
         .unionByName(_stacked(facts, ["calls", "incomplete_records", "invalid_durations", "null_durations",
                                       "long_calls"]))
-        .unionByName(_stacked(bridge, ["bridge_rows", "bridge_null_skills"]))
+        .unionByName(_stacked(pairs, ["bridge_rows", "bridge_null_skills"]))
+    )
+
+
+def data_quality_report(spark, feeds_dir):
+    """Data-quality counts from landed conversation records to the call fact,
+    one row per metric."""
+    return quality_counts(
+        feed_source.read_feed(spark, feeds_dir, "call_feed").select("page_id", "position"),
+        feed_source.quarantine(spark, feeds_dir, ("call_feed",)),
+        _calls(spark, feeds_dir),
+        layers.call_skill_bridge(spark, feeds_dir),
     )
 
 
