@@ -364,6 +364,15 @@ UNION ALL SELECT 'skills', Skill_Id, Skill_Name FROM dim_skills
 UNION ALL SELECT 'wrapup_codes', WrapUpCode_Id, WrapUp_Label FROM dim_qualification
 """
 
+READ_RAW_CONVERSATIONS_SQL = """
+SELECT conv ->> '$' AS conversation_id, st ->> '$' AS start_time_text, et ->> '$' AS end_time_text,
+  CASE WHEN json_type(parts) = 'ARRAY' THEN json_array_length(parts)::INTEGER END AS participant_count,
+  CASE WHEN json_type(parts) = 'ARRAY' AND json_type(parts -> '$[0].skills') = 'ARRAY'
+       THEN json_array_length(parts -> '$[0].skills')::INTEGER ELSE 0 END AS skill_refs,
+  CASE WHEN json_type(parts) = 'ARRAY' THEN parts -> '$[0]' ->> '$.state' END AS first_state
+FROM call_doc
+"""
+
 FEED_QUARANTINE_COUNTS_SQL = (
     f"SELECT feed, reason, count(*)::BIGINT AS records FROM ({FEED_QUARANTINE_SQL}) GROUP BY feed, reason"
 )
@@ -371,6 +380,7 @@ FEED_QUARANTINE_COUNTS_SQL = (
 REPORT_SQL.update(
     {
         "feed_quarantine_counts": FEED_QUARANTINE_COUNTS_SQL,
+        "read_raw_conversations": READ_RAW_CONVERSATIONS_SQL,
         "dashboard_dataset": DASHBOARD_DATASET_SQL,
         "kpi_tiles_under_selection": KPI_TILES_UNDER_SELECTION_SQL,
         "data_quality_report": DATA_QUALITY_REPORT_SQL,
