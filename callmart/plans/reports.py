@@ -522,3 +522,29 @@ def dashboard_dataset(spark, feeds_dir, chosen=None):
         dims=_all_dims(spark, feeds_dir) | {"skills": _dim(spark, feeds_dir, "skills")},
         chosen=chosen,
     )
+
+
+# --- further panels -----------------------------------------------------------
+
+
+def long_call_share_per_queue(spark, feeds_dir):
+    """Per queue: calls, calls over five minutes, and their share, to spot
+    queues whose calls run long."""
+    calls = _calls(spark, feeds_dir)
+    m = calls.groupBy("Queue_Id").agg(
+        F.count("Interaction_Id").alias("total_calls"),
+        F.coalesce(F.sum("Is_Long_Call"), F.lit(0)).cast("long").alias("long_calls"),
+    ).withColumn("long_call_share", F.try_divide(F.col("long_calls"), F.col("total_calls")).cast("double"))
+    m = measures.labelled(m, _dim(spark, feeds_dir, "queues"), "Queue_Id", "Queue_Name")
+    return m.select("Queue_Id", "Queue_Name", "total_calls", "long_calls", "long_call_share")
+
+
+def queue_hourly_load(spark, feeds_dir):
+    """Per queue and UTC hour of day (all days together): volume, answered
+    volume, answer rate and mean duration, the load profile used to staff
+    each queue through the day."""
+    calls = selection.with_calendar(_calls(spark, feeds_dir))
+    m = measures.by(calls, ["Queue_Id", "Hour"])
+    m = measures.labelled(m, _dim(spark, feeds_dir, "queues"), "Queue_Id", "Queue_Name")
+    return m.select("Queue_Id", "Queue_Name", "Hour", "total_calls", "answered_calls", "answer_rate",
+                    "avg_duration_hms")

@@ -373,6 +373,19 @@ SELECT conv ->> '$' AS conversation_id, st ->> '$' AS start_time_text, et ->> '$
 FROM call_doc
 """
 
+LONG_CALL_SHARE_PER_QUEUE_SQL = """
+SELECT c.Queue_Id, coalesce(max(d.Queue_Name), 'UNKNOWN') AS Queue_Name, count(*)::BIGINT AS total_calls,
+  sum(c.Is_Long_Call)::BIGINT AS long_calls, sum(c.Is_Long_Call)::DOUBLE / count(*) AS long_call_share
+FROM fact_calls c LEFT JOIN dim_queue d ON c.Queue_Id = d.Queue_Id
+GROUP BY c.Queue_Id
+"""
+
+QUEUE_HOURLY_LOAD_SQL = f"""
+SELECT c.Queue_Id, coalesce(max(d.Queue_Name), 'UNKNOWN') AS Queue_Name, c.Hour, {_MEASURES}
+FROM {_CAL} c LEFT JOIN dim_queue d ON c.Queue_Id = d.Queue_Id
+GROUP BY c.Queue_Id, c.Hour
+"""
+
 FEED_QUARANTINE_COUNTS_SQL = (
     f"SELECT feed, reason, count(*)::BIGINT AS records FROM ({FEED_QUARANTINE_SQL}) GROUP BY feed, reason"
 )
@@ -381,6 +394,8 @@ REPORT_SQL.update(
     {
         "feed_quarantine_counts": FEED_QUARANTINE_COUNTS_SQL,
         "read_raw_conversations": READ_RAW_CONVERSATIONS_SQL,
+        "long_call_share_per_queue": LONG_CALL_SHARE_PER_QUEUE_SQL,
+        "queue_hourly_load": QUEUE_HOURLY_LOAD_SQL,
         "dashboard_dataset": DASHBOARD_DATASET_SQL,
         "kpi_tiles_under_selection": KPI_TILES_UNDER_SELECTION_SQL,
         "data_quality_report": DATA_QUALITY_REPORT_SQL,
