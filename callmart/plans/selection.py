@@ -30,17 +30,33 @@ CALL_LABELS = (
 )
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
     """Mark `df` for broadcast only if it has at most `max_rows` rows.
 
     The frame is persisted first so that the size check and the join read
     the same computed rows; a lost executor recomputes them from lineage.
-    Beyond the bound the frame is returned unmarked and Spark plans a shuffle
-    join (with adaptive skew handling).
+    Returns the frame and whether it was marked. Beyond the bound the frame
+    is returned unmarked and Spark plans a shuffle join (with adaptive skew
+    handling).
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    small = kept.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(kept) if small else kept), small
+
+
+def left_label(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str, broadcast: bool) -> DataFrame:
+    """Left-join a label by ID; NULL or unmatched IDs read `UNKNOWN`.
+
+    In a shuffle join every row with a NULL ID would hash to one task, so
+    those rows bypass the join (they can match nothing) and are unioned
+    back; a broadcast join needs no such split.
+    """
+    fill = F.coalesce(F.col(label_col), F.lit(UNKNOWN))
+    if broadcast:
+        return rows.join(labels, id_col, "left").withColumn(label_col, fill)
+    keyed = rows.where(F.col(id_col).isNotNull()).join(labels, id_col, "left").withColumn(label_col, fill)
+    unkeyed = rows.where(F.col(id_col).isNull()).withColumn(label_col, F.lit(UNKNOWN))
+    return keyed.unionByName(unkeyed)
 
 
 def label_calls(calls: DataFrame, dims: Mapping[str, DataFrame], broadcast_check: bool = True) -> DataFrame:
@@ -52,11 +68,10 @@ def label_calls(calls: DataFrame, dims: Mapping[str, DataFrame], broadcast_check
         if name not in dims:
             continue
         labels = dims[name].select(id_col, label_col)
+        small = False
         if broadcast_check:
-            labels = checked_broadcast(labels)
-        out = out.join(labels, id_col, "left").withColumn(
-            label_col, F.coalesce(F.col(label_col), F.lit(UNKNOWN))
-        )
+            labels, small = checked_broadcast(labels)
+        out = left_label(out, labels, id_col, label_col, small)
     return out
 
 
