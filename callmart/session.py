@@ -8,10 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Calendar fields, bare dates and hour buckets are defined in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+# Session settings the model relies on: calendar fields, bare dates and hour
+# buckets are defined in UTC, and a JSON object that repeats a member name
+# keeps its last value (as common JSON readers do) instead of failing to parse.
+MODEL_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def use_model_settings(spark: SparkSession) -> None:
+    """Apply `MODEL_SETTINGS` to the session."""
+    for key, value in MODEL_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str | None:

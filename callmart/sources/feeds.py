@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmart.session import use_utc
+from callmart.session import use_model_settings
 
 # Columns shared by every landed page row.
 _PAGE_COLUMNS = (
@@ -69,7 +69,7 @@ def read_feed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     A declared schema keeps an empty or partial landing from changing the
     types, and lets Parquet prune every column a plan does not use.
     """
-    use_utc(spark)
+    use_model_settings(spark)
     feed = FEEDS[table]
     return spark.read.schema(feed.page_schema).parquet(feed_path(base_dir, table))
 

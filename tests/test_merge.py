@@ -103,3 +103,13 @@ def test_projection_keeps_field_values(spark):
     some = merge_documents(loadable_records(rows, "id"), "id", fields=("a",)).first()
     assert json.loads(some.payload) == {"a": 1}
     assert (some.deliveries, some.last_arrival) == (full.deliveries, full.last_arrival)
+
+
+def test_repeated_member_name_keeps_last_value(spark):
+    from callmart.session import use_model_settings
+
+    use_model_settings(spark)
+    recs = parse_records(lookup_rows(spark, ['{"id":"k","v":1,"v":2}']), "id").first()
+    assert recs.status == "ok"
+    raw = merge_documents(loadable_records(lookup_rows(spark, ['{"id":"k","v":1,"v":2}']), "id"), "id").first()
+    assert json.loads(raw.payload) == {"id": "k", "v": 2}
