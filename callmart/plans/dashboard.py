@@ -50,7 +50,9 @@ def dashboard_tiles(
     `chosen` may select on label columns (User_Name, Queue_Name,
     Division_Name, WrapUp_Label) and calendar columns.
     """
-    labelled = selection.label_calls(selection.with_calendar(calls), dims)
+    # Only the labels the selection filters on are joined at call grain;
+    # tile labels are attached after aggregation.
+    labelled = selection.label_calls(selection.with_calendar(calls), selection.dims_for(chosen, dims))
     kept = selection.filter_values(labelled, chosen)
 
     call_tiles = _call_tiles()

@@ -306,7 +306,10 @@ NAME_SELECTION = {"Queue_Name": ["Main Line"], "Division_Name": ["Home", "UNKNOW
 
 def calls_filtered_by_names(spark, feeds_dir, chosen=None):
     chosen = NAME_SELECTION if chosen is None else chosen
-    labelled = selection.label_calls(_calls(spark, feeds_dir), _all_dims(spark, feeds_dir))
+    all_dims = _all_dims(spark, feeds_dir)
+    # The output shows queue and division names; other labels only when selected.
+    dims = selection.dims_for(chosen, all_dims) | {n: all_dims[n] for n in ("queues", "divisions")}
+    labelled = selection.label_calls(_calls(spark, feeds_dir), dims)
     return selection.filter_values(labelled, chosen).select("Interaction_Id", "Queue_Name", "Division_Name")
 
 

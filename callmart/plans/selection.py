@@ -75,6 +75,13 @@ def label_calls(calls: DataFrame, dims: Mapping[str, DataFrame], broadcast_check
     return out
 
 
+def dims_for(selection: Mapping[str, Iterable | None], dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions whose label columns a selection filters on; a filter
+    that names no label needs no label join."""
+    wanted = {label for label, values in selection.items() if values is not None}
+    return {name: dims[name] for name, _, label in CALL_LABELS if label in wanted and name in dims}
+
+
 def _isin(col: str, values: Iterable) -> F.Column:
     return F.col(col).isin(list(values))
 
