@@ -32,7 +32,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmart.sources.feeds import ARRIVAL_FIELDS, arrival, document_fields
+from callmart.sources.feeds import arrival, document_fields
 
 RAW_LAYER_DDL = (
     "raw_key string, payload string, deliveries bigint, first_pull_id bigint, "

@@ -31,7 +31,7 @@ from callmart.functions.columns import clean_id
 from callmart.operators.keyed import replace_groups, upsert_rows
 from callmart.operators.merge import RAW_COLUMNS, merge_documents
 from callmart.plans import model
-from callmart.sources.feeds import FEEDS, STATUS_OK, loadable_records, parse_records, read_feed, spread
+from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, read_feed, spread
 from callmart.sources.store import TableStore
 
 RAW_TABLES = tuple(f.raw_table for f in FEEDS.values())

@@ -6,7 +6,7 @@ import json
 
 from callmart.operators.merge import merge_documents, upsert_raw
 from callmart.plans import model
-from callmart.sources.feeds import LOOKUP_PAGE_SCHEMA, loadable_records, parse_records
+from callmart.sources.feeds import loadable_records, parse_records
 
 
 def lookup_rows(spark, bodies, pull_id=1, page_id=None):
@@ -113,3 +113,13 @@ def test_repeated_member_name_keeps_last_value(spark):
     assert recs.status == "ok"
     raw = merge_documents(loadable_records(lookup_rows(spark, ['{"id":"k","v":1,"v":2}']), "id"), "id").first()
     assert json.loads(raw.payload) == {"id": "k", "v": 2}
+
+
+def test_raw_layer_schema(spark):
+    from pyspark.sql.types import StructType
+
+    from callmart.operators.merge import RAW_LAYER_DDL
+
+    raw = merge_documents(loadable_records(lookup_rows(spark, ['{"id":"k"}']), "id"), "id")
+    want = StructType.fromDDL(RAW_LAYER_DDL)
+    assert [(f.name, f.dataType) for f in raw.schema] == [(f.name, f.dataType) for f in want]
