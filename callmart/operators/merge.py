@@ -110,7 +110,11 @@ def merge_documents(
 
     if prior is not None:
         # Keep only deliveries later than what each stored key already holds.
-        mark = prior.select("raw_key", F.col("last_arrival").alias("_mark"))
+        # The marks are first narrowed to the batch's keys: a batch is small
+        # next to the stored layer, so that semi join is broadcast at run
+        # time and the stored keys are scanned, not shuffled.
+        batch_keys = recs.select("raw_key").distinct()
+        mark = prior.select("raw_key", F.col("last_arrival").alias("_mark")).join(batch_keys, "raw_key", "left_semi")
         recs = (
             recs.join(mark, "raw_key", "left")
             .where(F.col("_mark").isNull() | (F.col("arrival") > F.col("_mark")))
