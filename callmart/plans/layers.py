@@ -8,6 +8,7 @@ returns a lazy DataFrame whose work scales with the feeds it reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callmart.operators.merge import merge_documents
 from callmart.plans import model
@@ -39,6 +40,13 @@ def call_skill_bridge(spark: SparkSession, feeds_dir: str, audit: bool = False)
     return model.build_fact_call_skills(conversations_raw(spark, feeds_dir), audit=audit)
 
 
+def call_skill_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every bridge pair (Interaction_Id, Skill_Id) with the call's own fact
+    columns, from one per-call aggregation."""
+    calls = model.calls_with_skill_ids(conversations_raw(spark, feeds_dir))
+    return calls.select("*", F.explode("Skill_Ids").alias("Skill_Id")).drop("Skill_Ids")
+
+
 _FEED_OF_DIMENSION = {v: k for k, v in model.DIMENSION_OF_FEED.items()}
 # Top-level lookup fields each dimension reads.
 _DIMENSION_FIELDS = {

@@ -154,10 +154,11 @@ def typed_conversations(raw: DataFrame) -> DataFrame:
     )
 
 
-def call_rows(raw: DataFrame) -> DataFrame:
+def call_rows(raw: DataFrame, with_skills: bool = False) -> DataFrame:
     """Call fact columns of every raw conversation document, before dedup.
 
-    Only the first participant counts, whatever its purpose.
+    Only the first participant counts, whatever its purpose. With
+    `with_skills`, `_skills` holds the cleaned skill IDs of that participant.
     """
     doc = F.col("doc")
     p0 = F.get(doc["participants"], 0)
@@ -174,6 +175,7 @@ def call_rows(raw: DataFrame) -> DataFrame:
         end.alias("End_Time"),
         p0["state"].alias("_state"),
         F.col("last_arrival").alias("_arrival"),
+        *([F.transform(p0["skills"], lambda s: clean_id(s["id"])).alias("_skills")] if with_skills else []),
     )
     seconds = duration_seconds("Start_Time", "End_Time")
     abandoned = flag_abandoned("_state")
@@ -188,6 +190,7 @@ def call_rows(raw: DataFrame) -> DataFrame:
         flag_valid(seconds).alias("Is_Valid_Record"),
         flag_incomplete("Interaction_Id", "User_Id", "Queue_Id", "Start_Time").alias("Is_Incomplete_Record"),
         "_arrival",
+        *(["_skills"] if with_skills else []),
     )
 
 
@@ -205,6 +208,22 @@ def build_fact_calls(raw: DataFrame, loaded_at=None, audit: bool = True) -> Data
     return audit_columns(fact, CONVERSATIONS_RAW, loaded_at) if audit else fact
 
 
+def calls_with_skill_ids(raw: DataFrame) -> DataFrame:
+    """One row per call: the call fact columns and `Skill_Ids`, the distinct
+    cleaned skills of every raw document of the call, which are exactly the
+    call's bridge pairs. A call has only as many raw documents as its key
+    has JSON spellings, so the per-call skill list stays small. Exploding
+    `Skill_Ids` gives the call-skill pairs with the call's own measures in
+    one aggregation, without joining the bridge back to the calls."""
+    rows = call_rows(raw, with_skills=True).where(F.col("Interaction_Id").isNotNull())
+    others = [c for c in rows.columns if c not in ("Interaction_Id", "_skills")]
+    per_call = rows.groupBy("Interaction_Id").agg(
+        F.max_by(F.struct(*others), latest_call_order()).alias("_row"),
+        F.array_distinct(F.flatten(F.collect_list("_skills"))).alias("Skill_Ids"),
+    )
+    return per_call.select("Interaction_Id", "_row.*", "Skill_Ids").drop("_arrival")
+
+
 def build_fact_call_skills(raw: DataFrame, loaded_at=None, audit: bool = True) -> DataFrame:
     """The call-to-skill bridge: every distinct cleaned skill of each
     conversation's first participant. A NULL skill ID is kept as one flagged

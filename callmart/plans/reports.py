@@ -122,10 +122,7 @@ def _per(spark, feeds_dir, id_col, dim_name, label_col, cols):
 
 
 def _per_skill(spark, feeds_dir, cols):
-    calls = _calls(spark, feeds_dir)
-    bridge = layers.call_skill_bridge(spark, feeds_dir).select("Interaction_Id", "Skill_Id")
-    pairs = bridge.join(calls, "Interaction_Id", "inner")
-    m = measures.by(pairs, ["Skill_Id"])
+    m = measures.by(layers.call_skill_pairs(spark, feeds_dir), ["Skill_Id"])
     m = measures.labelled(m, _dim(spark, feeds_dir, "skills"), "Skill_Id", "Skill_Name")
     return m.select("Skill_Id", "Skill_Name", *cols)
 
@@ -294,9 +291,7 @@ def calls_labeled(spark, feeds_dir):
 
 
 def call_skill_pairs(spark, feeds_dir):
-    calls = _calls(spark, feeds_dir).select("Interaction_Id", "Call_Duration_Ms", "Is_Answered")
-    bridge = layers.call_skill_bridge(spark, feeds_dir).select("Interaction_Id", "Skill_Id")
-    pairs = bridge.join(calls, "Interaction_Id", "inner")
+    pairs = layers.call_skill_pairs(spark, feeds_dir).select("Interaction_Id", "Skill_Id", "Call_Duration_Ms", "Is_Answered")
     named = measures.labelled(pairs, _dim(spark, feeds_dir, "skills"), "Skill_Id", "Skill_Name")
     return named.select("Interaction_Id", "Skill_Id", "Skill_Name", "Call_Duration_Ms", "Is_Answered")
 
