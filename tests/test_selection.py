@@ -32,3 +32,12 @@ def test_filters_combine_with_and_between_and_or_within(spark):
     )
     kept = selection.filter_values(rows, {"Queue_Name": ["Main Line", "Other"], "Hour": [9, 10], "Week": None})
     assert sorted(r.Interaction_Id for r in kept.collect()) == ["a", "c"]
+
+
+def test_empty_selection_keeps_one_kpi_row(spark, sf001):
+    from callmart.plans import reports
+
+    rows = reports.dashboard_dataset(spark, sf001, chosen={"Division_Name": ["no such division"]}).collect()
+    assert [(r.tile, r.dim_id, r.total_calls, r.answered_calls, r.answer_rate, r.avg_duration_hms) for r in rows] == [
+        ("kpi", None, 0, 0, None, None)
+    ]
