@@ -15,7 +15,7 @@ UNKNOWN = "UNKNOWN"
 # time with optional fraction and a mandatory `Z` or numeric offset.
 ISO_INSTANT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?))?$"
+    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?))?\z"
 )
 
 LONG_CALL_SECONDS = 300

@@ -20,9 +20,10 @@ All aggregates are partial-aggregated before their shuffle, so a key with a
 huge number of deliveries, or a page landed many times, is reduced on the
 map side and never reaches one task whole.
 
-Re-applying records is harmless: each stored key keeps the arrival of its
-last applied delivery (a high-water mark) and only later deliveries are
-merged, so applying a batch twice, or a page landed twice, changes nothing.
+A stored document keeps the arrival that set each of its fields, and marks of
+the deliveries applied to it. So batches may come in any order: an early
+delivery that lands late still fills the fields that no later one has, and a
+batch applied twice, or a page landed twice, changes nothing.
 """
 
 from __future__ import annotations
@@ -34,25 +35,31 @@ from pyspark.sql import functions as F
 
 from callmart.sources.feeds import arrival, document_fields
 
+_ARRIVAL = "struct<pull_id:bigint,page_no:int,position:int,page_id:bigint>"
 RAW_LAYER_DDL = (
     "raw_key string, payload string, deliveries bigint, first_pull_id bigint, "
     "last_pull_id bigint, "
-    "last_arrival struct<pull_id:bigint,page_no:int,position:int,page_id:bigint>"
+    f"last_arrival {_ARRIVAL}"
 )
 RAW_COLUMNS = ("raw_key", "payload", "deliveries", "first_pull_id", "last_pull_id", "last_arrival")
+# What a stored layer needs besides, to merge further deliveries.
+STATE_COLUMNS = ("field_arrivals", "applied")
 
 
 def _field_rows(docs: DataFrame, key_field: str, only: tuple[str, ...] | None) -> DataFrame:
-    """(raw_key, field, value, arrival, weight, first_pull) per top-level
-    field. `weight` and `first_pull` describe the deliveries a row stands
-    for: 1 and its own pull for a landed record, the stored counts for a
-    stored document."""
+    """(raw_key, field, value, arrival, weight, first_pull, applied) per top-level
+    field. The last three describe the deliveries that a row stands for; `applied`
+    (their marks) is only set on the key field, which every delivery has."""
     rows = docs.select(
-        "raw_key", "arrival", "weight", "first_pull", F.explode("fields").alias("field", "value")
+        "raw_key", "arrival", "weight", "first_pull", "field_arrivals", "applied", F.explode("fields").alias("field", "value")
     )
     if only is not None:
         rows = rows.where(F.col("field").isin(list({key_field, *only})))
-    return rows
+    return rows.select(
+        "raw_key", "field", "value", "weight", "first_pull",
+        F.coalesce(F.try_element_at("field_arrivals", "field"), "arrival").alias("arrival"),
+        F.when(F.col("field") == key_field, F.col("applied")).alias("applied"),
+    )
 
 
 def _assemble(field_values: DataFrame, key_field: str, only: tuple[str, ...] | None) -> DataFrame:
@@ -73,11 +80,16 @@ def _assemble(field_values: DataFrame, key_field: str, only: tuple[str, ...] | N
         F.collect_list(F.when(kept, F.struct("field", "value"))), by_name
     )
     is_key = F.col("field") == key_field
+    state = [
+        F.map_from_entries(F.collect_list(F.struct("field", "last_arrival"))).alias("field_arrivals"),
+        F.max(F.when(is_key, F.col("applied"))).alias("applied"),
+    ]
     return field_values.groupBy("raw_key").agg(
         F.to_json(F.map_from_entries(entries)).alias("payload"),
         F.max(F.when(is_key, F.col("deliveries"))).alias("deliveries"),
         F.max(F.when(is_key, F.col("first_pull_id"))).alias("first_pull_id"),
         F.max(F.when(is_key, F.col("last_arrival"))).alias("last_arrival"),
+        *(state if "applied" in field_values.columns else ()),
     )
 
 
@@ -86,39 +98,43 @@ def merge_documents(
     key_field: str,
     prior: DataFrame | None = None,
     fields: Iterable[str] | None = None,
+    state: bool = False,
 ) -> DataFrame:
     """Merge parsed records into raw-layer rows.
 
     `records` needs `raw_key`, `fields` (map<string, variant>) and the arrival
     columns; only loadable records (whose `key_field` is present and not
     null) should be passed. `prior` is the stored raw layer; when given, only
-    keys touched by later deliveries are returned, merged over their stored
+    keys with deliveries that it lacks are returned, merged with their stored
     documents. `fields` restricts the merge to some top-level fields (a
     projection that keeps the result of those fields identical while
     shuffling less).
 
-    Returns rows with the raw-layer columns (`RAW_COLUMNS`).
+    Returns rows with the raw-layer columns (`RAW_COLUMNS`), and with
+    `STATE_COLUMNS` if `state` is set or `prior` given.
     """
     only = tuple(fields) if fields is not None else None
+    state = state or prior is not None
     recs = records.select(
         "raw_key",
         "fields",
         arrival().alias("arrival"),
         F.lit(1).cast("long").alias("weight"),
         F.col("pull_id").alias("first_pull"),
+        F.lit(None).cast(f"map<string,{_ARRIVAL}>").alias("field_arrivals"),
+        F.array(F.xxhash64("page_id", "position")).alias("applied"),
     )
 
     if prior is not None:
-        # Keep only deliveries later than what each stored key already holds.
         # The marks are first narrowed to the batch's keys: a batch is small
         # next to the stored layer, so that semi join is broadcast at run
         # time and the stored keys are scanned, not shuffled.
         batch_keys = recs.select("raw_key").distinct()
-        mark = prior.select("raw_key", F.col("last_arrival").alias("_mark")).join(batch_keys, "raw_key", "left_semi")
+        marks = prior.select("raw_key", F.col("applied").alias("_marks")).join(batch_keys, "raw_key", "left_semi")
         recs = (
-            recs.join(mark, "raw_key", "left")
-            .where(F.col("_mark").isNull() | (F.col("arrival") > F.col("_mark")))
-            .drop("_mark")
+            recs.join(marks, "raw_key", "left")
+            .where(~F.coalesce(F.arrays_overlap("_marks", "applied"), F.lit(False)))
+            .drop("_marks")
         )
 
     field_rows = _field_rows(recs, key_field, only)
@@ -130,20 +146,26 @@ def merge_documents(
             F.col("last_arrival").alias("arrival"),
             F.col("deliveries").alias("weight"),
             F.col("first_pull_id").alias("first_pull"),
+            "field_arrivals",
+            "applied",
         )
         field_rows = field_rows.unionByName(_field_rows(stored, key_field, only))
 
     # Exact copies of a delivery (a page landed twice) fold into one row.
+    one = [F.any_value("applied").alias("applied")] if state else []
     deliveries = field_rows.groupBy("raw_key", "field", "arrival").agg(
         F.any_value("value").alias("value"),
         F.max("weight").alias("weight"),
         F.min("first_pull").alias("first_pull"),
+        *one,
     )
+    every = [F.flatten(F.collect_list("applied")).alias("applied")] if state else []
     latest = deliveries.groupBy("raw_key", "field").agg(
         F.max_by("value", "arrival").alias("value"),
         F.sum("weight").alias("deliveries"),
         F.min("first_pull").alias("first_pull_id"),
         F.max("arrival").alias("last_arrival"),
+        *every,
     )
     docs = _assemble(latest, key_field, only)
     return docs.select(
@@ -153,6 +175,7 @@ def merge_documents(
         F.col("first_pull_id").cast("long").alias("first_pull_id"),
         F.col("last_arrival")["pull_id"].alias("last_pull_id"),
         "last_arrival",
+        *(STATE_COLUMNS if state else ()),
     )
 
 
@@ -163,7 +186,6 @@ def upsert_raw(
     keys are kept as stored, touched keys are replaced by their merged row,
     and nothing is ever deleted. An empty batch returns `prior` unchanged."""
     if prior is None:
-        return merge_documents(records, key_field, None, fields)
+        return merge_documents(records, key_field, None, fields, state=True)
     updated = merge_documents(records, key_field, prior, fields)
-    kept = prior.select(*RAW_COLUMNS).join(updated.select("raw_key"), "raw_key", "left_anti")
-    return kept.unionByName(updated.select(*RAW_COLUMNS))
+    return prior.join(updated.select("raw_key"), "raw_key", "left_anti").unionByName(updated)

@@ -38,14 +38,12 @@ def etl_end_to_end(spark: SparkSession, feeds_dir: str, out_dir: str | None = No
 
 def _history_then_batch(spark, feeds_dir, tables, split_pull, out_dir, purpose) -> TableStore:
     """Build the tables from feed rows before `split_pull`, then apply the
-    rows from it on as one incremental batch, twice (the second application
-    must change nothing)."""
+    rows from it on as one incremental batch."""
     store = TableStore(spark, out_dir or work_dir(spark, purpose))
     history = pipeline.read_feeds(spark, feeds_dir, tables, where=F.col("pull_id") < split_pull)
     late = pipeline.read_feeds(spark, feeds_dir, tables, where=F.col("pull_id") >= split_pull)
     pipeline.apply_batch(spark, store, history, 1)
     pipeline.apply_batch(spark, store, late, 2)
-    pipeline.apply_batch(spark, store, late, 3)
     return store
 
 
@@ -83,13 +81,11 @@ def upsert_curated_dimensions(spark, feeds_dir, out_dir=None, split_pull=LATE_BA
 
 def replay_curated_from_raw(spark, feeds_dir, out_dir=None) -> DataFrame:
     """Load everything, then rebuild all curated tables from the raw layers
-    alone (twice; the second replay gives the same tables). Returns the
-    rebuilt call fact."""
+    alone. Returns the rebuilt call fact."""
     out = out_dir or work_dir(spark, "replay_curated_from_raw")
     pipeline.etl_end_to_end(spark, feeds_dir, out)
     store = TableStore(spark, out)
     pipeline.rebuild_curated(spark, store)
-    pipeline.rebuild_curated(spark, store)
     return pipeline.curated_table(store, "fact_calls")
 
 

@@ -78,12 +78,6 @@ def by(calls: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return finished(calls.groupBy(*keys).agg(*partial_measures()))
 
 
-def distinct_calls(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Rows reduced to one per call (and keys), for inputs that may repeat a
-    call, so that counts stay distinct counts."""
-    return rows.dropDuplicates([ID, *keys])
-
-
 def labelled(
     measures: DataFrame, dim: DataFrame, id_col: str, label_col: str
 ) -> DataFrame:

@@ -6,10 +6,11 @@ incremental upsert, pull-by-pull replay, streaming micro-batch):
 1. each feed's loadable records are merged into its raw layer (field-level,
    arrival-ordered, idempotent), and records that cannot load are added to
    the quarantine table;
-2. only the curated rows of keys the batch touched are rebuilt from the new
-   raw layer and upserted: call fact rows and bridge sets by Interaction_Id,
-   dimension rows by cleaned ID. Nothing is deleted, so entities removed
-   upstream stay.
+2. every raw row records the version that last changed it. Each curated table
+   takes up all raw rows changed since its own last version, so a run also
+   finishes what an interrupted one or a raw-only load has left. Call fact rows
+   and bridge sets are upserted by Interaction_Id, dimension rows by cleaned ID.
+   Nothing is deleted, so entities removed upstream stay.
 
 Every table write is a new committed version in a `TableStore`; a write for
 a version that already exists is skipped, so redoing a batch after a failure
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from callmart.functions.columns import clean_id
 from callmart.operators.keyed import replace_groups, upsert_rows
-from callmart.operators.merge import RAW_COLUMNS, merge_documents
+from callmart.operators.merge import merge_documents
 from callmart.plans import model
 from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, read_feed, spread
 from callmart.sources.store import TableStore
@@ -100,7 +101,7 @@ def apply_batch(
     table writes (to exercise recovery). Returns, per feed, whether the
     batch touched any key.
     """
-    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     write = _Writes(fail_after_writes)
     cached: list[DataFrame] = []
 
@@ -109,41 +110,46 @@ def apply_batch(
     }
     cached.extend(parsed.values())
 
-    def load_raw(table: str, rows: DataFrame) -> DataFrame | None:
+    def load_raw(table: str) -> str | None:
         feed = FEEDS[table]
         prior = store.read(feed.raw_table, before=version)
         loadable = parsed[table].where(F.col("status") == STATUS_OK)
-        updated = merge_documents(loadable, feed.key_field, prior).persist(StorageLevel.MEMORY_AND_DISK)
+        updated = merge_documents(loadable, feed.key_field, prior, state=True).withColumn("changed", F.lit(version))
+        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(updated)
-        if updated.limit(1).count() == 0:
+        if updated.isEmpty():
             return None
-        keys = updated.select("raw_key")
-        if prior is None:
-            new_raw = updated
-        else:
-            kept = prior.select(*RAW_COLUMNS).join(keys, "raw_key", "left_anti")
-            new_raw = kept.unionByName(updated.select(*RAW_COLUMNS))
-        write(store, feed.raw_table, new_raw, version)
-        return keys
+        if prior is not None:
+            updated = prior.join(updated.select("raw_key"), "raw_key", "left_anti").unionByName(updated)
+        write(store, feed.raw_table, updated, version)
+        return table
 
     # 1. raw layers, the feeds side by side as concurrent Spark jobs
-    keys_by_feed = _run_all({t: (lambda t=t, r=r: load_raw(t, r)) for t, r in batch.items()})
-    touched = {t: k for t, k in keys_by_feed.items() if k is not None}
-    _write_quarantine(store, parsed, version, write)
-
-    # 2. curated rows of touched keys, each table its own job
-    steps = {}
-    if curated and "call_feed" in touched:
-        steps["calls"] = lambda: _upsert_calls(store, touched["call_feed"], version, loaded_at, write)
-    if curated:
-        for table, keys in touched.items():
-            if table != "call_feed":
-                steps[table] = lambda t=table, k=keys: _upsert_dimension(store, t, k, version, loaded_at, write)
-    _run_all(steps)
-
-    for df in cached:
-        df.unpersist()
-    return {t: t in touched for t in batch}
+    try:
+        touched = _run_all({t: (lambda t=t: load_raw(t)) for t in batch})
+        _write_quarantine(store, parsed, version, write)
+
+        # 2. curated rows of changed documents, each table its own job
+        if curated:
+            steps = {t: (lambda t=t: _upsert_dimension(store, t, version, loaded_at, write)) for t in batch if t != "call_feed"}
+            if "call_feed" in batch:
+                steps["call_feed"] = lambda: _upsert_calls(store, version, loaded_at, write)
+            _run_all(steps)
+    finally:
+        for df in cached:
+            df.unpersist()
+    return {t: touched[t] is not None for t in batch}
+
+
+def _changed_since(store: TableStore, raw_table: str, tables: tuple[str, ...], version: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """The raw layer, and the keys of its rows that one of the curated `tables` has not
+    taken up; None when there are none."""
+    raw = store.read(raw_table, before=version + 1)
+    if raw is None:
+        return None, None
+    since = min(store.latest_version(t, before=version) or 0 for t in tables)
+    changed = raw.where(F.col("changed") > since)
+    return raw, None if changed.isEmpty() else changed.select("raw_key")
 
 
 def _run_all(steps: Mapping[str, Callable[[], object]]) -> dict[str, object]:
@@ -171,8 +177,10 @@ def _write_quarantine(store: TableStore, parsed: Mapping[str, DataFrame], versio
         write(store, QUARANTINE_TABLE, bad if prior_bad is None else prior_bad.unionByName(bad), version)
 
 
-def _upsert_calls(store, touched_keys, version, loaded_at, write) -> None:
-    raw = store.read("conversations_raw", version)
+def _upsert_calls(store, version, loaded_at, write) -> None:
+    raw, touched_keys = _changed_since(store, "conversations_raw", ("fact_calls", "fact_call_skills"), version)
+    if touched_keys is None:
+        return
     ids = touched_keys.select(key_value_text(F.col("raw_key")).alias("Interaction_Id")).distinct()
     prior_fact = store.read("fact_calls", before=version)
     prior_bridge = store.read("fact_call_skills", before=version)
@@ -189,10 +197,12 @@ def _upsert_calls(store, touched_keys, version, loaded_at, write) -> None:
     write(store, "fact_call_skills", replace_groups(prior_bridge, bridge_rows, ids, "Interaction_Id"), version)
 
 
-def _upsert_dimension(store, table, touched_keys, version, loaded_at, write) -> None:
+def _upsert_dimension(store, table, version, loaded_at, write) -> None:
     spec = model.DIMENSIONS[model.DIMENSION_OF_FEED[table]]
-    raw = store.read(spec.raw_table, version)
     name = DIMENSION_TABLES[spec.name]
+    raw, touched_keys = _changed_since(store, spec.raw_table, (name,), version)
+    if touched_keys is None:
+        return
     prior = store.read(name, before=version)
     if prior is None:
         affected = raw
@@ -240,12 +250,13 @@ def etl_end_to_end(
 ) -> DataFrame:
     """Run the whole batch over all landed feeds: six raw loads, then the
     five dimensions, the call fact and the call-skill bridge, written under
-    `out_dir`. A rerun over the same feeds touches no key and leaves every
-    table as it was. Returns the curated call fact."""
+    `out_dir`. A rerun over the same feeds leaves every table as it was, or
+    finishes what an interrupted run has left. Returns the curated call fact."""
     store = TableStore(spark, out_dir)
     version = store.next_version()
-    changed = apply_batch(spark, store, read_feeds(spark, feeds_dir), version, loaded_at)
-    if any(changed.values()):
+    apply_batch(spark, store, read_feeds(spark, feeds_dir), version, loaded_at)
+    counted = ("fact_calls", "fact_call_skills", QUARANTINE_TABLE)
+    if (store.latest_version(QUALITY_TABLE) or 0) < max(store.latest_version(t) or 0 for t in counted):
         write_quality_report(spark, store, feeds_dir, version)
     return curated_table(store, "fact_calls")
 
@@ -257,7 +268,7 @@ def rebuild_curated(
     them as a new version (an overwrite; earlier versions stay readable).
     Returns the version written."""
     version = store.next_version()
-    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     conv = store.read("conversations_raw")
     if conv is not None:
         store.write("fact_calls", model.build_fact_calls(conv, loaded_at), version)

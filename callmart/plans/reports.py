@@ -49,14 +49,6 @@ def dim_qualification(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # --- raw layer reads ----------------------------------------------------------
 
 
-def raw_layer_rows(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
-    """One merged document per natural key of a feed, with its delivery
-    statistics."""
-    return layers.raw_layer(spark, feeds_dir, table).select(
-        "raw_key", "payload", "deliveries", "first_pull_id", "last_pull_id"
-    )
-
-
 def read_raw_conversations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The conversations raw layer typed by the conversation schema."""
     raw = layers.conversations_raw(spark, feeds_dir, full=True)

@@ -10,17 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.functions.columns import UNKNOWN, calendar_fields
 
-# Largest dimension, in rows, that is broadcast to every task. Lookup rows
-# are an ID and a short label (about 100 bytes), so this stays far below the
-# memory of a task; larger dimensions fall back to a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
-
 # (dimension name, ID column, label column) of the call's many-to-one links.
 CALL_LABELS = (
     ("users", "User_Id", "User_Name"),
@@ -30,49 +24,20 @@ CALL_LABELS = (
 )
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark `df` for broadcast only if it has at most `max_rows` rows.
-
-    The frame is persisted first so that the size check and the join read
-    the same computed rows; a lost executor recomputes them from lineage.
-    Returns the frame and whether it was marked. Beyond the bound the frame
-    is returned unmarked and Spark plans a shuffle join (with adaptive skew
-    handling).
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = kept.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(kept) if small else kept), small
-
+def left_label(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """Left-join a label by ID; NULL or unmatched IDs read `UNKNOWN`. Spark
+    broadcasts labels that turn out small, and splits IDs with very many rows."""
+    return rows.join(labels, id_col, "left").withColumn(label_col, F.coalesce(F.col(label_col), F.lit(UNKNOWN)))
 
-def left_label(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str, broadcast: bool) -> DataFrame:
-    """Left-join a label by ID; NULL or unmatched IDs read `UNKNOWN`.
 
-    In a shuffle join every row with a NULL ID would hash to one task, so
-    those rows bypass the join (they can match nothing) and are unioned
-    back; a broadcast join needs no such split.
-    """
-    fill = F.coalesce(F.col(label_col), F.lit(UNKNOWN))
-    if broadcast:
-        return rows.join(labels, id_col, "left").withColumn(label_col, fill)
-    keyed = rows.where(F.col(id_col).isNotNull()).join(labels, id_col, "left").withColumn(label_col, fill)
-    unkeyed = rows.where(F.col(id_col).isNull()).withColumn(label_col, F.lit(UNKNOWN))
-    return keyed.unionByName(unkeyed)
-
-
-def label_calls(calls: DataFrame, dims: Mapping[str, DataFrame], broadcast_check: bool = True) -> DataFrame:
+def label_calls(calls: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Add User_Name, Queue_Name, Division_Name (by the call's own division)
     and WrapUp_Label to every call; NULL or unmatched IDs read `UNKNOWN`.
     One row per call, never more or fewer."""
-    out = calls
     for name, id_col, label_col in CALL_LABELS:
-        if name not in dims:
-            continue
-        labels = dims[name].select(id_col, label_col)
-        small = False
-        if broadcast_check:
-            labels, small = checked_broadcast(labels)
-        out = left_label(out, labels, id_col, label_col, small)
-    return out
+        if name in dims:
+            calls = left_label(calls, dims[name].select(id_col, label_col), id_col, label_col)
+    return calls
 
 
 def dims_for(selection: Mapping[str, Iterable | None], dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -55,8 +55,6 @@ FEEDS: dict[str, Feed] = {
     "skill_feed": Feed("skill_feed", "skills", "id", "skills_raw", LOOKUP_PAGE_SCHEMA),
     "wrapup_feed": Feed("wrapup_feed", "wrapup_codes", "id", "wrapup_codes_raw", LOOKUP_PAGE_SCHEMA),
 }
-LOOKUP_FEEDS = ("user_feed", "queue_feed", "division_feed", "skill_feed", "wrapup_feed")
-FEED_BY_RAW_TABLE = {f.raw_table: f for f in FEEDS.values()}
 
 
 def feed_path(base_dir: str, table: str) -> str:
@@ -92,8 +90,16 @@ def arrival() -> Column:
 
 def document_fields(text: Column) -> Column:
     """Top-level fields of a JSON object as `map<string, variant>`; NULL when
-    the text is not valid JSON or not an object."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    the text is not valid JSON, not an object, or has more after the object."""
+
+    def only_value(parsed: Column) -> Column:
+        # Text after the first value is not an error to the JSON parser, so the
+        # value is read as the first of a list whose end must follow at once.
+        ends = (F.try_variant_get(parsed, "$[1]", "string") == "0") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(ends, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def key_text(value: Column) -> Column:

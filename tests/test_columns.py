@@ -90,3 +90,8 @@ def test_flag_long_call(spark, v, long_call):
 )
 def test_flag_abandoned_is_case_sensitive(spark, state, abandoned):
     assert one(spark, C.flag_abandoned, state) == abandoned
+
+
+def test_a_time_followed_by_a_line_end_is_no_time(spark):
+    rows = spark.createDataFrame([("2025-01-06T10:00:00Z\n",), ("2025-01-06T10:00:00Z",)], "t string")
+    assert [r[0] is None for r in rows.select(C.parse_instant("t")).collect()] == [True, False]
