@@ -161,4 +161,4 @@ def identify(docs: DataFrame, model: Languages, text_col: str = "text") -> DataF
 
     kept = docs.drop("lang_pred", "score")
     found = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text_col))
-    return kept.withColumn("_found", found).select(*[F.col(f"`{c}`") for c in kept.columns], "_found.*")
+    return kept.select(F.struct("*").alias("row"), found.alias("found")).select("row.*", "found.*")

@@ -126,10 +126,11 @@ def mix(
     plan = stored(plan.join(cuts, "_leaf", "left"), "mixing-cuts")
 
     epochs = F.col("_rounds") + F.when(F.col("_place") <= F.col("_cut"), 1).otherwise(0)
-    kept = docs.drop("epoch")
+    # The whole row travels as one value, so that no column of it can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch"]).alias("_row"), *at, F.col("doc_id").alias("_id"))
     return (
-        planned(kept.select("*", *at, F.col("doc_id").alias("_id")), plan)
+        planned(rows, plan)
         .withColumn("_epochs", epochs)
         .where(F.col("_epochs") > 0)
-        .select(*[F.col(f"`{c}`") for c in kept.columns], F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch"))
+        .select("_row.*", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch"))
     )

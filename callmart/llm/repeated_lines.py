@@ -145,14 +145,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ordered by a hash of their text. A text whose lines all go becomes empty. Other
     columns stay, except that one named `lines_removed` is replaced.
     """
-    runs = repeated_runs(docs).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.col("numbers").alias("_numbers"))
-    joined = docs.drop("lines_removed").join(
-        runs, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_copy")), "left"
-    )
-    left = F.array_join(
-        F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_numbers", i)), "\n"
-    )
+    # The whole row travels as one value, so that no column of it can clash.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("copy"))
+    joined = rows.join(repeated_runs(docs), KEY, "left")
+    kept = F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("numbers", i))
+    text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
     return joined.select(
-        *[F.when(F.col("_id").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"],
-        F.coalesce(F.size("_numbers"), F.lit(0)).alias("lines_removed"),
+        *[text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "lines_removed"],
+        F.coalesce(F.size("numbers"), F.lit(0)).alias("lines_removed"),
     )

@@ -17,10 +17,15 @@ from callmart.llm.tables import read_table, stored
 MIX_SHARE = 0.8
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """What an operator needs, beside the whole `row`, which no new column then changes."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     chain = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs.withColumn("_text", F.col("text")), chain, "_text").where("predicted = 1").select(docs.columns)
+    return quality.score(carried(docs, "text"), chain).where("predicted = 1").select("row.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +42,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the target proportions of their sources, each at most once."""
-    return mixing.mix(docs, source_levels(), WEIGHTS, share=MIX_SHARE).select(docs.columns)
+    rows = carried(docs, "doc_id", "text", "lang", "source")
+    return mixing.mix(rows, source_levels(), WEIGHTS, share=MIX_SHARE).select("row.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
