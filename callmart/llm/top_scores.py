@@ -26,25 +26,25 @@ from callmart.llm.tables import stored
 #: Components are multiplied by this and rounded down.
 SCALE = 1024
 #: Vectors in a tree, vectors in a page, nodes below a node, queries in a block.
-TREE, PAGE, FANOUT, QUERIES = 8192, 128, 8, 256
+TREE, PAGE, FANOUT, QUERIES = 8192, 1024, 8, 256
 
 
 class MetricTree:
     """The nodes over a matrix of whole numbers, whose rows are put into page order."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
         exact = vectors.astype(float)
+        self.largest = np.abs(exact).max()
         squares = (exact**2).sum(1)
         self.square = squares.max()
         self.points = np.hstack([exact, np.sqrt(np.maximum(self.square - squares, 0))[:, None]])
         self.order = np.arange(len(ids))
         self.to_centre = np.zeros(len(ids))
-        # Of each node: centre, radius, distance to the centre above, first and last row or
-        # the nodes below.
-        self.nodes: list[tuple[np.ndarray, float, float, int, int, list[int]]] = []
+        # Of each node: centre, radius, distance to the centre above, first and last row, and
+        # the nodes below with their centres, radii and distances side by side.
+        self.nodes: list[tuple] = []
         self.grow(0, len(ids), None)
-        self.ids, self.vectors, self.points = ids[self.order], vectors[self.order], None
+        self.ids, self.vectors, self.exact, self.points = ids[self.order], vectors[self.order], exact[self.order], None
 
     def grow(self, a: int, b: int, above: np.ndarray | None) -> int:
         rows = self.order[a:b]
@@ -70,55 +70,50 @@ class MetricTree:
         else:
             self.to_centre[a:b] = apart
         up = 0.0 if above is None else float(np.linalg.norm(centre - above))
-        self.nodes[node] = (centre, float(apart.max()), up, a, b, below)
+        side_by_side = [np.array([self.nodes[n][i] for n in below]) for i in range(3)]
+        self.nodes[node] = (centre, float(apart.max()), up, a, b, below, side_by_side)
         return node
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The k best (score, vec_id) but for the query's own id, best first."""
-        point = np.append(query.astype(float), 0.0)
+        exact = query.astype(float)
+        point = np.append(exact, 0.0)
         whole = (point**2).sum() + self.square
         slack = 1e-9 * whole + 1e-6  # distances are rounded, scores are not
+        # Floating point gives exact products while every sum fits in 53 bits.
+        fits = self.largest * np.abs(exact).max() * len(query) < 2**53
+        vectors, query = (self.exact, exact) if fits else (self.vectors, query)
         best: list[tuple[int, int]] = []
         floor = -np.inf
 
-        def most(distance: float) -> float:
+        def most(distance: np.ndarray) -> np.ndarray:
             """The highest score at such a distance or beyond."""
-            return (whole - max(distance, 0.0) ** 2) / 2 + slack
+            return (whole - np.maximum(distance, 0.0) ** 2) / 2 + slack
 
-        def entry(node: int) -> tuple[float, int, float]:
-            centre, radius, *_ = self.nodes[node]
-            distance = float(np.linalg.norm(point - centre))
-            return -most(distance - radius), node, distance
-
-        heap = [entry(0)]
+        heap = [(-np.inf, 0, float(np.linalg.norm(point - self.nodes[0][0])))]
         while heap:
             bound, node, distance = heapq.heappop(heap)
             if -bound < floor:
                 break
-            _, _, _, a, b, below = self.nodes[node]
-            for child in below:
-                _, radius, up, *_ = self.nodes[child]
-                if most(abs(distance - up) - radius) >= floor and -(e := entry(child))[0] >= floor:
-                    heapq.heappush(heap, e)
+            _, _, _, a, b, below, (centres, radii, ups) = self.nodes[node]
             if below:
+                near = np.flatnonzero(most(np.abs(distance - ups) - radii) >= floor)
+                apart = np.linalg.norm(centres[near] - point, axis=1)
+                for n, d, m in zip(near.tolist(), apart.tolist(), most(apart - radii[near]).tolist()):
+                    if m >= floor:
+                        heapq.heappush(heap, (-m, below[n], d))
                 continue
-            gaps = np.abs(distance - self.to_centre[a:b])
-            rows = a + np.flatnonzero((whole - gaps**2) / 2 + slack >= floor)
-            rows = rows[self.ids[rows] != query_id]
-            best += zip(products(self.vectors[rows], query).tolist(), self.ids[rows].tolist())
-            best = heapq.nsmallest(k, best, key=lambda x: (-x[0], x[1]))
-            if len(best) == k:
-                floor = best[-1][0]
+            near = np.flatnonzero(most(np.abs(distance - self.to_centre[a:b])) >= floor) + a
+            scores = vectors[near] @ query
+            high = np.flatnonzero((scores >= floor) & (self.ids[near] != query_id))
+            if len(high):
+                best += zip(scores[high].astype(np.int64).tolist(), self.ids[near[high]].tolist())
+                best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
+                if len(best) == k:
+                    floor = best[-1][0]
         return best
 
 
-def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products: through floating point while every sum fits in 53 bits."""
-    if float(np.abs(vectors).max(initial=0)) * float(np.abs(query).max(initial=0)) * len(query) < 2**53:
-        return (vectors.astype(float) @ query.astype(float)).astype(np.int64)
-    return vectors @ query
-
-
 def whole_numbers(vectors: pd.Series) -> pd.Series:
     """Scaled components as packed 64-bit integers; None for what takes no part."""
     rows = []
