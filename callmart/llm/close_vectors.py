@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.llm.components import components, smallest_ids
-from callmart.llm.tables import stored
+from callmart.llm.tables import sampled, stored
 
 #: Cosine from which two vectors link.
 COSINE = 0.98
@@ -130,7 +130,7 @@ def blocks_of(rows: DataFrame, cosine: float) -> DataFrame:
         .groupBy("key")
         .agg(F.first("label").cast("string").alias("label"), F.first("size").alias("size"), F.first("data").alias("data"), F.count("*").alias("copies"))
     )
-    sample = [np.frombuffer(r.data) for r in rows.where("key is not null").orderBy(F.xxhash64("key"), "key").select("data").limit(SAMPLE).collect()]
+    sample = [np.frombuffer(r.data) for r in sampled(rows.where("key is not null").select("key", "data"), "key", SAMPLE).collect()]
     longest = max(map(len, sample), default=0)
     axes = directions(np.array([x for x in sample if len(x) == longest])) if sample else np.zeros((0, 1))
 

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmart.llm.tables import sampled
+
 #: Usual notices by licence family.
 NOTICES = {
     "apache": [
@@ -185,13 +187,9 @@ def learn(ordinary: list[str]) -> Classifier:
 
 def fit(docs: DataFrame) -> Classifier:
     """Learn with lines of at most `ORDINARY_LINES` documents."""
-    rows = (
-        docs.where(F.octet_length("text") > 0)
-        .select("doc_id", F.element_at(F.split("text", "\n"), -1).substr(1, 500).alias("line"))
-        .orderBy(F.xxhash64("doc_id"), "line")
-        .limit(ORDINARY_LINES)
-        .collect()
-    )
+    last_line = F.element_at(F.split("text", "\n"), -1).substr(1, 500).alias("line")
+    lines = docs.where(F.octet_length("text") > 0).select("doc_id", last_line)
+    rows = sampled(lines, "doc_id", ORDINARY_LINES).collect()
     return learn([r.line for r in rows])
 
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callmart.llm.tables import sampled
+
 #: Labelled documents that a model learns from, the most there can be, and the
 #: longest that is taken for learning. Scoring has no such bounds.
 TRAINING_DOCS = 4000
@@ -166,12 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Chain:
     Rows without id, text or quality are no examples; without any example, every
     score is 0.5.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
-        .select("doc_id", "quality")
-        .orderBy(F.xxhash64("doc_id"), "quality")
-        .limit(TRAINING_DOCS)
-    )
+    known = F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))
+    chosen = sampled(labels.where(known).select("doc_id", "quality"), "doc_id", TRAINING_DOCS)
     rows = (
         docs.select("doc_id", "text")
         .where(F.octet_length("text").between(1, TRAINING_BYTES))

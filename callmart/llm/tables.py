@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callmart.session import work_dir
 
@@ -27,3 +28,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """`rows`, or about `most` of them at most, chosen by a hash of `key`.
+
+    Rows beyond the sample are dropped where they are read, so that what reaches the
+    driver does not grow with the table.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    share = min(1.0, 1.1 * most / max(rows.count(), 1))
+    return rows.where(place < int(share * (1 << 30))).orderBy(place, *rows.columns).limit(most)
