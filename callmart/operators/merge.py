@@ -46,15 +46,13 @@ RAW_COLUMNS = ("raw_key", "payload", "deliveries", "first_pull_id", "last_pull_i
 STATE_COLUMNS = ("field_arrivals", "applied")
 
 
-def _field_rows(docs: DataFrame, key_field: str, only: tuple[str, ...] | None) -> DataFrame:
+def _field_rows(docs: DataFrame, key_field: str) -> DataFrame:
     """(raw_key, field, value, arrival, weight, first_pull, applied) per top-level
     field. The last three describe the deliveries that a row stands for; `applied`
     (their marks) is only set on the key field, which every delivery has."""
     rows = docs.select(
         "raw_key", "arrival", "weight", "first_pull", "field_arrivals", "applied", F.explode("fields").alias("field", "value")
     )
-    if only is not None:
-        rows = rows.where(F.col("field").isin(list({key_field, *only})))
     return rows.select(
         "raw_key", "field", "value", "weight", "first_pull",
         F.coalesce(F.try_element_at("field_arrivals", "field"), "arrival").alias("arrival"),
@@ -62,7 +60,7 @@ def _field_rows(docs: DataFrame, key_field: str, only: tuple[str, ...] | None) -
     )
 
 
-def _assemble(field_values: DataFrame, key_field: str, only: tuple[str, ...] | None) -> DataFrame:
+def _assemble(field_values: DataFrame, key_field: str) -> DataFrame:
     """One compact JSON object per key from its latest field values, with
     field names sorted so the text is deterministic, plus the delivery
     statistics carried by the key field."""
@@ -75,10 +73,7 @@ def _assemble(field_values: DataFrame, key_field: str, only: tuple[str, ...] | N
             .otherwise(0)
         )
 
-    kept = F.col("field") != key_field if only is not None and key_field not in only else F.lit(True)
-    entries = F.array_sort(
-        F.collect_list(F.when(kept, F.struct("field", "value"))), by_name
-    )
+    entries = F.array_sort(F.collect_list(F.struct("field", "value")), by_name)
     is_key = F.col("field") == key_field
     state = [
         F.map_from_entries(F.collect_list(F.struct("field", "last_arrival"))).alias("field_arrivals"),
@@ -97,7 +92,6 @@ def merge_documents(
     records: DataFrame,
     key_field: str,
     prior: DataFrame | None = None,
-    fields: Iterable[str] | None = None,
     state: bool = False,
 ) -> DataFrame:
     """Merge parsed records into raw-layer rows.
@@ -106,14 +100,11 @@ def merge_documents(
     columns; only loadable records (whose `key_field` is present and not
     null) should be passed. `prior` is the stored raw layer; when given, only
     keys with deliveries that it lacks are returned, merged with their stored
-    documents. `fields` restricts the merge to some top-level fields (a
-    projection that keeps the result of those fields identical while
-    shuffling less).
+    documents.
 
     Returns rows with the raw-layer columns (`RAW_COLUMNS`), and with
     `STATE_COLUMNS` if `state` is set or `prior` given.
     """
-    only = tuple(fields) if fields is not None else None
     state = state or prior is not None
     recs = records.select(
         "raw_key",
@@ -137,7 +128,7 @@ def merge_documents(
             .drop("_marks")
         )
 
-    field_rows = _field_rows(recs, key_field, only)
+    field_rows = _field_rows(recs, key_field)
     if prior is not None:
         touched = prior.join(recs.select("raw_key"), "raw_key", "left_semi")
         stored = touched.select(
@@ -149,7 +140,7 @@ def merge_documents(
             "field_arrivals",
             "applied",
         )
-        field_rows = field_rows.unionByName(_field_rows(stored, key_field, only))
+        field_rows = field_rows.unionByName(_field_rows(stored, key_field))
 
     # Exact copies of a delivery (a page landed twice) fold into one row.
     one = [F.any_value("applied").alias("applied")] if state else []
@@ -167,7 +158,7 @@ def merge_documents(
         F.max("arrival").alias("last_arrival"),
         *every,
     )
-    docs = _assemble(latest, key_field, only)
+    docs = _assemble(latest, key_field)
     return docs.select(
         "raw_key",
         "payload",
@@ -179,13 +170,28 @@ def merge_documents(
     )
 
 
-def upsert_raw(
-    prior: DataFrame | None, records: DataFrame, key_field: str, fields: Iterable[str] | None = None
-) -> DataFrame:
+def latest_fields(records: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The latest value of a few known top-level fields per key, for reports that
+    keep no raw layer: (raw_key, payload, last_arrival), where `payload` holds those
+    fields as `merge_documents` merges them. A field that no delivery has reads as
+    JSON null. One grouping by key, aggregated partially before its only shuffle."""
+    fields = tuple(fields)
+    values = records.select(
+        "raw_key", arrival().alias("arrival"), *[F.try_element_at("fields", F.lit(f)).alias(f) for f in fields]
+    )
+    latest = values.groupBy("raw_key").agg(
+        # An absent field is NULL; a delivered JSON null is a variant, which is not.
+        *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("arrival"))).alias(f) for f in fields],
+        F.max("arrival").alias("last_arrival"),
+    )
+    return latest.select("raw_key", F.to_json(F.struct(*fields)).alias("payload"), "last_arrival")
+
+
+def upsert_raw(prior: DataFrame | None, records: DataFrame, key_field: str) -> DataFrame:
     """The whole raw layer after merging `records` into `prior`: untouched
     keys are kept as stored, touched keys are replaced by their merged row,
     and nothing is ever deleted. An empty batch returns `prior` unchanged."""
     if prior is None:
-        return merge_documents(records, key_field, None, fields, state=True)
-    updated = merge_documents(records, key_field, prior, fields)
+        return merge_documents(records, key_field, state=True)
+    updated = merge_documents(records, key_field, prior)
     return prior.join(updated.select("raw_key"), "raw_key", "left_anti").unionByName(updated)

@@ -47,13 +47,20 @@ def dashboard_tiles(
     """Rows (tile, dim_id, dim_label, measures) for the tiles kpi, day, hour,
     queue, agent, skill and wrapup, over the calls the selection keeps.
 
-    `chosen` may select on label columns (User_Name, Queue_Name,
-    Division_Name, WrapUp_Label) and calendar columns.
+    `chosen` maps any of the global filters to its selected values: the labels
+    User_Name, Queue_Name, Division_Name, WrapUp_Label and Skill_Name, the calendar
+    columns, and Is_Answered (1 or 0). A call is kept once if any of its skills is
+    selected; the skill tile then lists the selected skills only.
     """
+    chosen = dict(chosen)
+    skill_names = chosen.pop("Skill_Name", None)
     # Only the labels the selection filters on are joined at call grain;
     # tile labels are attached after aggregation.
     labelled = selection.label_calls(selection.with_calendar(calls), selection.dims_for(chosen, dims))
     kept = selection.filter_values(labelled, chosen)
+    if skill_names is not None:
+        bridge = selection.selected_skill_pairs(bridge, dims["skills"], skill_names)
+        kept = kept.join(bridge, "Interaction_Id", "left_semi")
 
     call_tiles = _call_tiles()
     tile_ids = {f"_{name}": expr for name, expr, _ in call_tiles}

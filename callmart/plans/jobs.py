@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.plans import pipeline
+from callmart.plans.dashboard import dashboard_tiles
 from callmart.session import work_dir
 from callmart.sources.feeds import FEEDS
 from callmart.sources.store import TableStore
@@ -22,6 +23,13 @@ LATE_BATCH_PULL = 14518080
 # Two-minute pulls in one day of schedule.
 PULLS_PER_DAY = 720
 
+# Abandoned calls about billing, in two weeks.
+STORED_DASHBOARD_SELECTION = {
+    "Is_Answered": [0],
+    "Skill_Name": ["Billing EN", "Billing FR", "Billing DE", "Billing NL"],
+    "Week": [11, 12],
+}
+
 RAW_LAYER_COLUMNS = ("raw_key", "payload", "deliveries", "first_pull_id", "last_pull_id")
 
 
@@ -32,6 +40,71 @@ def load_raw(spark: SparkSession, feeds_dir: str, table: str, out_dir: str | Non
     return pipeline.load_raw_feed(spark, feeds_dir, table, out).select(*RAW_LAYER_COLUMNS)
 
 
+def build(spark: SparkSession, feeds_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert one curated table from its feed; returns the stored table."""
+    return pipeline.build_curated(spark, feeds_dir, table, out_dir or work_dir(spark, f"build_{table}"))
+
+
+def build_dim_users(spark, feeds_dir, out_dir=None):
+    return build(spark, feeds_dir, "dim_users", out_dir)
+
+
+def build_dim_queue(spark, feeds_dir, out_dir=None):
+    return build(spark, feeds_dir, "dim_queue", out_dir)
+
+
+def build_dim_division(spark, feeds_dir, out_dir=None):
+    return build(spark, feeds_dir, "dim_division", out_dir)
+
+
+def build_dim_skills(spark, feeds_dir, out_dir=None):
+    return build(spark, feeds_dir, "dim_skills", out_dir)
+
+
+def build_dim_qualification(spark, feeds_dir, out_dir=None):
+    return build(spark, feeds_dir, "dim_qualification", out_dir)
+
+
+def build_fact_calls(spark, feeds_dir, out_dir=None):
+    return build(spark, feeds_dir, "fact_calls", out_dir)
+
+
+def build_fact_call_skills(spark, feeds_dir, out_dir=None):
+    return build(spark, feeds_dir, "fact_call_skills", out_dir)
+
+
+def feed_quarantine(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the feed records that cannot load, and their counts; returns the records."""
+    return pipeline.quarantine_feeds(spark, feeds_dir, out_dir or work_dir(spark, "quarantine")).read(pipeline.QUARANTINE_TABLE)
+
+
+def feed_quarantine_counts(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the feed records that cannot load, and their counts; returns the counts."""
+    store = pipeline.quarantine_feeds(spark, feeds_dir, out_dir or work_dir(spark, "quarantine"))
+    return store.read(pipeline.QUARANTINE_COUNTS_TABLE)
+
+
+def data_quality_report(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Data-quality counts from landed conversation records to the call fact, stored
+    beside the curated tables."""
+    return pipeline.report_quality(spark, feeds_dir, out_dir or work_dir(spark, "data_quality"))
+
+
+def dashboard_from_curated_tables(spark: SparkSession, feeds_dir: str, out_dir: str | None = None, chosen=None) -> DataFrame:
+    """Bring the curated tables up to date, then serve the dashboard from them alone."""
+    out = out_dir or work_dir(spark, "dashboard")
+    pipeline.etl_end_to_end(spark, feeds_dir, out)
+    return stored_dashboard(spark, out, STORED_DASHBOARD_SELECTION if chosen is None else chosen)
+
+
+def stored_dashboard(spark: SparkSession, tables_dir: str, chosen) -> DataFrame:
+    """Every dashboard tile under one selection, read from stored curated tables only."""
+    store = TableStore(spark, tables_dir)
+    dims = {name: pipeline.curated_table(store, table) for name, table in pipeline.DIMENSION_TABLES.items()}
+    calls, bridge = (pipeline.curated_table(store, t) for t in pipeline.CALL_TABLES)
+    return dashboard_tiles(calls, bridge, dims, chosen)
+
+
 def etl_end_to_end(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
     return pipeline.etl_end_to_end(spark, feeds_dir, out_dir or work_dir(spark, "etl"))
 

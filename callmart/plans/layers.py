@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmart.operators.merge import merge_documents
+from callmart.operators.merge import latest_fields, merge_documents
 from callmart.plans import model
 from callmart.sources.feeds import FEEDS, loadable_records, read_feed, spread
 
@@ -18,10 +18,11 @@ from callmart.sources.feeds import FEEDS, loadable_records, read_feed, spread
 def raw_layer(
     spark: SparkSession, feeds_dir: str, table: str, fields: tuple[str, ...] | None = None
 ) -> DataFrame:
-    """The raw layer of one feed, merged from all of its landed records."""
+    """The raw layer of one feed, merged from all of its landed records; with
+    `fields`, only those top-level fields of it."""
     feed = FEEDS[table]
-    rows = spread(read_feed(spark, feeds_dir, table))
-    return merge_documents(loadable_records(rows, feed.key_field), feed.key_field, None, fields)
+    records = loadable_records(spread(read_feed(spark, feeds_dir, table)), feed.key_field)
+    return merge_documents(records, feed.key_field) if fields is None else latest_fields(records, fields)
 
 
 def conversations_raw(spark: SparkSession, feeds_dir: str, full: bool = False) -> DataFrame:

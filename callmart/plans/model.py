@@ -157,8 +157,8 @@ def typed_conversations(raw: DataFrame) -> DataFrame:
 def call_rows(raw: DataFrame, with_skills: bool = False) -> DataFrame:
     """Call fact columns of every raw conversation document, before dedup.
 
-    Only the first participant counts, whatever its purpose. With
-    `with_skills`, `_skills` holds the cleaned skill IDs of that participant.
+    Only the first participant counts, whatever its purpose. `_state` is its
+    state as delivered; with `with_skills`, `_skills` holds its cleaned skill IDs.
     """
     doc = F.col("doc")
     p0 = F.get(doc["participants"], 0)
@@ -189,7 +189,7 @@ def call_rows(raw: DataFrame, with_skills: bool = False) -> DataFrame:
         abandoned.alias("Abandoned"),
         flag_valid(seconds).alias("Is_Valid_Record"),
         flag_incomplete("Interaction_Id", "User_Id", "Queue_Id", "Start_Time").alias("Is_Incomplete_Record"),
-        "_arrival",
+        "_arrival", "_state",
         *(["_skills"] if with_skills else []),
     )
 
@@ -204,10 +204,16 @@ def latest_call_order() -> Column:
 
 def build_fact_calls(raw: DataFrame, loaded_at=None, audit: bool = True) -> DataFrame:
     """The call fact: one row per Interaction_Id."""
-    fact = latest_per_key(call_rows(raw), ["Interaction_Id"], latest_call_order()).drop("_arrival")
+    fact = latest_per_key(call_rows(raw).drop("_state"), ["Interaction_Id"], latest_call_order()).drop("_arrival")
     return audit_columns(fact, CONVERSATIONS_RAW, loaded_at) if audit else fact
 
 
+def calls_with_state(raw: DataFrame) -> DataFrame:
+    """Agent and first-participant state, exactly as delivered, of every call."""
+    rows = call_rows(raw).select("Interaction_Id", "User_Id", F.col("_state").alias("state"), "Start_Time", "_arrival")
+    return latest_per_key(rows, ["Interaction_Id"], latest_call_order()).drop("Start_Time", "_arrival")
+
+
 def calls_with_skill_ids(raw: DataFrame) -> DataFrame:
     """One row per call: the call fact columns and `Skill_Ids`, the distinct
     cleaned skills of every raw document of the call, which are exactly the
@@ -216,7 +222,7 @@ def calls_with_skill_ids(raw: DataFrame) -> DataFrame:
     `Skill_Ids` gives the call-skill pairs with the call's own measures in
     one aggregation, without joining the bridge back to the calls."""
     rows = call_rows(raw, with_skills=True).where(F.col("Interaction_Id").isNotNull())
-    others = [c for c in rows.columns if c not in ("Interaction_Id", "_skills")]
+    others = [c for c in rows.columns if c not in ("Interaction_Id", "_skills", "_state")]
     per_call = rows.groupBy("Interaction_Id").agg(
         F.max_by(F.struct(*others), latest_call_order()).alias("_row"),
         F.array_distinct(F.flatten(F.collect_list("_skills"))).alias("Skill_Ids"),

@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ from callmart.functions.columns import clean_id
 from callmart.operators.keyed import replace_groups, upsert_rows
 from callmart.operators.merge import merge_documents
 from callmart.plans import model
-from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, read_feed, spread
+from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, quarantine_counts, read_feed, spread
 from callmart.sources.store import TableStore
 
 RAW_TABLES = tuple(f.raw_table for f in FEEDS.values())
@@ -43,8 +44,10 @@ DIMENSION_TABLES = {
     "skills": "dim_skills",
     "wrapup_codes": "dim_qualification",
 }
-CURATED_TABLES = (*DIMENSION_TABLES.values(), "fact_calls", "fact_call_skills")
+CALL_TABLES = ("fact_calls", "fact_call_skills")
+CURATED_TABLES = (*DIMENSION_TABLES.values(), *CALL_TABLES)
 QUARANTINE_TABLE = "feed_quarantine"
+QUARANTINE_COUNTS_TABLE = "feed_quarantine_counts"
 QUALITY_TABLE = "data_quality"
 
 
@@ -90,14 +93,14 @@ def apply_batch(
     version: int,
     loaded_at: _dt.datetime | None = None,
     fail_after_writes: int | None = None,
-    curated: bool = True,
+    curated: Collection[str] = CURATED_TABLES,
 ) -> dict[str, bool]:
     """Merge one batch of landed feed rows into the raw layers and upsert the
     curated rows it touches, writing every changed table as `version`.
 
     `batch` maps feed table names to their landed rows (any subset of the
-    six feeds). With `curated=False` only the raw layers and the quarantine
-    are written. `fail_after_writes` stops the batch after that many new
+    six feeds). `curated` names the curated tables to bring up to date, besides
+    the raw layers and the quarantine. `fail_after_writes` stops the batch after that many new
     table writes (to exercise recovery). Returns, per feed, whether the
     batch touched any key.
     """
@@ -117,7 +120,7 @@ def apply_batch(
         updated = merge_documents(loadable, feed.key_field, prior, state=True).withColumn("changed", F.lit(version))
         updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(updated)
-        if updated.isEmpty():
+        if prior is not None and updated.isEmpty():
             return None
         if prior is not None:
             updated = prior.join(updated.select("raw_key"), "raw_key", "left_anti").unionByName(updated)
@@ -130,11 +133,15 @@ def apply_batch(
         _write_quarantine(store, parsed, version, write)
 
         # 2. curated rows of changed documents, each table its own job
-        if curated:
-            steps = {t: (lambda t=t: _upsert_dimension(store, t, version, loaded_at, write)) for t in batch if t != "call_feed"}
-            if "call_feed" in batch:
-                steps["call_feed"] = lambda: _upsert_calls(store, version, loaded_at, write)
-            _run_all(steps)
+        steps = {
+            t: (lambda t=t: _upsert_dimension(store, t, version, loaded_at, write))
+            for t in batch
+            if t != "call_feed" and DIMENSION_TABLES[model.DIMENSION_OF_FEED[t]] in curated
+        }
+        call_tables = [t for t in CALL_TABLES if t in curated]
+        if "call_feed" in batch and call_tables:
+            steps["call_feed"] = lambda: _upsert_calls(store, call_tables, version, loaded_at, write)
+        _run_all(steps)
     finally:
         for df in cached:
             df.unpersist()
@@ -143,13 +150,13 @@ def apply_batch(
 
 def _changed_since(store: TableStore, raw_table: str, tables: tuple[str, ...], version: int) -> tuple[DataFrame | None, DataFrame | None]:
     """The raw layer, and the keys of its rows that one of the curated `tables` has not
-    taken up; None when there are none."""
+    taken up; None when there are none. A table not stored yet is due, even if empty."""
     raw = store.read(raw_table, before=version + 1)
     if raw is None:
         return None, None
     since = min(store.latest_version(t, before=version) or 0 for t in tables)
     changed = raw.where(F.col("changed") > since)
-    return raw, None if changed.isEmpty() else changed.select("raw_key")
+    return raw, None if since and changed.isEmpty() else changed.select("raw_key")
 
 
 def _run_all(steps: Mapping[str, Callable[[], object]]) -> dict[str, object]:
@@ -163,38 +170,44 @@ def _run_all(steps: Mapping[str, Callable[[], object]]) -> dict[str, object]:
 
 
 def _write_quarantine(store: TableStore, parsed: Mapping[str, DataFrame], version: int, write) -> None:
+    """Add the records that cannot load to the quarantine table, and count all of
+    it per feed and reason in a table beside it."""
     parts = [_quarantine_rows(table, rows) for table, rows in parsed.items()]
     if not parts:
         return
-    bad = parts[0]
-    for p in parts[1:]:
-        bad = bad.unionByName(p)
-    bad = bad.dropDuplicates(["feed", "page_id", "position"])
-    prior_bad = store.read(QUARANTINE_TABLE, before=version)
-    if prior_bad is not None:
-        bad = bad.join(prior_bad.select("feed", "page_id", "position"), ["feed", "page_id", "position"], "left_anti")
-    if bad.limit(1).count() > 0:
-        write(store, QUARANTINE_TABLE, bad if prior_bad is None else prior_bad.unionByName(bad), version)
-
-
-def _upsert_calls(store, version, loaded_at, write) -> None:
-    raw, touched_keys = _changed_since(store, "conversations_raw", ("fact_calls", "fact_call_skills"), version)
+    key = ["feed", "page_id", "position"]
+    bad = reduce(DataFrame.unionByName, parts).dropDuplicates(key)
+    prior = store.read(QUARANTINE_TABLE, before=version)
+    if prior is not None:
+        bad = bad.join(prior.select(*key), key, "left_anti")
+    if prior is None or not bad.isEmpty():
+        write(store, QUARANTINE_TABLE, bad if prior is None else prior.unionByName(bad), version)
+    counted = store.latest_version(QUARANTINE_COUNTS_TABLE, before=version + 1) or 0
+    if counted < store.latest_version(QUARANTINE_TABLE, before=version + 1):
+        stored = store.read(QUARANTINE_TABLE, before=version + 1)
+        write(store, QUARANTINE_COUNTS_TABLE, quarantine_counts(stored), version)
+
+
+def _upsert_calls(store, tables, version, loaded_at, write) -> None:
+    """Bring the call fact, the call-skill bridge or both (`tables`) up to date."""
+    raw, touched_keys = _changed_since(store, "conversations_raw", tables, version)
     if touched_keys is None:
         return
     ids = touched_keys.select(key_value_text(F.col("raw_key")).alias("Interaction_Id")).distinct()
-    prior_fact = store.read("fact_calls", before=version)
-    prior_bridge = store.read("fact_call_skills", before=version)
-    if prior_fact is None and prior_bridge is None:
+    prior = {t: store.read(t, before=version) for t in tables}
+    if all(stored is None for stored in prior.values()):
         affected = raw
     else:
         # Every raw document of a touched call, including other documents
         # whose key reads as the same Interaction_Id; only raw keys are
         # scanned to find them, payloads are parsed for those documents only.
         affected = raw.join(ids, key_value_text(raw["raw_key"]) == ids["Interaction_Id"], "left_semi")
-    fact_rows = model.build_fact_calls(affected, loaded_at)
-    bridge_rows = model.build_fact_call_skills(affected, loaded_at)
-    write(store, "fact_calls", upsert_rows(prior_fact, fact_rows, ["Interaction_Id"]), version)
-    write(store, "fact_call_skills", replace_groups(prior_bridge, bridge_rows, ids, "Interaction_Id"), version)
+    if "fact_calls" in tables:
+        rows = model.build_fact_calls(affected, loaded_at)
+        write(store, "fact_calls", upsert_rows(prior["fact_calls"], rows, ["Interaction_Id"]), version)
+    if "fact_call_skills" in tables:
+        pairs = model.build_fact_call_skills(affected, loaded_at)
+        write(store, "fact_call_skills", replace_groups(prior["fact_call_skills"], pairs, ids, "Interaction_Id"), version)
 
 
 def _upsert_dimension(store, table, version, loaded_at, write) -> None:
@@ -231,18 +244,15 @@ def curated_table(store: TableStore, name: str, audit: bool = False) -> DataFram
 
 
 def write_quality_report(spark: SparkSession, store: TableStore, feeds_dir: str, version: int) -> None:
-    """The data-quality counts, written beside the curated tables and
-    computed from them (the landed rows are only counted)."""
+    """The data-quality counts, written beside the curated tables and computed from
+    them (the landed rows are only counted), unless those stored are still current."""
     from callmart.plans.reports import quality_counts
 
-    report = quality_counts(
-        read_feed(spark, feeds_dir, "call_feed").select("page_id", "position"),
-        store.read(QUARANTINE_TABLE) if store.read(QUARANTINE_TABLE) is not None
-        else spark.createDataFrame([], "feed string, reason string"),
-        store.read("fact_calls"),
-        store.read("fact_call_skills"),
-    )
-    store.write(QUALITY_TABLE, report, version)
+    counted = (*CALL_TABLES, QUARANTINE_TABLE)
+    if (store.latest_version(QUALITY_TABLE) or 0) >= max(store.latest_version(t) or 0 for t in counted):
+        return
+    landed = read_feed(spark, feeds_dir, "call_feed").select("page_id", "position")
+    store.write(QUALITY_TABLE, quality_counts(landed, *(curated_table(store, t) for t in (QUARANTINE_TABLE, *CALL_TABLES))), version)
 
 
 def etl_end_to_end(
@@ -255,9 +265,7 @@ def etl_end_to_end(
     store = TableStore(spark, out_dir)
     version = store.next_version()
     apply_batch(spark, store, read_feeds(spark, feeds_dir), version, loaded_at)
-    counted = ("fact_calls", "fact_call_skills", QUARANTINE_TABLE)
-    if (store.latest_version(QUALITY_TABLE) or 0) < max(store.latest_version(t) or 0 for t in counted):
-        write_quality_report(spark, store, feeds_dir, version)
+    write_quality_report(spark, store, feeds_dir, version)
     return curated_table(store, "fact_calls")
 
 
@@ -319,15 +327,75 @@ def replay_pulls(
 
 def load_raw_feed(spark: SparkSession, feeds_dir: str, table: str, out_dir: str) -> DataFrame:
     """Upsert every record of one feed into its raw layer under `out_dir`,
-    quarantining (and counting) records that cannot load. Returns the raw
+    quarantining and counting records that cannot load. Returns the raw
     layer as stored."""
     store = TableStore(spark, out_dir)
-    apply_batch(spark, store, read_feeds(spark, feeds_dir, (table,)), store.next_version(), curated=False)
+    apply_batch(spark, store, read_feeds(spark, feeds_dir, (table,)), store.next_version(), curated=())
     return store.read(FEEDS[table].raw_table)
 
 
-def quarantine_report(store: TableStore) -> DataFrame:
-    """Quarantined records per feed and reason."""
-    from callmart.sources.feeds import quarantine_counts
+def build_curated(spark: SparkSession, feeds_dir: str, name: str, out_dir: str) -> DataFrame:
+    """Upsert one feed into its raw layer and the curated table `name` from it, both
+    under `out_dir`. Returns the curated table as stored, with its audit columns."""
+    feed_of = {DIMENSION_TABLES[dim]: feed for feed, dim in model.DIMENSION_OF_FEED.items()}
+    store = TableStore(spark, out_dir)
+    feeds = read_feeds(spark, feeds_dir, (feed_of.get(name, "call_feed"),))
+    apply_batch(spark, store, feeds, store.next_version(), curated=(name,))
+    return curated_table(store, name, audit=True)
+
+
+def quarantine_feeds(spark: SparkSession, feeds_dir: str, out_dir: str) -> TableStore:
+    """Store the records of all feeds that cannot load, and their counts per feed
+    and reason, without loading the others."""
+    store = TableStore(spark, out_dir)
+    parsed = {t: parse_records(rows, FEEDS[t].key_field) for t, rows in read_feeds(spark, feeds_dir).items()}
+    _write_quarantine(store, parsed, store.next_version(), _Writes(None))
+    return store
+
 
-    return quarantine_counts(store.read(QUARANTINE_TABLE))
+def report_quality(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
+    """Bring the call fact and the bridge up to date, and the data-quality counts
+    stored beside them. Returns the counts as stored."""
+    store = TableStore(spark, out_dir)
+    version = store.next_version()
+    apply_batch(spark, store, read_feeds(spark, feeds_dir, ("call_feed",)), version, curated=CALL_TABLES)
+    write_quality_report(spark, store, feeds_dir, version)
+    return store.read(QUALITY_TABLE)
+
+
+def backfill(spark: SparkSession, feeds_dir: str, out_dir: str, first_pull: int, last_pull: int) -> DataFrame:
+    """Load only the pulls `first_pull` to `last_pull`, which earlier runs have missed,
+    into tables that may hold later ones, and report what changed in each curated
+    table. Repeating a window changes nothing."""
+    store = TableStore(spark, out_dir)
+    version = store.next_version()
+    window = F.col("pull_id").between(first_pull, last_pull)
+    apply_batch(spark, store, read_feeds(spark, feeds_dir, where=window), version)
+    return changes_since(store, version)
+
+
+def changes_since(store: TableStore, version: int) -> DataFrame:
+    """Per curated table: rows before `version` and now, and how many were inserted,
+    removed or changed (audit columns aside), matched by key."""
+    keys = {t: [model.DIMENSIONS[d].id_col] for d, t in DIMENSION_TABLES.items()}
+    keys |= {"fact_calls": ["Interaction_Id"], "fact_call_skills": ["Interaction_Id", "Skill_Id"]}
+    reports = []
+    for table, key in keys.items():
+        now = curated_table(store, table)
+        stored = store.read(table, before=version)
+        before = now.limit(0) if stored is None else stored.drop(*model.AUDIT_COLUMNS)
+        row = F.struct(*now.columns)
+        sides = before.select(*key, row.alias("old"), F.lit(None).cast(now.select(row).schema[0].dataType).alias("new"))
+        sides = sides.union(now.select(*key, F.lit(None).alias("old"), row.alias("new")))
+        # One grouping matches both sides; NULL keys match each other there.
+        rows = sides.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
+        reports.append(rows.agg(
+            F.lit(table).alias("table_name"),
+            F.count_if(had).alias("rows_before"),
+            F.count_if(has).alias("rows_after"),
+            F.count_if(~had).alias("inserted"),
+            F.count_if(~has).alias("removed"),
+            F.count_if(had & has & (F.col("old") != F.col("new"))).alias("changed"),
+        ))
+    return reduce(DataFrame.unionByName, reports)

@@ -8,7 +8,7 @@ the feeds. Labels are joined after aggregation (one row per group).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callmart.plans import layers, measures, selection
@@ -343,6 +343,9 @@ def call_duration_formats(spark, feeds_dir):
     )
 
 
+# A pull is a run of the two-minute schedule; pull ids are consecutive.
+PULL_SECONDS = 120
+
 INTERVAL = ("2025-03-10 00:00:00", "2025-03-17 00:00:00")
 
 
@@ -408,7 +411,7 @@ _REFERENCES = (
 
 def orphan_dimension_keys(spark, feeds_dir):
     """IDs that calls or the bridge reference but no dimension holds, with
-    the number of distinct calls using each. Each reference is first reduced
+    the number of calls using each (a call has an ID once). Each reference is first reduced
     to (ID, call count) and only then anti-joined with its dimension."""
     sources = {
         "calls": _calls(spark, feeds_dir),
@@ -418,7 +421,7 @@ def orphan_dimension_keys(spark, feeds_dir):
     for dim_name, id_col, src in _REFERENCES:
         refs = (
             sources[src].where(F.col(id_col).isNotNull())
-            .groupBy(id_col).agg(F.count_distinct("Interaction_Id").alias("calls"))
+            .groupBy(id_col).agg(F.count(F.lit(1)).alias("calls"))
         )
         dim_ids = _dim(spark, feeds_dir, dim_name).select(id_col)
         orphans = refs.join(dim_ids, id_col, "left_anti")
@@ -538,3 +541,89 @@ def queue_hourly_load(spark, feeds_dir):
     m = measures.labelled(m, _dim(spark, feeds_dir, "queues"), "Queue_Id", "Queue_Name")
     return m.select("Queue_Id", "Queue_Name", "Hour", "total_calls", "answered_calls", "answer_rate",
                     "avg_duration_hms")
+
+
+STATE_GROUPS = ("connected", "disconnected", "alerting")
+
+
+def agent_state_mix(spark, feeds_dir):
+    """Per agent and exact spelling of the first participant's state: its calls and
+    their share of the agent's calls, to spot drift in how states are entered."""
+    calls = model.calls_with_state(layers.conversations_raw(spark, feeds_dir))
+    m = calls.groupBy("User_Id", "state").agg(F.count(F.lit(1)).alias("calls"))
+    m = m.withColumn("share", F.col("calls") / F.sum("calls").over(Window.partitionBy("User_Id")))
+    state = F.col("state")
+    group = F.when(state.isNull(), "missing").when(state.isin(*STATE_GROUPS), state).otherwise("other")
+    m = measures.labelled(m.withColumn("state_group", group), _dim(spark, feeds_dir, "users"), "User_Id", "User_Name")
+    return m.select("User_Id", "User_Name", "state", "state_group", "calls", "share")
+
+
+def queue_daily_trend(spark, feeds_dir):
+    """Per queue and day: volume, answer rate and mean duration, and their change
+    against the same weekday a week earlier. A queue with calls only in the earlier
+    week shows with none, up to the last day of any call."""
+    calls = selection.with_calendar(_calls(spark, feeds_dir)).where(F.col("CalendarDate").isNotNull())
+    values = ["total_calls", "answer_rate", "avg_duration_seconds"]
+    daily = measures.by(calls, ["CalendarDate", "Queue_Id"]).select("CalendarDate", "Queue_Id", *values)
+    now = daily.select("CalendarDate", "Queue_Id", *values, *[F.lit(None).alias(f"_{v}") for v in values])
+    earlier = daily.select(F.date_add("CalendarDate", 7), "Queue_Id", *[F.lit(None) for _ in values], *values)
+    days = now.union(earlier).groupBy("CalendarDate", "Queue_Id").agg(*[F.max(c).alias(c) for c in now.columns[2:]])
+    first, last = (daily.agg(f("CalendarDate")).scalar() for f in (F.min, F.max))
+    days = days.where(F.col("CalendarDate") <= last).withColumns({
+        "total_calls": F.coalesce("total_calls", F.lit(0)),
+        "_total_calls": F.coalesce("_total_calls", F.when(F.date_sub("CalendarDate", 7) >= first, 0)),
+    })
+    changes = dict(zip(values, ("calls_change", "answer_rate_change", "avg_duration_change")))
+    days = days.withColumns({change: F.col(v) - F.col(f"_{v}") for v, change in changes.items()})
+    days = measures.labelled(days, _dim(spark, feeds_dir, "queues"), "Queue_Id", "Queue_Name")
+    return days.select("CalendarDate", "Queue_Id", "Queue_Name", *values, *changes.values())
+
+
+def late_delivery_profile(spark, feeds_dir):
+    """Per pull: deliveries of calls, how many of them revise an earlier delivery,
+    and for calls whose last revision it brought, the delay since their first one."""
+    rows = feed_source.loadable_records(feed_source.spread(feed_source.read_feed(spark, feeds_dir, "call_feed")), "conversationId")
+    delivered = rows.select("page_id", "position", "pull_id", "raw_key").distinct()
+    per_call = delivered.groupBy("raw_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pull_id").alias("first"), F.max("pull_id").alias("last")
+    )
+    none = F.lit(None).cast("long")
+    delay = (F.col("last") - F.col("first")) * PULL_SECONDS
+    # A first delivery takes one from the revisions of its pull.
+    events = (
+        delivered.select("pull_id", F.lit(1).alias("deliveries"), F.lit(1).alias("revisions"), none.alias("delay"))
+        .union(per_call.select("first", F.lit(0), F.lit(-1), none))
+        .union(per_call.where("n > 1").select("last", F.lit(0), F.lit(0), delay))
+    )
+    return events.groupBy("pull_id").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("revisions").alias("revisions"),
+        F.count("delay").alias("settled_calls"),
+        F.avg("delay").alias("avg_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
+def queue_peak_concurrency(spark, feeds_dir):
+    """Per queue and UTC day: the most calls in progress at once, and the first
+    instant with that many. A call past midnight counts on every day it touches;
+    one that starts as another ends does not overlap it."""
+    lasting = _calls(spark, feeds_dir).where("End_Time > Start_Time")
+    dates = F.sequence(F.to_date("Start_Time"), F.to_date(F.col("End_Time") - F.expr("INTERVAL 1 MICROSECOND")))
+    daily = lasting.select("Queue_Id", "Start_Time", "End_Time", F.explode(dates).alias("CalendarDate"))
+    midnight = F.col("CalendarDate").cast("timestamp")
+    change = F.explode(F.array(
+        F.struct(F.greatest("Start_Time", midnight).alias("at"), F.lit(1).alias("calls")),
+        F.struct(F.col("End_Time").alias("at"), F.lit(-1).alias("calls")),
+    )).alias("change")
+    # One row per instant before any ordering; a window holds one queue's day.
+    changes = daily.select("CalendarDate", "Queue_Id", change).select("CalendarDate", "Queue_Id", "change.*")
+    changes = changes.groupBy("CalendarDate", "Queue_Id", "at").agg(F.sum("calls").alias("calls"))
+    so_far = Window.partitionBy("CalendarDate", "Queue_Id").orderBy("at")
+    running = changes.withColumn("calls", F.sum("calls").over(so_far))
+    peak = running.groupBy("CalendarDate", "Queue_Id").agg(
+        F.max(F.struct("calls", (-F.unix_micros("at")).alias("before"))).alias("peak")
+    )
+    peak = measures.labelled(peak, _dim(spark, feeds_dir, "queues"), "Queue_Id", "Queue_Name")
+    return peak.select("CalendarDate", "Queue_Id", "Queue_Name", F.col("peak.calls").alias("peak_calls"),
+                       F.timestamp_micros(-F.col("peak.before")).alias("peak_at"))

@@ -79,17 +79,16 @@ def filter_outcome(calls: DataFrame, outcomes: Iterable[str] | None) -> DataFram
     return calls.where(F.col("Is_Answered").isin(sorted(chosen)))
 
 
-def selected_skill_calls(bridge: DataFrame, dim_skills: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Interaction_Ids having at least one skill whose name is selected."""
-    chosen = dim_skills.where(_isin("Skill_Name", names)).select("Skill_Id")
-    return bridge.join(chosen, "Skill_Id", "left_semi").select("Interaction_Id")
+def selected_skill_pairs(bridge: DataFrame, dim_skills: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The bridge rows whose skill has one of the selected names."""
+    return bridge.join(dim_skills.where(_isin("Skill_Name", names)), "Skill_Id", "left_semi")
 
 
 def filter_skill(calls: DataFrame, bridge: DataFrame, dim_skills: DataFrame, names: Iterable[str] | None) -> DataFrame:
     """Keep calls having any selected skill, once each (a semi join)."""
     if names is None:
         return calls
-    return calls.join(selected_skill_calls(bridge, dim_skills, names), "Interaction_Id", "left_semi")
+    return calls.join(selected_skill_pairs(bridge, dim_skills, names), "Interaction_Id", "left_semi")
 
 
 def in_interval(calls: DataFrame, lo, hi, ts_col: str = "Start_Time") -> DataFrame:

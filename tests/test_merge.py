@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from callmart.operators.merge import merge_documents, upsert_raw
+from callmart.operators.merge import latest_fields, merge_documents, upsert_raw
 from callmart.plans import model
 from callmart.sources.feeds import loadable_records, parse_records
 
@@ -97,12 +97,18 @@ def test_non_ascii_key_text_is_unescaped(spark):
     assert recs.select("raw_key").first().raw_key == '"été"'
 
 
-def test_projection_keeps_field_values(spark):
-    rows = lookup_rows(spark, ['{"id":"k","a":1,"b":2}'])
-    full = merge_documents(loadable_records(rows, "id"), "id").first()
-    some = merge_documents(loadable_records(rows, "id"), "id", fields=("a",)).first()
-    assert json.loads(some.payload) == {"a": 1}
-    assert (some.deliveries, some.last_arrival) == (full.deliveries, full.last_arrival)
+def test_known_fields_read_as_the_full_merge_has_them(spark):
+    # Made-up deliveries: "a" comes once, "b" ends as JSON null, "c" never comes.
+    bodies = ['{"id":"k","a":1,"b":2,"x":9}', '{"id":"k","b":3}', '{"id":"k","b":null}', '{"id":"m"}']
+    records = loadable_records(lookup_rows(spark, bodies), "id")
+    full = {r.raw_key: r for r in merge_documents(records, "id").collect()}
+    some = {r.raw_key: r for r in latest_fields(records, ("id", "a", "b", "c")).collect()}
+    assert set(some) == set(full)
+    for key, row in some.items():
+        assert row.last_arrival == full[key].last_arrival
+        want = json.loads(full[key].payload)
+        got = json.loads(row.payload)
+        assert [got.get(f) for f in "abc"] == [want.get(f) for f in "abc"]
 
 
 def test_repeated_member_name_keeps_last_value(spark):
