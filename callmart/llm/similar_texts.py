@@ -75,8 +75,8 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(places)
 
 
-def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text, as sorted hashes."""
+def shingle_lists(texts: list[str | None], words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all shingles of each text in order, and those of its words."""
     data = [(t or "").encode().translate(FOLD) for t in texts]
     hashes, places = word_hashes(b"\n".join(data))
     tokens = hashes[: max(len(hashes) - words + 1, 0)].copy()
@@ -86,23 +86,38 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
     bounds = np.searchsorted(places, np.cumsum([0, *(len(d) + 1 for d in data)])).tolist()
     for a, b in zip(bounds, bounds[1:]):
         if b - a >= words:
-            yield np.unique(tokens[a : b - words + 1])
+            yield tokens[a : b - words + 1], hashes[a:b]
         elif b > a:
-            yield np.array([xxhash.xxh3_64_intdigest(hashes[a:b].tobytes())], U)
+            yield np.array([xxhash.xxh3_64_intdigest(hashes[a:b].tobytes())], U), hashes[a:b]
         else:
-            yield np.zeros(0, U)
+            yield np.zeros(0, U), hashes[a:b]
+
+
+def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text, as sorted hashes."""
+    return (np.unique(tokens) for tokens, _ in shingle_lists(texts, words))
+
+
+def counters(hashes: np.ndarray) -> np.ndarray:
+    """The sketch counter of each hash."""
+    return (hashes >> U(64 - SKETCH_BITS)).astype(np.int64)
 
 
 def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
-    """How frequent the tokens of each sketch counter are, over all texts: four levels
-    for each doubling, so that the result is 1 MB whatever the input."""
-    width = (1 << SKETCH_BITS) // SKETCH_ROWS
+    """How frequent the shingles (first row) and the words (second row) of each sketch
+    counter are, over all texts; 2 MB whatever the input.
+
+    Many rare shingles share a counter in a large input, so their levels are doublings
+    above the usual count. Words are far fewer, and have four levels for each doubling.
+    """
+    width = (2 << SKETCH_BITS) // SKETCH_ROWS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros((2, 1 << SKETCH_BITS), np.int64)
         for batch in filter(len, batches):
-            tokens = np.concatenate(list(shingle_sets(batch.column(0).to_pylist(), words)))
-            total += np.bincount((tokens >> U(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
+            lists = list(shingle_lists(batch.column(0).to_pylist(), words))
+            for row, parts in zip(total, ([np.unique(t) for t, _ in lists], [w for _, w in lists])):
+                row += np.bincount(counters(np.concatenate(parts)), minlength=len(row))
         if total.any():
             yield pa.RecordBatch.from_pydict(
                 {"part": list(range(SKETCH_ROWS)), "counts": [p.tobytes() for p in total.reshape(SKETCH_ROWS, width)]}
@@ -120,10 +135,12 @@ def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     total = np.zeros((SKETCH_ROWS, width), np.int64)
     for row in texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         total[row.part] += np.frombuffer(row.counts, np.int64)
-    return np.round(4 * np.log2(total.ravel() + 1)).astype(np.uint8)
+    shingles, single = total.reshape(2, -1)
+    usual = max(np.median(shingles), 1)
+    return np.stack([np.round(np.log2(np.maximum(shingles / usual, 1))), np.round(4 * np.log2(single + 1))]).astype(np.uint8)
 
 
-def rarest(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+def rarest(tokens: np.ndarray, order_by: np.ndarray, percent: int) -> np.ndarray:
     """The tokens of a set that any similar set must share `SHARED` of.
 
     Similar sets share `percent` of the larger one at least, so of its rarest tokens,
@@ -134,10 +151,21 @@ def rarest(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     least = -(-percent * n // 100)
     if least == n == 100 * n // percent:
         return tokens[:0]
-    order = np.lexsort((tokens, levels[(tokens >> U(64 - SKETCH_BITS)).astype(np.int64)]))
+    order = np.lexsort((tokens, order_by))
     return tokens[order[: n - least + SHARED]]
 
 
+def commonness(tokens: np.ndarray, starts: np.ndarray, hashes: np.ndarray, levels: np.ndarray, words: int) -> np.ndarray:
+    """A number for each token that is the same in all texts and grows with its frequency.
+
+    Shingles that are not clearly frequent themselves are told apart by the frequency of
+    their words. `starts` are the places of their first words in `hashes`.
+    """
+    single = levels[1][counters(hashes)].astype(np.int64)
+    sums = sum(single[np.minimum(starts + i, len(single) - 1)] for i in range(words))
+    return (levels[0][counters(tokens)].astype(np.int64) << 32) + sums
+
+
 def linked(block: list[tuple[bytes, bytes]], other: list[tuple[bytes, bytes]], percent: int) -> list[tuple[bytes, bytes]]:
     """Links that join all sets of two blocks which the similar pairs between them join.
 
@@ -179,24 +207,28 @@ def linked(block: list[tuple[bytes, bytes]], other: list[tuple[bytes, bytes]], p
 
 def described(docs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
     """`doc_id`, `n_shingles`, `set_key` (the same for equal sets) and the rarest tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)  # 1 MB, whatever the input
+    shared = docs.sparkSession.sparkContext.broadcast(levels)  # 2 MB, whatever the input
 
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for tokens in shingle_sets(texts.tolist(), words):
+        for shingles, hashes in shingle_lists(texts.tolist(), words):
+            tokens, starts = np.unique(shingles, return_index=True)
             key = xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None
-            rows.append((len(tokens), key, rarest(tokens, shared.value, percent).view(np.int64)))
+            order = commonness(tokens, starts, hashes, shared.value, words) if len(tokens) else tokens
+            rows.append((len(tokens), key, rarest(tokens, order, percent).view(np.int64)))
         return pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens"])
 
     described_by = F.pandas_udf(describe, "n_shingles long, set_key binary, tokens array<long>")
     return docs.select("doc_id", described_by("text").alias("s")).select("doc_id", "s.*")
 
 
-def grouped(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def grouped(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """`members` (set_key, grp) that have company, and `pairs` of groups to open (g, h).
 
     A set joins the group of the set that comes first at most of its tokens. The
-    matrix of tokens and groups then tells which other groups share enough.
+    matrix of tokens and groups then tells which other groups share enough. It also has
+    the smallest and largest set with each token in each group: groups meet at a token
+    only if sets of such sizes can be similar.
     """
     tokens = sets.select("set_key", F.explode("tokens").alias("token"))
     firsts = tokens.groupBy("token").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
@@ -210,12 +242,18 @@ def grouped(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.max(F.struct("count", "first")).alias("best"))
         .select("set_key", F.when(F.col("best.count") >= SHARED, F.col("best.first")).otherwise(F.col("set_key")).alias("grp"))
     )
-    members = stored(chosen, "text-groups")
-    matrix = shared.select("token", "set_key").join(members, "set_key").select("token", "grp").distinct()
+    members = stored(chosen.join(sets.select("set_key", F.col("n_shingles").alias("size")), "set_key"), "text-groups")
+    matrix = (
+        shared.select("token", "set_key")
+        .join(members, "set_key")
+        .groupBy("token", "grp")
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    )
     pairs = (
-        matrix.withColumnRenamed("grp", "g")
-        .join(matrix.withColumnRenamed("grp", "h"), "token")
+        matrix.toDF("token", "g", "g_least", "g_most")
+        .join(matrix.toDF("token", "h", "h_least", "h_most"), "token")
         .where(F.col("g") < F.col("h"))
+        .where((100 * F.col("g_most") >= percent * F.col("h_least")) & (100 * F.col("h_most") >= percent * F.col("g_least")))
         .groupBy("g", "h")
         .count()
         .where(F.col("count") >= SHARED)
@@ -267,7 +305,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     )
-    members, pairs = grouped(sets)
+    members, pairs = grouped(sets, percent)
     blocks = stored(blocks_of(docs, sets, members, pairs, words), "text-blocks")
     found = components(links_between(blocks, pairs, percent))
     result = smallest_ids(rows.select("doc_id", "n_shingles", "set_key"), found, "set_key", "doc_id")
