@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,46 +43,38 @@ class TableStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
-    def _committed(self, table: str) -> dict[int, str]:
+    def _committed(self, table: str, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """Committed versions (below `before`) and their folders, latest first. Markers
+        are looked up only as far as the caller reads on."""
         fs, base = self._fs_path(f"{self.root}/{table}")
         if not fs.exists(base):
-            return {}
-        found: dict[int, str] = {}
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            m = _VERSION_DIR.match(name)
-            if not m:
-                continue
-            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.setdefault(int(m.group(1)), f"{self.root}/{table}/{name}")
-        return found
+            return
+        names = [status.getPath().getName() for status in fs.listStatus(base)]
+        found = sorted(((int(m.group(1)), m.group(0)) for m in map(_VERSION_DIR.match, names) if m), reverse=True)
+        for version, name in found:
+            path = f"{self.root}/{table}/{name}"
+            if (before is None or version < before) and fs.exists(self._fs_path(f"{path}/_SUCCESS")[1]):
+                yield version, path
 
     # -- public API ------------------------------------------------------------
 
     def versions(self, table: str) -> list[int]:
         """Committed versions of a table, ascending."""
-        return sorted(self._committed(table))
+        return sorted({v for v, _ in self._committed(table)})
 
     def latest_version(self, table: str, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions(table) if before is None or v < before]
-        return vs[-1] if vs else None
+        return next((v for v, _ in self._committed(table, before)), None)
 
     def has_version(self, table: str, version: int) -> bool:
-        return version in self._committed(table)
+        return self.latest_version(table, before=version + 1) == version
 
     def read(self, table: str, version: int | None = None, before: int | None = None) -> DataFrame | None:
         """A committed version (the latest, or the latest below `before`, by
         default); None when the table has none."""
-        committed = self._committed(table)
-        if version is None:
-            candidates = [v for v in committed if before is None or v < before]
-            if not candidates:
-                return None
-            version = max(candidates)
-        if version not in committed:
+        latest = next(self._committed(table, before if version is None else version + 1), None)
+        if latest is None or version not in (None, latest[0]):
             return None
-        return self.spark.read.parquet(committed[version])
+        return self.spark.read.parquet(latest[1])
 
     def write(self, table: str, df: DataFrame, version: int) -> bool:
         """Write `df` as `version` unless that version is already committed.
@@ -100,7 +93,5 @@ class TableStore:
         top = 0
         for status in fs.listStatus(base):
             if status.isDirectory():
-                vs = self.versions(status.getPath().getName())
-                if vs:
-                    top = max(top, vs[-1])
+                top = max(top, self.latest_version(status.getPath().getName()) or 0)
         return top + 1
