@@ -132,6 +132,15 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert repeated_lines.remove_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_repeated_passages_go_from_within_lines(spark):
+    dice = random.Random(8)
+    passage, *own = (sentence(dice, n).rstrip(".") for n in (55, 40, 40, 40, 40))
+    wrapped = passage.replace(" ", "\n", 20)
+    texts = [f"{own[0]} A1 {passage} A2 {own[1]}", f"{own[2]} B1 {passage} B2 {own[3]}", f"C1 {wrapped} C2"]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.remove_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {0: (texts[0], 0), 1: (f"{own[2]} B1 B2 {own[3]}", 1), 2: ("C1\nC2", 21)}
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_similar_texts_equal_brute_force(spark, words, percent):
     dice = random.Random(8)
