@@ -141,6 +141,18 @@ def test_repeated_passages_go_from_within_lines(spark):
     assert got == {0: (texts[0], 0), 1: (f"{own[2]} B1 B2 {own[3]}", 1), 2: ("C1\nC2", 21)}
 
 
+def test_copies_of_changed_copies_become_empty(spark):
+    dice = random.Random(10)
+    texts = []
+    for i in range(0, 120, 3):
+        lines = [sentence(dice, 12) for _ in range(12)]
+        changed = list(lines)
+        changed[i // 3 % 12] = sentence(dice, 12)
+        texts += ["\n".join(lines), "\n".join(changed), "\n".join(changed)]
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs(spark, texts)).collect()}
+    assert all(got[i] == texts[i] and got[i + 1] and got[i + 2] == "" for i in range(0, 120, 3))
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_similar_texts_equal_brute_force(spark, words, percent):
     dice = random.Random(8)
