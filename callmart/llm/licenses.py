@@ -1,10 +1,11 @@
 """Licence notices in documents.
 
-A logistic regression over the words and word pairs of a paragraph (a line) tells
+A logistic regression over the words and word pairs of a line, or of the lines of one
+paragraph that a notice is wrapped over, tells
 licence families from each other and from everything else. It learns from the notices
 below, from damaged copies of them, and from ordinary lines of the corpus; its
 confidence is calibrated on examples that it did not learn from, and what it is not
-sure of is unknown. A prediction only counts if the paragraph also resembles a notice of
+sure of is unknown. A prediction only counts if these lines also resemble a notice of
 the predicted family.
 """
 
@@ -100,6 +101,8 @@ def grams(words: list[bytes]) -> set[bytes]:
     return {*words, *map(b" ".join, zip(words, words[1:]))}
 
 
+#: Words of the longest notice; one that starts in a line ends within so many words after it.
+LONGEST = max(len(folded(n).split()) for notices in NOTICES.values() for n in notices)
 NOTICE_GRAMS = {family: [grams(folded(n).split()) for n in notices] for family, notices in NOTICES.items()}
 
 
@@ -129,19 +132,47 @@ class Classifier:
         data = folded(text or "")
         if self.telling.isdisjoint(data.split()):
             return rows
-        for number, line in enumerate(data.split(b"\n")):
-            words = line.split()
-            if self.telling.isdisjoint(words):
-                continue
-            found = grams(words)
-            chances = self.chances(found)
-            best = int(np.argmax(chances))
-            if best:
-                alike = likeness(found, [FAMILIES[best]])
-                family = FAMILIES[best] if chances[best] >= SURE and alike >= ALIKE else "unknown"
-                rows.append({"line": number, "family": family, "score": float(chances[best]), "likeness": alike})
+        lines = [line.split() for line in data.split(b"\n")]
+        alone = [self.judged(words) for words in lines]
+        number = 0
+        while number < len(lines):
+            row, end = alone[number], number + 1
+            if not known(row):
+                row, end = self.wrapped(lines, alone, number) or (row, end)
+            if row:
+                rows.append({"line": number, **row})
+            number = end
         return rows
 
+    def judged(self, words: list[bytes]) -> dict | None:
+        """Family, score and likeness of the notice in these words, if there is one."""
+        if self.telling.isdisjoint(words):
+            return None
+        found = grams(words)
+        chances = self.chances(found)
+        best = int(np.argmax(chances))
+        if not best:
+            return None
+        alike = likeness(found, [FAMILIES[best]])
+        family = FAMILIES[best] if chances[best] >= SURE and alike >= ALIKE else "unknown"
+        return {"family": family, "score": float(chances[best]), "likeness": alike}
+
+    def wrapped(self, lines: list[list[bytes]], alone: list[dict | None], start: int) -> tuple[dict, int] | None:
+        """The notice that starts in line `start` and goes on in the next ones, and the line
+        after it. It ends before a blank line and before a line that is a notice by itself."""
+        best, rest, end = None, [], start + 1
+        while lines[start] and end < len(lines) and lines[end] and not known(alone[end]) and len(rest) < LONGEST:
+            rest, end = rest + lines[end], end + 1
+            row = self.judged(lines[start] + rest)
+            # Each line has to add to the likeness, the first one too.
+            if known(row) and row["likeness"] > max(likeness(grams(rest), [row["family"]]), best[0]["likeness"] if best else 0):
+                best = row, end
+        return best
+
+
+def known(row: dict | None) -> bool:
+    return row is not None and row["family"] != "unknown"
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max(1, keepdims=True))
@@ -194,7 +225,7 @@ def fit(docs: DataFrame) -> Classifier:
 
 
 def scan_licenses(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
-    """`docs` with `licenses`: line number, family, score and likeness of every notice.
+    """`docs` with `licenses`: number of the first line, family, score and likeness of every notice.
 
     Notices of no clear family are `unknown`. Null and empty texts have an empty list.
     Every row stays, repeated ones too; a column named `licenses` is replaced.

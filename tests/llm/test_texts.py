@@ -230,3 +230,17 @@ def test_license_notices(spark):
     assert found == [[(1, family)] if family else [] for family in texts.values()]
     odd = odd_docs(spark)
     assert licenses.scan_licenses(odd, model).where("size(licenses) = 0").count() == odd.count()
+
+
+def test_license_notices_over_several_lines():
+    dice = random.Random(11)
+    plain = [sentence(dice, 12) for _ in range(300)]
+    header = [
+        "# This program is free software: you can redistribute it and/or modify",
+        "# it under the terms of the GNU General Public License as published by",
+        "# the Free Software Foundation, either version 3 of the License, or",
+        "# (at your option) any later version.",
+    ]
+    text = "\n".join([plain[0], *header, "", plain[1], "Released under the MIT License.", plain[2]])
+    found = [(n["line"], n["family"]) for n in licenses.learn(plain).notices(text) if n["family"] != "unknown"]
+    assert found == [(1, "gpl"), (7, "mit")]
