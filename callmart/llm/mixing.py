@@ -10,6 +10,9 @@ documents of one more epoch in seeded order.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -30,18 +33,25 @@ def estimated_tokens(text: Column) -> Column:
     return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("long")
 
 
-def source_budgets(supply: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget: Column) -> DataFrame:
+def source_budgets(supply: DataFrame, levels: list[str], weights: dict[tuple[str | None, ...], float], budget: Column) -> DataFrame:
     """`supply` (levels, `capacity`) with the `budget` of every source.
 
     `weights` has the weight of a node by its path from the root; nodes that it does
-    not name weigh 1 and those of weight 0 get nothing.
+    not name weigh 1 and those of weight 0 get nothing. None in a path stands for any name;
+    a path without it goes first, then the others in their order.
     """
-    named = F.create_map(*[F.lit(x) for path, w in weights.items() for x in (STEP.join(path), float(w))]) if weights else None
+    whole = {STEP.join(path): float(w) for path, w in weights.items() if None not in path}
+    named = F.create_map(*[F.lit(x) for pair in whole.items() for x in pair]) if whole else None
     plan = supply.withColumn("budget", budget)
     for depth in range(1, len(levels) + 1):
         parent, node = levels[: depth - 1], levels[:depth]
         path = F.concat_ws(STEP, *node)
-        weight = F.coalesce(F.try_element_at(named, path), F.lit(1.0)) if named is not None else F.lit(1.0)
+        found = [F.try_element_at(named, path)] if named is not None else []
+        for names, w in weights.items():
+            if None in names and len(names) == depth:
+                fits = [F.col(level) == name for level, name in zip(node, names) if name is not None]
+                found.append(F.when(reduce(and_, fits, F.lit(True)), float(w)))
+        weight = F.coalesce(*found, F.lit(1.0))
         nodes = plan.groupBy(*node).agg(F.sum("capacity").alias("most"), F.first("budget").alias("share"))
         nodes = nodes.withColumn("weight", weight).withColumn("most", F.when(F.col("weight") > 0, F.col("most")).otherwise(0))
         # From the node that fills up first on, what is left is shared by the rest. The
@@ -59,7 +69,7 @@ def source_budgets(supply: DataFrame, levels: list[str], weights: dict[tuple[str
 def mix(
     docs: DataFrame,
     levels: dict[str, Column],
-    weights: dict[tuple[str, ...], float],
+    weights: dict[tuple[str | None, ...], float],
     share: float,
     max_epochs: int = 1,
     seed: int = 0,

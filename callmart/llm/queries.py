@@ -21,7 +21,7 @@ from callmart.llm import (
 from callmart.llm.tables import read_table
 
 #: Weights of the source tree: English counts double within each domain.
-WEIGHTS = {(str(domain), "en"): 2.0 for domain in range(4)}
+WEIGHTS = {(None, "en"): 2.0}
 
 
 def ranks_path(folder: str | None = None) -> str:

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from callmart.llm import byte_pairs, languages, licenses, mixing, quality, repeated_lines, similar_texts, token_counts
-from callmart.llm.queries import ranks_path
+from callmart.llm.queries import WEIGHTS, ranks_path, source_levels
 from rows import docs, odd_docs
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -203,6 +203,14 @@ def test_mixing_follows_the_tree(spark):
     assert mixed({("b",): 0.0}, 1.0) == {("a", "x"): 100, ("a", "y"): 10}
 
 
+def test_english_counts_double_in_every_domain(spark):
+    for source in ("src1", "src27", "web"):
+        table = docs(spark, [(i, "a" * 40) for i in range(90)], "en", source)
+        table = table.union(docs(spark, [(i, "a" * 40) for i in range(90, 180)], "de", source))
+        got = mixing.mix(table, source_levels(), WEIGHTS, 0.5).groupBy("lang").count().collect()
+        assert dict(map(tuple, got)) == {"en": 60, "de": 30}
+
+
 def test_mixing_is_seeded_and_takes_odd_rows(spark):
     table = docs(spark, ["some words"] * 300)
     levels = {"source": F.col("source")}
