@@ -14,6 +14,7 @@ from callmart.llm import (
     licenses,
     mixing,
     quality,
+    ranked_search,
     repeated_lines,
     similar_texts,
     top_scores,
@@ -89,3 +90,8 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices of every document."""
     docs = read_table(spark, tables_dir, "documents")
     return licenses.scan_licenses(docs.select("doc_id", "text"), licenses.fit(docs)).drop("text")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to look for leaked answers."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
