@@ -170,20 +170,28 @@ def merge_documents(
     )
 
 
-def latest_fields(records: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """The latest value of a few known top-level fields per key, for reports that
-    keep no raw layer: (raw_key, payload, last_arrival), where `payload` holds those
-    fields as `merge_documents` merges them. A field that no delivery has reads as
-    JSON null. One grouping by key, aggregated partially before its only shuffle."""
-    fields = tuple(fields)
+def latest_field_values(records: DataFrame, fields: Iterable[str], per: Iterable[str] = ()) -> DataFrame:
+    """The latest value of a few known top-level fields per key (and per value of the
+    columns `per`), with `last_arrival`: NULL for a field that no delivery has, a variant
+    otherwise. One grouping, aggregated partially before its only shuffle."""
+    fields, per = tuple(fields), tuple(per)
     values = records.select(
-        "raw_key", arrival().alias("arrival"), *[F.try_element_at("fields", F.lit(f)).alias(f) for f in fields]
+        "raw_key", *per, arrival().alias("arrival"), *[F.try_element_at("fields", F.lit(f)).alias(f) for f in fields]
     )
-    latest = values.groupBy("raw_key").agg(
+    return values.groupBy("raw_key", *per).agg(
         # An absent field is NULL; a delivered JSON null is a variant, which is not.
         *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("arrival"))).alias(f) for f in fields],
         F.max("arrival").alias("last_arrival"),
     )
+
+
+def latest_fields(records: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The latest value of a few known top-level fields per key, for reports that
+    keep no raw layer: (raw_key, payload, last_arrival), where `payload` holds those
+    fields as `merge_documents` merges them. A field that no delivery has reads as
+    JSON null."""
+    fields = tuple(fields)
+    latest = latest_field_values(records, fields)
     return latest.select("raw_key", F.to_json(F.struct(*fields)).alias("payload"), "last_arrival")
 
 

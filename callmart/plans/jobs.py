@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmart.plans import pipeline
+from callmart.plans import history, pipeline
 from callmart.plans.dashboard import dashboard_tiles
 from callmart.session import work_dir
 from callmart.sources.feeds import FEEDS
@@ -191,3 +191,10 @@ def load_raw_skills(spark, feeds_dir, out_dir=None):
 
 def load_raw_wrapup_codes(spark, feeds_dir, out_dir=None):
     return load_raw(spark, feeds_dir, "wrapup_feed", out_dir)
+
+
+def build_dimension_history(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dated history of the five dimensions as a table; returns it as stored."""
+    store = TableStore(spark, out_dir or work_dir(spark, "dimension_history"))
+    store.write(history.HISTORY_TABLE, history.full_history(spark, feeds_dir), store.next_version())
+    return store.read(history.HISTORY_TABLE)

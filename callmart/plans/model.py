@@ -109,12 +109,12 @@ DIMENSION_OF_FEED = {
 }
 
 
-def dimension_rows(raw: DataFrame, spec: DimensionSpec) -> DataFrame:
+def dimension_rows(raw: DataFrame, spec: DimensionSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned dimension columns of every raw document, before dedup, with the
-    arrival of the document's last delivery."""
+    arrival of the document's last delivery and the columns `keep`."""
     doc = F.from_json("payload", spec.schema)
     cols = [_dimension_expr(kind, doc).alias(out) for out, kind in spec.columns]
-    return raw.select(*cols, F.col("last_arrival").alias("_arrival"))
+    return raw.select(*cols, F.col("last_arrival").alias("_arrival"), *keep)
 
 
 def build_dimension(raw: DataFrame, spec: DimensionSpec, loaded_at: _dt.datetime | None = None) -> DataFrame:
