@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmart.plans import history, pipeline
+from callmart.plans import erasure, history, pipeline
 from callmart.plans.dashboard import dashboard_tiles
 from callmart.session import work_dir
-from callmart.sources.feeds import FEEDS
+from callmart.sources.feeds import FEEDS, read_feed
 from callmart.sources.store import TableStore
 
 # The pull that starts 2025-03-17T00:00:00Z (epoch seconds / 120): the
@@ -198,3 +198,15 @@ def build_dimension_history(spark: SparkSession, feeds_dir: str, out_dir: str |
     store = TableStore(spark, out_dir or work_dir(spark, "dimension_history"))
     store.write(history.HISTORY_TABLE, history.full_history(spark, feeds_dir), store.next_version())
     return store.read(history.HISTORY_TABLE)
+
+
+def erase_departed_agents(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the users dimension up to date, then erase the names and addresses of agents
+    whom the latest snapshot lacks from all stored layers. Returns the dimension as stored,
+    with a flag for those agents."""
+    out = out_dir or work_dir(spark, "erase_departed_agents")
+    pipeline.build_curated(spark, feeds_dir, "dim_users", out)
+    latest_pull = read_feed(spark, feeds_dir, "user_feed").agg(F.max("pull_id")).first()[0] or 0
+    store = TableStore(spark, out)
+    erasure.erase_departed(store, latest_pull)
+    return erasure.agents_after_erasure(store, latest_pull)

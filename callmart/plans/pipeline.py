@@ -226,6 +226,11 @@ def _upsert_dimension(store, table, version, loaded_at, write) -> None:
     write(store, name, upsert_rows(prior, rows, [spec.id_col]), version)
 
 
+def refresh_dimension(store: TableStore, table: str, version: int, loaded_at: _dt.datetime | None = None) -> None:
+    """Bring the dimension of one lookup feed up to date with its stored raw layer."""
+    _upsert_dimension(store, table, version, loaded_at or _dt.datetime.now(_dt.timezone.utc), _Writes(None))
+
+
 def read_feeds(spark: SparkSession, feeds_dir: str, tables=tuple(FEEDS), where: Column | None = None) -> dict[str, DataFrame]:
     """Landed rows of the given feeds, optionally filtered (for example on
     pull_id, which Parquet prunes by row-group statistics)."""

@@ -7,10 +7,10 @@ marker; readers take the highest committed version. A write for a version
 that is already committed is skipped, which makes redoing a batch (after a
 failure between two table writes, or a replayed micro-batch) harmless.
 
-Nothing is ever deleted or overwritten: an interrupted attempt leaves a
-folder without `_SUCCESS`, which readers ignore. On a catalog that supports
-row-level merges (`DataFrame.mergeInto`) the same upserts can target it
-instead.
+Nothing is ever overwritten: an interrupted attempt leaves a folder without
+`_SUCCESS`, which readers ignore. Only `drop_earlier` deletes, and only versions
+that this process has written. On a catalog that supports row-level merges
+(`DataFrame.mergeInto`) the same upserts can target it instead.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from callmart.session import use_model_settings
 
 _VERSION_DIR = re.compile(r"^v(\d{9})_[0-9a-f]+$")
+# Version folders that this process has made.
+_MADE: set[str] = set()
 
 
 class TableStore:
@@ -82,9 +84,25 @@ class TableStore:
         if self.has_version(table, version):
             return False
         path = f"{self.root}/{table}/v{version:09d}_{uuid.uuid4().hex[:12]}"
+        _MADE.add(path)
         df.write.mode("errorifexists").parquet(path)
         return True
 
+    def drop_earlier(self, table: str) -> list[str]:
+        """Delete what this process has written of a table before its latest version,
+        unfinished attempts too. Returns the folders of earlier versions by others."""
+        fs, base = self._fs_path(f"{self.root}/{table}")
+        latest = next(self._committed(table), None)
+        if latest is None:
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(base)]
+        earlier = [f"{self.root}/{table}/{n}" for n in names if _VERSION_DIR.match(n) and n[:10] <= latest[1].rsplit("/", 1)[1][:10]]
+        earlier = [path for path in earlier if path != latest[1]]
+        for path in _MADE.intersection(earlier):
+            fs.delete(self._fs_path(path)[1], True)
+            _MADE.discard(path)
+        return [path for path in earlier if fs.exists(self._fs_path(path)[1])]
+
     def next_version(self) -> int:
         """One more than the highest version of any table in the store."""
         fs, base = self._fs_path(self.root)
