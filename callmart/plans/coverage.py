@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callmart.functions.columns import parse_instant
-from callmart.sources.feeds import read_feed
+from callmart.sources.feeds import PULL_SECONDS, read_feed
 
-#: A pull is due every so many seconds, and asks for the conversations of so many before.
-EVERY_SECONDS, WINDOW_SECONDS = 120, 180
+#: A pull asks for the conversations of so many seconds before it.
+WINDOW_SECONDS = 180
 
 
 def uncovered(windows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def uncovered(windows: DataFrame) -> DataFrame:
 def pulls_at(start: Column, end: Column) -> tuple[Column, Column]:
     """The first and last scheduled pull whose window overlaps the time from `start` to `end`."""
     second = 1_000_000
-    every = F.lit(EVERY_SECONDS * second)
+    every = F.lit(PULL_SECONDS * second)
 
     def floored(micros: Column) -> Column:
         return F.call_function("div", micros - F.pmod(micros, every), every)

@@ -146,16 +146,17 @@ def build_dim_qualification(raw: DataFrame, loaded_at=None) -> DataFrame:
     return build_dimension(raw, DIMENSIONS["wrapup_codes"], loaded_at)
 
 
-def typed_conversations(raw: DataFrame) -> DataFrame:
+def typed_conversations(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw conversation documents typed by the conversation schema, with
-    their raw key and last arrival."""
+    their raw key, last arrival and the columns `keep`."""
     return raw.select(
-        "raw_key", "last_arrival", F.from_json("payload", CONVERSATION_SCHEMA).alias("doc")
+        "raw_key", "last_arrival", F.from_json("payload", CONVERSATION_SCHEMA).alias("doc"), *keep
     )
 
 
-def call_rows(raw: DataFrame, with_skills: bool = False) -> DataFrame:
-    """Call fact columns of every raw conversation document, before dedup.
+def call_rows(raw: DataFrame, with_skills: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Call fact columns of every raw conversation document, before dedup, and those of
+    its columns that `keep` names.
 
     Only the first participant counts, whatever its purpose. `_state` is its
     state as delivered; with `with_skills`, `_skills` holds its cleaned skill IDs.
@@ -164,7 +165,7 @@ def call_rows(raw: DataFrame, with_skills: bool = False) -> DataFrame:
     p0 = F.get(doc["participants"], 0)
     start = parse_instant(doc["startTime"])
     end = parse_instant(doc["endTime"])
-    rows = typed_conversations(raw).select(
+    rows = typed_conversations(raw, keep).select(
         doc["conversationId"].alias("Interaction_Id"),
         clean_id(p0["userId"]).alias("User_Id"),
         clean_id(p0["queueId"]).alias("Queue_Id"),
@@ -175,6 +176,7 @@ def call_rows(raw: DataFrame, with_skills: bool = False) -> DataFrame:
         end.alias("End_Time"),
         p0["state"].alias("_state"),
         F.col("last_arrival").alias("_arrival"),
+        *keep,
         *([F.transform(p0["skills"], lambda s: clean_id(s["id"])).alias("_skills")] if with_skills else []),
     )
     seconds = duration_seconds("Start_Time", "End_Time")
@@ -189,7 +191,7 @@ def call_rows(raw: DataFrame, with_skills: bool = False) -> DataFrame:
         abandoned.alias("Abandoned"),
         flag_valid(seconds).alias("Is_Valid_Record"),
         flag_incomplete("Interaction_Id", "User_Id", "Queue_Id", "Start_Time").alias("Is_Incomplete_Record"),
-        "_arrival", "_state",
+        "_arrival", "_state", *keep,
         *(["_skills"] if with_skills else []),
     )
 
@@ -202,9 +204,10 @@ def latest_call_order() -> Column:
     )
 
 
-def build_fact_calls(raw: DataFrame, loaded_at=None, audit: bool = True) -> DataFrame:
-    """The call fact: one row per Interaction_Id."""
-    fact = latest_per_key(call_rows(raw).drop("_state"), ["Interaction_Id"], latest_call_order()).drop("_arrival")
+def build_fact_calls(raw: DataFrame, loaded_at=None, audit: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The call fact: one row per Interaction_Id, with the columns `keep` of the raw
+    document that it comes from."""
+    fact = latest_per_key(call_rows(raw, keep=keep).drop("_state"), ["Interaction_Id"], latest_call_order()).drop("_arrival")
     return audit_columns(fact, CONVERSATIONS_RAW, loaded_at) if audit else fact
 
 
@@ -230,17 +233,18 @@ def calls_with_skill_ids(raw: DataFrame) -> DataFrame:
     return per_call.select("Interaction_Id", "_row.*", "Skill_Ids").drop("_arrival")
 
 
-def build_fact_call_skills(raw: DataFrame, loaded_at=None, audit: bool = True) -> DataFrame:
+def build_fact_call_skills(raw: DataFrame, loaded_at=None, audit: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """The call-to-skill bridge: every distinct cleaned skill of each
     conversation's first participant. A NULL skill ID is kept as one flagged
-    row; a call without skills has no row."""
+    row; a call without skills has no row. Of the raw columns `keep`, a pair has the
+    least value."""
     doc = F.col("doc")
     skills = F.get(doc["participants"], 0)["skills"]
     pairs = (
-        typed_conversations(raw)
-        .select(doc["conversationId"].alias("Interaction_Id"), F.explode(skills).alias("s"))
-        .select("Interaction_Id", clean_id(F.col("s")["id"]).alias("Skill_Id"))
-        .distinct()
+        typed_conversations(raw, keep)
+        .select(doc["conversationId"].alias("Interaction_Id"), F.explode(skills).alias("s"), *keep)
+        .select("Interaction_Id", clean_id(F.col("s")["id"]).alias("Skill_Id"), *keep)
     )
+    pairs = pairs.groupBy("Interaction_Id", "Skill_Id").agg(*[F.min(c).alias(c) for c in keep]) if keep else pairs.distinct()
     bridge = pairs.withColumn("Is_Incomplete_Record", flag_incomplete("Interaction_Id", "Skill_Id"))
     return audit_columns(bridge, CONVERSATIONS_RAW, loaded_at) if audit else bridge

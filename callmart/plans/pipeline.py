@@ -12,6 +12,10 @@ incremental upsert, pull-by-pull replay, streaming micro-batch):
    and bridge sets are upserted by Interaction_Id, dimension rows by cleaned ID.
    Nothing is deleted, so entities removed upstream stay.
 
+Conversations, their call fact and their skills are stored by the day of their first
+delivery. A batch reads the keys of the stored tables to find the days that it touches,
+and reads and writes whole rows of those days only.
+
 Every table write is a new committed version in a `TableStore`; a write for
 a version that already exists is skipped, so redoing a batch after a failure
 between two writes is harmless, and readers never see a half-written table.
@@ -30,11 +34,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.functions.columns import clean_id
-from callmart.operators.keyed import replace_groups, upsert_rows
+from callmart.operators.keyed import upsert_rows
 from callmart.operators.merge import merge_documents
 from callmart.plans import model
-from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, quarantine_counts, read_feed, spread
-from callmart.sources.store import TableStore
+from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, pull_instant, quarantine_counts, read_feed, spread
+from callmart.sources.store import TableStore, stored_part
 
 RAW_TABLES = tuple(f.raw_table for f in FEEDS.values())
 DIMENSION_TABLES = {
@@ -67,11 +71,11 @@ class _Writes:
         self.done = 0
         self._lock = threading.Lock()
 
-    def __call__(self, store: TableStore, table: str, df: DataFrame, version: int) -> None:
+    def __call__(self, store: TableStore, table: str, df: DataFrame, version: int, **parts) -> None:
         with self._lock:
             if self.fail_after is not None and self.done >= self.fail_after:
                 raise InterruptedBatch(f"stopped before writing {table} v{version}")
-        if store.write(table, df, version):
+        if store.write(table, df, version, **parts):
             with self._lock:
                 self.done += 1
 
@@ -115,13 +119,19 @@ def apply_batch(
 
     def load_raw(table: str) -> str | None:
         feed = FEEDS[table]
-        prior = store.read(feed.raw_table, before=version)
         loadable = parsed[table].where(F.col("status") == STATUS_OK)
+        if table == "call_feed":
+            prior = _holding(store, feed.raw_table, version, loadable.select("raw_key"))
+        else:
+            prior = store.read(feed.raw_table, before=version)
         updated = merge_documents(loadable, feed.key_field, prior, state=True).withColumn("changed", F.lit(version))
         updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(updated)
         if prior is not None and updated.isEmpty():
             return None
+        if table == "call_feed":
+            _replace(store, feed.raw_table, updated.withColumn("part", _first_day()), updated.select("raw_key"), version, write)
+            return table
         if prior is not None:
             updated = prior.join(updated.select("raw_key"), "raw_key", "left_anti").unionByName(updated)
         write(store, feed.raw_table, updated, version)
@@ -148,6 +158,43 @@ def apply_batch(
     return {t: touched[t] is not None for t in batch}
 
 
+def _first_day() -> Column:
+    """The part of a conversation in the raw layer, the call fact and the bridge: the day of
+    its first delivery. Updates follow soon, so a batch touches the parts of a few days."""
+    return F.date_format(pull_instant("first_pull_id"), "yyyy-MM-dd")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", _first_day()).drop("first_pull_id")
+
+
+def _parts_of(stored: DataFrame, keys: DataFrame, at: Column | None = None) -> set[str]:
+    """The parts of a stored table that hold any of the `keys` (one column). Only key
+    columns are read; days are few."""
+    (name,) = keys.columns
+    held = stored.select((F.col(name) if at is None else at).alias(name), stored_part().alias("part"))
+    return {r.part for r in held.join(keys, name, "left_semi").select("part").distinct().collect()}
+
+
+def _holding(store: TableStore, table: str, version: int, keys: DataFrame, at: Column | None = None) -> DataFrame | None:
+    """Those parts of a table, as stored before `version`, that hold any of the `keys`."""
+    stored = store.read(table, before=version)
+    return stored if stored is None else store.read(table, before=version, parts=_parts_of(stored, keys, at))
+
+
+def _replace(store: TableStore, table: str, rows: DataFrame, keys: DataFrame, version: int, write) -> None:
+    """Store `rows` (with their `part`) in place of all rows of the `keys` (one column).
+    Parts that neither had nor get such rows are not written."""
+    stored = store.read(table, before=version)
+    if stored is None:
+        write(store, table, rows, version, part="part")
+        return
+    touched = _parts_of(stored, keys) | {r.part for r in rows.select("part").distinct().collect()}
+    kept = store.read(table, before=version, parts=touched).select("*", stored_part().alias("part"))
+    kept = kept.join(keys, keys.columns, "left_anti")
+    write(store, table, kept.unionByName(rows), version, part="part", replaced=touched)
+
+
 def _changed_since(store: TableStore, raw_table: str, tables: tuple[str, ...], version: int) -> tuple[DataFrame | None, DataFrame | None]:
     """The raw layer, and the keys of its rows that one of the curated `tables` has not
     taken up; None when there are none. A table not stored yet is due, even if empty."""
@@ -194,20 +241,19 @@ def _upsert_calls(store, tables, version, loaded_at, write) -> None:
     if touched_keys is None:
         return
     ids = touched_keys.select(key_value_text(F.col("raw_key")).alias("Interaction_Id")).distinct()
-    prior = {t: store.read(t, before=version) for t in tables}
-    if all(stored is None for stored in prior.values()):
+    if all(store.latest_version(t, before=version) is None for t in tables):
         affected = raw
     else:
         # Every raw document of a touched call, including other documents
-        # whose key reads as the same Interaction_Id; only raw keys are
-        # scanned to find them, payloads are parsed for those documents only.
-        affected = raw.join(ids, key_value_text(raw["raw_key"]) == ids["Interaction_Id"], "left_semi")
-    if "fact_calls" in tables:
-        rows = model.build_fact_calls(affected, loaded_at)
-        write(store, "fact_calls", upsert_rows(prior["fact_calls"], rows, ["Interaction_Id"]), version)
-    if "fact_call_skills" in tables:
-        pairs = model.build_fact_call_skills(affected, loaded_at)
-        write(store, "fact_call_skills", replace_groups(prior["fact_call_skills"], pairs, ids, "Interaction_Id"), version)
+        # whose key reads as the same Interaction_Id. Only raw keys are
+        # scanned to find the days that hold them.
+        interaction = key_value_text(F.col("raw_key"))
+        held = _holding(store, "conversations_raw", version + 1, ids, interaction)
+        affected = held.join(ids, interaction == ids["Interaction_Id"], "left_semi")
+    builders = {"fact_calls": model.build_fact_calls, "fact_call_skills": model.build_fact_call_skills}
+    for table in tables:
+        rows = _dated(builders[table](affected, loaded_at, keep=("first_pull_id",)))
+        _replace(store, table, rows, ids, version, write)
 
 
 def _upsert_dimension(store, table, version, loaded_at, write) -> None:
@@ -284,8 +330,10 @@ def rebuild_curated(
     loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     conv = store.read("conversations_raw")
     if conv is not None:
-        store.write("fact_calls", model.build_fact_calls(conv, loaded_at), version)
-        store.write("fact_call_skills", model.build_fact_call_skills(conv, loaded_at), version)
+        calls = model.build_fact_calls(conv, loaded_at, keep=("first_pull_id",))
+        pairs = model.build_fact_call_skills(conv, loaded_at, keep=("first_pull_id",))
+        store.write("fact_calls", _dated(calls), version, part="part")
+        store.write("fact_call_skills", _dated(pairs), version, part="part")
     for name, spec in model.DIMENSIONS.items():
         raw = store.read(spec.raw_table)
         if raw is not None:

@@ -343,9 +343,6 @@ def call_duration_formats(spark, feeds_dir):
     )
 
 
-# A pull is a run of the two-minute schedule; pull ids are consecutive.
-PULL_SECONDS = 120
-
 INTERVAL = ("2025-03-10 00:00:00", "2025-03-17 00:00:00")
 
 
@@ -588,7 +585,7 @@ def late_delivery_profile(spark, feeds_dir):
         F.count(F.lit(1)).alias("n"), F.min("pull_id").alias("first"), F.max("pull_id").alias("last")
     )
     none = F.lit(None).cast("long")
-    delay = (F.col("last") - F.col("first")) * PULL_SECONDS
+    delay = (F.col("last") - F.col("first")) * feed_source.PULL_SECONDS
     # A first delivery takes one from the revisions of its pull.
     events = (
         delivered.select("pull_id", F.lit(1).alias("deliveries"), F.lit(1).alias("revisions"), none.alias("delay"))

@@ -30,6 +30,9 @@ CALL_PAGE_SCHEMA = (
 # the order total even for malformed inputs.
 ARRIVAL_FIELDS = ("pull_id", "page_no", "position", "page_id")
 
+# A pull is a run of the two-minute schedule; its ID times this is its Unix time.
+PULL_SECONDS = 120
+
 STATUS_OK = "ok"
 STATUS_MALFORMED = "malformed"
 STATUS_MISSING_KEY = "missing_key"
@@ -88,6 +91,11 @@ def arrival() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_FIELDS])
 
 
+def pull_instant(pull_id: str) -> Column:
+    """The time of a pull."""
+    return F.timestamp_seconds(F.col(pull_id) * PULL_SECONDS)
+
+
 def document_fields(text: Column) -> Column:
     """Top-level fields of a JSON object as `map<string, variant>`; NULL when
     the text is not valid JSON, not an object, or has more after the object."""

@@ -7,6 +7,10 @@ marker; readers take the highest committed version. A write for a version
 that is already committed is skipped, which makes redoing a batch (after a
 failure between two table writes, or a replayed micro-batch) harmless.
 
+A large table may be written in parts, one folder `part=<name>` each. A later version
+then only holds the parts that it replaces, and readers take each part from the latest
+version that has it, so a batch leaves the files of all other parts as they are.
+
 Nothing is ever overwritten: an interrupted attempt leaves a folder without
 `_SUCCESS`, which readers ignore. Only `drop_earlier` deletes, and only versions
 that this process has written. On a catalog that supports row-level merges
@@ -17,17 +21,25 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callmart.session import use_model_settings
 
-_VERSION_DIR = re.compile(r"^v(\d{9})_[0-9a-f]+$")
+_VERSION_DIR = re.compile(r"^v(\d{9})_[0-9a-f]+(_parts)?$")
+# A part without rows in every whole version, so that readers always find the schema.
+_SCHEMA_PART = "part=schema"
 # Version folders that this process has made.
 _MADE: set[str] = set()
 
 
+def stored_part() -> Column:
+    """The part that a row was read from; for frames straight from `TableStore.read`."""
+    return F.regexp_extract("_metadata.file_path", "/part=([^/]*)/", 1)
+
+
 class TableStore:
     """Versioned tables under one root folder on any Hadoop-compatible
     file system (local, HDFS, object stores)."""
@@ -70,22 +82,58 @@ class TableStore:
     def has_version(self, table: str, version: int) -> bool:
         return self.latest_version(table, before=version + 1) == version
 
-    def read(self, table: str, version: int | None = None, before: int | None = None) -> DataFrame | None:
+    def _folders(self, table: str, before: int | None, parts: Collection[str] | None) -> list[str]:
+        """The folders that make up the latest version (below `before`), of some parts only
+        if these are named."""
+        found: dict[str, str] = {}
+        for _, path in self._committed(table, before):
+            fs, folder = self._fs_path(path)
+            names = [n for n in (status.getPath().getName() for status in fs.listStatus(folder)) if n.startswith("part=")]
+            whole = not path.endswith("_parts")
+            if whole and not names:
+                return [path]
+            for name in names:
+                found.setdefault(name, f"{path}/{name}")
+            if whole:
+                break
+        wanted = None if parts is None else {_SCHEMA_PART, *(f"part={p}" for p in parts)}
+        return [path for name, path in found.items() if wanted is None or name in wanted]
+
+    def read(
+        self, table: str, version: int | None = None, before: int | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame | None:
         """A committed version (the latest, or the latest below `before`, by
-        default); None when the table has none."""
-        latest = next(self._committed(table, before if version is None else version + 1), None)
-        if latest is None or version not in (None, latest[0]):
+        default), or some `parts` of it; None when the table has none."""
+        before = before if version is None else version + 1
+        latest = self.latest_version(table, before)
+        if latest is None or version not in (None, latest):
             return None
-        return self.spark.read.parquet(latest[1])
+        return self.spark.read.parquet(*self._folders(table, before, parts))
 
-    def write(self, table: str, df: DataFrame, version: int) -> bool:
+    def write(self, table: str, df: DataFrame, version: int, part: str | None = None, replaced: Collection[str] | None = None) -> bool:
         """Write `df` as `version` unless that version is already committed.
-        Returns True when a new version was written."""
+        Returns True when a new version was written.
+
+        With `part`, the rows are stored in one part for each value of that column, which
+        is then left out. With `replaced`, `df` holds all rows of the parts so named, and all
+        other parts stay as they are.
+        """
         if self.has_version(table, version):
             return False
-        path = f"{self.root}/{table}/v{version:09d}_{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{table}/v{version:09d}_{uuid.uuid4().hex[:12]}" + ("" if replaced is None else "_parts")
         _MADE.add(path)
-        df.write.mode("errorifexists").parquet(path)
+        if part is None:
+            df.write.mode("errorifexists").parquet(path)
+            return True
+        # These exist before the version is committed: a replaced part may have no rows left.
+        if replaced is None:
+            df.drop(part).limit(0).write.parquet(f"{path}/{_SCHEMA_PART}")
+        for name in replaced or ():
+            fs, folder = self._fs_path(f"{path}/part={name}")
+            fs.mkdirs(folder)
+        # Large parts are split over tasks, small ones share them.
+        rows = df.withColumnRenamed(part, "part").hint("rebalance", "part")
+        rows.write.mode("append").partitionBy("part").parquet(path)
         return True
 
     def drop_earlier(self, table: str) -> list[str]:

@@ -69,6 +69,34 @@ def test_a_rerun_finishes_every_interrupted_run(spark, tmp_path):
     assert stop > 4
 
 
+def test_a_batch_writes_only_the_days_that_it_touches(spark, tmp_path):
+    # Made-up calls first delivered on three days, of which the next batch revises the second.
+    day = 720
+    calls = {c: {"conversationId": c, "participants": [{"skills": [{"id": c}]}]} for c in "abc"}
+    first = [r for i, c in enumerate("abc") for r in feed_rows([calls[c]], 1 + i * day, 1 + i)]
+    store = TableStore(spark, str(tmp_path))
+    apply = lambda rows: pipeline.apply_batch(spark, store, pipeline.read_feeds(spark, write_feeds(spark, {"call_feed": rows})), store.next_version())
+    apply(first)
+    tables = ("conversations_raw", "fact_calls", "fact_call_skills")
+    days = lambda: {t: {(os.path.basename(f), os.path.dirname(f)) for f in store._folders(t, None, None)} for t in tables}
+    before = days()
+    revised = {"conversationId": "b", "participants": [{"queueId": "q", "skills": []}]}
+    late = feed_rows([revised], 9 * day, 9)
+    apply(late)
+    for table, folders in days().items():
+        assert {name for name, _ in before[table] - folders} == {"part=1970-01-02"} and len(folders) == 4
+    assert {r.Interaction_Id: r.Queue_Id for r in store.read("fact_calls").collect()} == {"a": None, "b": "q", "c": None}
+    assert {r.Interaction_Id for r in store.read("fact_call_skills").collect()} == {"a", "c"}
+    after = days()
+    apply(late)
+    assert days() == after
+
+    # An earlier delivery that lands late moves its call to another day.
+    apply(feed_rows([calls["c"]], 2, 20))
+    assert sorted(r.Interaction_Id for r in store.read("fact_calls").collect()) == ["a", "b", "c"]
+    assert store.read("conversations_raw", parts={"1970-01-01"}).count() == 2
+
+
 def test_a_raw_load_is_taken_up_by_the_next_run(spark, tmp_path):
     landing, out = batch(spark, 1, 2, 3), str(tmp_path / "out")
     pipeline.load_raw_feed(spark, landing, "call_feed", out)

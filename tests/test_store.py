@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from callmart.sources.store import TableStore
+from callmart.sources.store import TableStore, stored_part
 
 
 def test_versions(spark, tmp_path):
@@ -15,3 +15,19 @@ def test_versions(spark, tmp_path):
     assert [store.has_version("t", v) for v in (1, 2, 3, 4)] == [True, False, True, False]
     assert store.read("t").count() == 3 and store.read("t", before=3).count() == 1
     assert store.read("t", version=1).count() == 1 and store.read("t", version=2) is None
+
+
+def test_parts_are_replaced_one_by_one(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "n int, day string")
+    read = lambda **which: sorted((r.n, r.part) for r in store.read("t", **which).select("n", stored_part().alias("part")).collect())
+    store.write("t", rows(), 1, part="day")
+    assert read() == [] and store.read("t").columns == ["n"]
+    store.write("t", rows((1, "a"), (2, "a"), (3, "b")), 2, part="day")
+    store.write("t", rows((4, "b"), (5, "c")), 3, part="day", replaced={"a", "b", "c"})  # nothing is left of a
+    assert read() == [(4, "b"), (5, "c")] and read(before=3) == [(1, "a"), (2, "a"), (3, "b")]
+    assert read(parts={"c", "other"}) == [(5, "c")] and read(parts=()) == []
+    store.write("t", rows(), 4, part="day", replaced=())
+    assert store.latest_version("t") == 4 and read() == [(4, "b"), (5, "c")]
+    store.write("t", rows((9, "d")), 5, part="day")
+    assert read() == [(9, "d")]
