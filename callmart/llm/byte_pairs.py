@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callmart.llm.tables import return_memory
+
 #: Characters of the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -57,7 +59,7 @@ STRETCH = 512
 #: Characters scanned at once; a longer text is scanned alone.
 SCAN_CHARS = 2_000_000
 #: Pre-tokens whose ids a worker remembers.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 100_000
 
 ENCODED = [
     T.StructField("n_tokens", T.LongType()),
@@ -305,6 +307,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFram
                 [*batch.columns, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())],
                 names,
             )
+        return_memory()
 
     return kept.mapInArrow(tokens, schema)
 

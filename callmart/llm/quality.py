@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmart.llm.tables import sampled
+from callmart.llm.tables import returning_memory, sampled
 
 #: Labelled documents that a model learns from, the most there can be, and the
 #: longest that is taken for learning. Scoring has no such bounds.
@@ -189,6 +189,7 @@ def score(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
     """
 
     @F.pandas_udf("double")
+    @returning_memory
     def of_text(texts: pd.Series) -> pd.Series:
         return pd.Series(chain.scores([t or "" for t in texts]), dtype=float)
 

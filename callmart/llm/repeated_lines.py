@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from callmart.llm.tables import stored
+from callmart.llm.tables import returning_memory, stored
 
 #: Shorter repeated runs are ordinary phrases and stay.
 GRAM_WORDS = 25
@@ -80,6 +80,7 @@ def fingerprints(text: str, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarra
     return values[places], places, last
 
 
+@returning_memory
 def text_index(texts: pd.Series) -> pd.DataFrame:
     """The fingerprints of each text with their places, and the last place."""
     most = 4 * int(texts.str.len().max()) + 2 if len(texts) else 0
@@ -87,6 +88,7 @@ def text_index(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([fingerprints(t, up, down) for t in texts], columns=["grams", "places", "last"])
 
 
+@returning_memory
 def surroundings(texts: pd.Series, places: pd.Series) -> pd.Series:
     """The words before and after the fingerprint at each place, as far as a run can reach
     beyond its last fingerprint."""
@@ -134,6 +136,7 @@ def without(text: str, runs: list[tuple[int, str, str]]) -> tuple[str, int]:
     return "\n".join(kept), changed
 
 
+@returning_memory
 def shortened(texts: pd.Series, places: pd.Series, before: pd.Series, after: pd.Series) -> pd.DataFrame:
     """Each text without its runs, and the number of changed lines; null without runs."""
     rows = [(None, 0) if p is None else without(t, list(zip(p.tolist(), b, a))) for t, p, b, a in zip(texts, places, before, after)]

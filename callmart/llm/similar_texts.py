@@ -2,9 +2,9 @@
 
 A token-group matrix keeps the search exact without comparing all documents:
 similar documents are put into groups, the tokens of each group are united, and only
-pairs of groups whose overlap can reach the threshold are opened. Inside, documents
-first have to reach it against the other group's union, and only those that do are
-compared one by one. Equal shingle sets count as one document from the start.
+pairs of groups whose overlap can reach the threshold are opened, and of them only the
+documents that share enough with the other group. These first have to reach the threshold
+against the other side's union, and only those that do are compared one by one. Equal shingle sets count as one document from the start.
 """
 
 from __future__ import annotations
@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.llm.components import components, smallest_ids
-from callmart.llm.tables import stored
+from callmart.llm.tables import return_memory, returning_memory, stored
 
 #: Shingle length in words, and similarity in percent from which documents link.
 WORDS = 5
 PERCENT = 80
-#: Tokens that two documents must share among their rarest ones to be compared. From
-#: LEAST_PERCENT on, similar sets that differ share so many at any size.
+#: Tokens that two documents must share among their rarest ones to be compared: a part of
+#: the larger set, and so many at least. From LEAST_PERCENT on, similar sets that differ
+#: share so many at any size. Long texts with one passage in common do not.
 SHARED = 3
+SHARED_PART = 25
 LEAST_PERCENT = 75
 #: Counters of the frequency sketch, as a power of two, and rows it is sent in.
 SKETCH_BITS = 20
@@ -118,6 +120,7 @@ def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
             lists = list(shingle_lists(batch.column(0).to_pylist(), words))
             for row, parts in zip(total, ([np.unique(t) for t, _ in lists], [w for _, w in lists])):
                 row += np.bincount(counters(np.concatenate(parts)), minlength=len(row))
+        return_memory()
         if total.any():
             yield pa.RecordBatch.from_pydict(
                 {"part": list(range(SKETCH_ROWS)), "counts": [p.tobytes() for p in total.reshape(SKETCH_ROWS, width)]}
@@ -140,19 +143,25 @@ def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     return np.stack([np.round(np.log2(np.maximum(shingles / usual, 1))), np.round(4 * np.log2(single + 1))]).astype(np.uint8)
 
 
+def must_share(size: int) -> int:
+    """Tokens that sets of `size` or more must share among their rarest ones."""
+    return max(SHARED, size // SHARED_PART)
+
+
 def rarest(tokens: np.ndarray, order_by: np.ndarray, percent: int) -> np.ndarray:
-    """The tokens of a set that any similar set must share `SHARED` of.
+    """The tokens of a set that any similar set must share some of.
 
     Similar sets share `percent` of the larger one at least, so of its rarest tokens,
-    in one order for all sets, only so many can be missing. Sets of a size at which none
-    but an equal set is similar need none.
+    in one order for all sets, only so many can be missing. Each set has `must_share` of
+    its size more than that; of two, the smaller number is shared. Sets of a size at which
+    none but an equal set is similar need none.
     """
     n = len(tokens)
     least = -(-percent * n // 100)
     if least == n == 100 * n // percent:
         return tokens[:0]
     order = np.lexsort((tokens, order_by))
-    return tokens[order[: n - least + SHARED]]
+    return tokens[order[: n - least + must_share(n)]]
 
 
 def commonness(tokens: np.ndarray, starts: np.ndarray, hashes: np.ndarray, levels: np.ndarray, words: int) -> np.ndarray:
@@ -209,6 +218,7 @@ def described(docs: DataFrame, levels: np.ndarray, words: int, percent: int) ->
     """`doc_id`, `n_shingles`, `set_key` (the same for equal sets) and the rarest tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)  # 2 MB, whatever the input
 
+    @returning_memory
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for shingles, hashes in shingle_lists(texts.tolist(), words):
@@ -222,65 +232,66 @@ def described(docs: DataFrame, levels: np.ndarray, words: int, percent: int) ->
     return docs.select("doc_id", described_by("text").alias("s")).select("doc_id", "s.*")
 
 
-def grouped(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """`members` (set_key, grp) that have company, and `pairs` of groups to open (g, h).
+def grouped(sets: DataFrame, percent: int) -> DataFrame:
+    """`set_key`, `g`, `h` and `side`: the sets to compare for each pair of groups to open.
 
     A set joins the group of the set that comes first at most of its tokens. The
-    matrix of tokens and groups then tells which other groups share enough. It also has
-    the smallest and largest set with each token in each group: groups meet at a token
-    only if sets of such sizes can be similar.
+    matrix of tokens and groups then tells which other groups a set shares enough with. It
+    also has the smallest and largest set with each token in each group: a set meets a
+    group at a token only if sets of such sizes can be similar. Of two groups, only the sets
+    that reach the other one are opened (`side` 0 of `g`, 1 of `h`); a group of several sets
+    is opened against itself.
     """
-    tokens = sets.select("set_key", F.explode("tokens").alias("token"))
+    # A similar set may be smaller, and then asks for fewer shared tokens.
+    enough = F.greatest(F.lit(SHARED), F.floor(F.floor(F.col("size") * percent / 100) / SHARED_PART))
+    tokens = sets.select("set_key", F.col("n_shingles").alias("size"), F.explode("tokens").alias("token"))
     firsts = tokens.groupBy("token").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
     shared = stored(
         tokens.join(firsts.where(F.col("first") != F.col("last")).drop("last"), "token"), "shared-tokens"
     )
     chosen = (
-        shared.groupBy("set_key", "first")
+        shared.groupBy("set_key", "size", "first")
         .count()
-        .groupBy("set_key")
+        .groupBy("set_key", "size")
         .agg(F.max(F.struct("count", "first")).alias("best"))
-        .select("set_key", F.when(F.col("best.count") >= SHARED, F.col("best.first")).otherwise(F.col("set_key")).alias("grp"))
-    )
-    members = stored(chosen.join(sets.select("set_key", F.col("n_shingles").alias("size")), "set_key"), "text-groups")
-    matrix = (
-        shared.select("token", "set_key")
-        .join(members, "set_key")
-        .groupBy("token", "grp")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+        .select("set_key", "size", F.when(F.col("best.count") >= enough, F.col("best.first")).otherwise(F.col("set_key")).alias("grp"))
     )
-    pairs = (
-        matrix.toDF("token", "g", "g_least", "g_most")
-        .join(matrix.toDF("token", "h", "h_least", "h_most"), "token")
-        .where(F.col("g") < F.col("h"))
-        .where((100 * F.col("g_most") >= percent * F.col("h_least")) & (100 * F.col("h_most") >= percent * F.col("g_least")))
-        .groupBy("g", "h")
+    members = stored(chosen, "text-groups")
+    placed = shared.select("token", "set_key").join(members, "set_key")
+    matrix = placed.groupBy("token", "grp").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    fits = (100 * F.col("most") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("least"))
+    reached = stored(
+        placed.join(matrix.withColumnRenamed("grp", "other"), "token")
+        .where((F.col("grp") != F.col("other")) & fits)
+        .groupBy("set_key", "size", "grp", "other")
         .count()
-        .where(F.col("count") >= SHARED)
-        .select("g", "h")
+        .where(F.col("count") >= enough)
+        .select("set_key", F.least("grp", "other").alias("g"), F.greatest("grp", "other").alias("h"), (F.col("grp") > F.col("other")).cast("int").alias("side")),
+        "reached-groups",
     )
-    own = members.groupBy("grp").count().where("count > 1").select(F.col("grp").alias("g"), F.col("grp").alias("h"))
-    return members, stored(pairs.union(own), "group-pairs")
+    both = reached.groupBy("g", "h").agg(F.min("side").alias("a"), F.max("side").alias("b")).where("a < b").select("g", "h")
+    own = members.groupBy("grp").count().where("count > 1").select("grp")
+    inside = members.join(own, "grp").select("set_key", F.col("grp").alias("g"), F.col("grp").alias("h"), F.lit(0).alias("side"))
+    return reached.join(both, ["g", "h"]).select("set_key", "g", "h", "side").union(inside)
 
 
-def blocks_of(docs: DataFrame, sets: DataFrame, members: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """The full sets of all groups to open, dealt into blocks of bounded size."""
-    opened = pairs.select(F.explode(F.array("g", "h")).alias("grp")).distinct()
-    chosen = sets.join(members.join(opened, "grp", "left_semi"), "set_key")
-    spread = chosen.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("n_blocks"))
+def blocks_of(docs: DataFrame, sets: DataFrame, opened: DataFrame, words: int) -> DataFrame:
+    """The full sets to compare, dealt into blocks of bounded size for each `g`, `h` and `side`."""
+    opened = stored(opened.join(sets.select("set_key", "doc_id", "n_shingles"), "set_key"), "opened-sets")
+    spread = opened.groupBy("g", "h", "side").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("n_blocks"))
 
+    @returning_memory
     def pack(texts: pd.Series) -> pd.Series:
         return pd.Series([tokens.tobytes() for tokens in shingle_sets(texts.tolist(), words)], dtype=object)
 
-    texts = (
-        docs.select("doc_id", "text")
-        .join(chosen.select("doc_id", "set_key", "grp"), "doc_id")
-        .select("set_key", "grp", F.pandas_udf(pack, "binary")("text").alias("tokens"))
-    )
+    # Each text is packed once, whatever the number of pairs that it is opened for.
+    texts = docs.join(opened.select("doc_id", "set_key").distinct(), "doc_id").select("set_key", F.pandas_udf(pack, "binary")("text").alias("tokens"))
     return (
-        texts.join(spread, "grp")
+        opened.select("set_key", "g", "h", "side")
+        .join(spread, ["g", "h", "side"])
+        .join(texts, "set_key")
         .withColumn("block", F.pmod(F.xxhash64("set_key"), "n_blocks").cast("int"))
-        .groupBy("grp", "block", "n_blocks")
+        .groupBy("g", "h", "side", "block", "n_blocks")
         .agg(F.collect_list(F.struct("set_key", "tokens")).alias("sets"))
     )
 
@@ -305,16 +316,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     )
-    members, pairs = grouped(sets, percent)
-    blocks = stored(blocks_of(docs, sets, members, pairs, words), "text-blocks")
-    found = components(links_between(blocks, pairs, percent))
+    blocks = stored(blocks_of(docs, sets, grouped(sets, percent), words), "text-blocks")
+    found = components(links_between(blocks, percent))
     result = smallest_ids(rows.select("doc_id", "n_shingles", "set_key"), found, "set_key", "doc_id")
     return result.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def links_between(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the sets of all pairs of blocks in the pairs of groups."""
+def links_between(blocks: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the sets of all pairs of blocks that are opened together."""
 
+    @returning_memory
     def compare(sets: pd.Series, others: pd.Series) -> pd.Series:
         return pd.Series(
             [
@@ -324,20 +335,15 @@ def links_between(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFram
             dtype=object,
         )
 
-    def side(name: str, group: str) -> DataFrame:
-        return blocks.select(F.col("grp").alias(group), F.col("block").alias(f"{group}_block"), F.col("sets").alias(name))
-
-    counts = blocks.groupBy("grp").agg(F.max("n_blocks").alias("n"))
-    return (
-        pairs.join(counts.select(F.col("grp").alias("g"), F.col("n").alias("g_n")), "g")
-        .join(counts.select(F.col("grp").alias("h"), F.col("n").alias("h_n")), "h")
-        .select("g", "h", "h_n", F.explode(F.sequence(F.lit(0), F.col("g_n") - 1)).alias("g_block"))
-        .select("g", "h", "g_block", F.explode(F.sequence(F.lit(0), F.col("h_n") - 1)).alias("h_block"))
-        .where((F.col("g") != F.col("h")) | (F.col("g_block") <= F.col("h_block")))
-        .join(side("sets", "g"), ["g", "g_block"])
-        .join(side("others", "h"), ["h", "h_block"])
-        .select(F.inline(F.pandas_udf(compare, "array<struct<a:binary,b:binary>>")("sets", "others")))
+    # Of a group against itself, both sides are the same blocks, each pair of them once.
+    alone = F.col("g") == F.col("h")
+    right = blocks.where(alone | (F.col("side") == 1)).select("g", "h", "block", F.col("sets").alias("others"))
+    sizes = blocks.where(alone | (F.col("side") == 1)).groupBy("g", "h").agg(F.max("n_blocks").alias("n"))
+    left = blocks.where("side = 0").join(sizes, ["g", "h"]).select(
+        "g", "h", "sets", F.explode(F.sequence(F.when(alone, F.col("block")).otherwise(0), F.col("n") - 1)).alias("block")
     )
+    links = F.pandas_udf(compare, "array<struct<a:binary,b:binary>>")
+    return left.join(right, ["g", "h", "block"]).select(F.inline(links("sets", "others")))
 
 
 def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

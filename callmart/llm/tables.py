@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +44,28 @@ def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
     place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
     share = min(1.0, 1.1 * most / max(rows.count(), 1))
     return rows.where(place < int(share * (1 << 30))).orderBy(place, *rows.columns).limit(most)
+
+
+def return_memory() -> None:
+    """Hand freed memory back to the system, where the C library can.
+
+    Python workers outlive their tasks. What one kept for a batch of long texts would add
+    up with the others' and with the needs of later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def returning_memory(work: Callable) -> Callable:
+    """`work` on one batch, which hands its memory back afterwards."""
+
+    @wraps(work)
+    def done(*batch):
+        try:
+            return work(*batch)
+        finally:
+            return_memory()
+
+    return done
