@@ -2,9 +2,9 @@
 
 A token-group matrix keeps the search exact without comparing all documents:
 similar documents are put into groups, the tokens of each group are united, and only
-pairs of groups whose overlap can reach the threshold are opened, and of them only the
-documents that share enough with the other group. These first have to reach the threshold
-against the other side's union, and only those that do are compared one by one. Equal shingle sets count as one document from the start.
+pairs of groups whose overlap can reach the threshold are opened. Inside, documents
+first have to reach it against the other group's union, and only those that do are
+compared one by one. Equal shingle sets count as one document from the start.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callmart.llm.bitmaps import bitmap, words_for
 from callmart.llm.components import components, smallest_ids
 from callmart.llm.tables import return_memory, returning_memory, stored
 
@@ -232,18 +233,21 @@ def described(docs: DataFrame, levels: np.ndarray, words: int, percent: int) ->
     return docs.select("doc_id", described_by("text").alias("s")).select("doc_id", "s.*")
 
 
+def enough(size: Column, percent: int) -> Column:
+    """Tokens that a set of `size` shares with any similar set, which may be smaller."""
+    return F.greatest(F.lit(SHARED), F.floor(F.floor(size * percent / 100) / SHARED_PART))
+
+
 def grouped(sets: DataFrame, percent: int) -> DataFrame:
-    """`set_key`, `g`, `h` and `side`: the sets to compare for each pair of groups to open.
+    """The sets to compare for each pair of groups to open (`g`, `h`), with their `side`.
 
     A set joins the group of the set that comes first at most of its tokens. The
-    matrix of tokens and groups then tells which other groups a set shares enough with. It
-    also has the smallest and largest set with each token in each group: a set meets a
-    group at a token only if sets of such sizes can be similar. Of two groups, only the sets
-    that reach the other one are opened (`side` 0 of `g`, 1 of `h`); a group of several sets
-    is opened against itself.
+    matrix of tokens and groups then tells which other groups share enough. It also has
+    the smallest and largest set with each token in each group: groups meet at a token
+    only if sets of such sizes can be similar, and must meet at more tokens the larger these
+    sets are. Of such groups, only the sets that have enough of the common tokens are opened:
+    `side` 0 of `g`, 1 of `h`. A group of several sets is opened against itself.
     """
-    # A similar set may be smaller, and then asks for fewer shared tokens.
-    enough = F.greatest(F.lit(SHARED), F.floor(F.floor(F.col("size") * percent / 100) / SHARED_PART))
     tokens = sets.select("set_key", F.col("n_shingles").alias("size"), F.explode("tokens").alias("token"))
     firsts = tokens.groupBy("token").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
     shared = stored(
@@ -254,30 +258,52 @@ def grouped(sets: DataFrame, percent: int) -> DataFrame:
         .count()
         .groupBy("set_key", "size")
         .agg(F.max(F.struct("count", "first")).alias("best"))
-        .select("set_key", "size", F.when(F.col("best.count") >= enough, F.col("best.first")).otherwise(F.col("set_key")).alias("grp"))
     )
-    members = stored(chosen, "text-groups")
-    placed = shared.select("token", "set_key").join(members, "set_key")
-    matrix = placed.groupBy("token", "grp").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    fits = (100 * F.col("most") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("least"))
-    reached = stored(
-        placed.join(matrix.withColumnRenamed("grp", "other"), "token")
-        .where((F.col("grp") != F.col("other")) & fits)
-        .groupBy("set_key", "size", "grp", "other")
-        .count()
-        .where(F.col("count") >= enough)
-        .select("set_key", F.least("grp", "other").alias("g"), F.greatest("grp", "other").alias("h"), (F.col("grp") > F.col("other")).cast("int").alias("side")),
-        "reached-groups",
+    joins = F.col("best.count") >= enough(F.col("size"), percent)
+    members = stored(
+        chosen.select("set_key", "size", F.when(joins, F.col("best.first")).otherwise(F.col("set_key")).alias("grp")), "text-groups"
+    )
+    matrix = (
+        shared.select("token", "set_key")
+        .join(members, "set_key")
+        .groupBy("token", "grp")
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    )
+    met = (
+        matrix.toDF("token", "g", "g_least", "g_most")
+        .join(matrix.toDF("token", "h", "h_least", "h_most"), "token")
+        .where(F.col("g") < F.col("h"))
+        .where((100 * F.col("g_most") >= percent * F.col("h_least")) & (100 * F.col("h_most") >= percent * F.col("g_least")))
+        .groupBy("g", "h")
+        .agg(F.count("*").alias("count"), F.min(F.least("g_least", "h_least")).alias("least"), F.collect_list("token").alias("common"))
     )
-    both = reached.groupBy("g", "h").agg(F.min("side").alias("a"), F.max("side").alias("b")).where("a < b").select("g", "h")
-    own = members.groupBy("grp").count().where("count > 1").select("grp")
-    inside = members.join(own, "grp").select("set_key", F.col("grp").alias("g"), F.col("grp").alias("h"), F.lit(0).alias("side"))
-    return reached.join(both, ["g", "h"]).select("set_key", "g", "h", "side").union(inside)
+    pairs = stored(met.where(F.col("count") >= enough(F.col("least"), percent)).select("g", "h", "common"), "group-pairs")
+    sides = F.explode(F.array(F.struct(F.col("g").alias("grp"), F.lit(0).alias("side")), F.struct(F.col("h").alias("grp"), F.lit(1).alias("side"))))
+    across = pairs.select("g", "h", "common", sides.alias("s")).select("g", "h", "common", "s.*")
+    own = members.groupBy("grp").count().where("count > 1").select(F.col("grp").alias("g"), F.col("grp").alias("h"), "grp", F.lit(0).alias("side"))
+    opened = members.select("set_key", "grp").join(across.unionByName(own, allowMissingColumns=True), "grp")
+    reaches = F.size(F.array_intersect("tokens", "common")) >= enough(F.col("n_shingles"), percent)
+    opened = opened.join(sets.select("set_key", "doc_id", "n_shingles", "tokens"), "set_key")
+    return opened.where(F.col("common").isNull() | reaches).select("set_key", "doc_id", "n_shingles", "g", "h", "side")
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`docs` of the given ids. A bitmap keeps most other texts out of the shuffle."""
+    n_words = words_for(8 * ids.count())
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(64 * n_words))
+    bits = ids.select(cell.alias("c")).selectExpr("shiftright(c, 6) AS word", "shiftleft(1L, cast(c & 63 as int)) AS bits")
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(bits, n_words))  # 32 MB at most
+
+    def maybe(cells: pd.Series) -> pd.Series:
+        at = cells.to_numpy(np.int64)
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return docs.where(F.pandas_udf(maybe, "boolean")(cell)).join(ids, "doc_id")
 
 
-def blocks_of(docs: DataFrame, sets: DataFrame, opened: DataFrame, words: int) -> DataFrame:
+def blocks_of(docs: DataFrame, opened: DataFrame, words: int) -> DataFrame:
     """The full sets to compare, dealt into blocks of bounded size for each `g`, `h` and `side`."""
-    opened = stored(opened.join(sets.select("set_key", "doc_id", "n_shingles"), "set_key"), "opened-sets")
+    opened = stored(opened, "opened-sets")
     spread = opened.groupBy("g", "h", "side").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("n_blocks"))
 
     @returning_memory
@@ -285,7 +311,7 @@ def blocks_of(docs: DataFrame, sets: DataFrame, opened: DataFrame, words: int) -
         return pd.Series([tokens.tobytes() for tokens in shingle_sets(texts.tolist(), words)], dtype=object)
 
     # Each text is packed once, whatever the number of pairs that it is opened for.
-    texts = docs.join(opened.select("doc_id", "set_key").distinct(), "doc_id").select("set_key", F.pandas_udf(pack, "binary")("text").alias("tokens"))
+    texts = with_ids(docs, opened.select("doc_id", "set_key").distinct()).select("set_key", F.pandas_udf(pack, "binary")("text").alias("tokens"))
     return (
         opened.select("set_key", "g", "h", "side")
         .join(spread, ["g", "h", "side"])
@@ -316,7 +342,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     )
-    blocks = stored(blocks_of(docs, sets, grouped(sets, percent), words), "text-blocks")
+    blocks = stored(blocks_of(docs, grouped(sets, percent), words), "text-blocks")
     found = components(links_between(blocks, percent))
     result = smallest_ids(rows.select("doc_id", "n_shingles", "set_key"), found, "set_key", "doc_id")
     return result.select("doc_id", "n_shingles", "component_id", "kept")
