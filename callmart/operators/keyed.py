@@ -45,18 +45,3 @@ def upsert_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str])
         return batch
     kept = target.join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
-
-
-def replace_groups(
-    target: DataFrame | None, batch: DataFrame, touched: DataFrame, group_key: str
-) -> DataFrame:
-    """Replace every row of each touched group with the batch's rows for it.
-
-    `touched` lists the group keys the batch covers, including groups for
-    which the batch has no rows any more (they end up empty). Used for the
-    call-to-skill bridge, where an update replaces a call's whole skill set.
-    """
-    if target is None:
-        return batch
-    kept = target.join(touched.select(group_key).distinct(), group_key, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
