@@ -99,6 +99,11 @@ class TableStore:
         wanted = None if parts is None else {_SCHEMA_PART, *(f"part={p}" for p in parts)}
         return [path for name, path in found.items() if wanted is None or name in wanted]
 
+    def parts(self, table: str) -> set[str]:
+        """Names of the parts that the latest version of a table has."""
+        names = {path.rsplit("/", 1)[1] for path in self._folders(table, None, None)}
+        return {n.removeprefix("part=") for n in names if n.startswith("part=") and n != _SCHEMA_PART}
+
     def read(
         self, table: str, version: int | None = None, before: int | None = None, parts: Collection[str] | None = None
     ) -> DataFrame | None:
