@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from callmart.llm.byte_pairs import Merger, merger_of, read_ranks, split_texts
 
-#: Pre-tokens in a new leaf.
+#: Pre-tokens in a new leaf, and the most of them that an edit may leave in one.
 LEAF = 16
+FULL_LEAF = 48
 #: A boundary depends on so many characters from it on.
 CONTEXT = 3
 
@@ -69,6 +70,15 @@ class CountTree:
             self.tokens[node] += more_tokens
             node //= 2
 
+    def replace(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
+        """Put new leaves in the place of the leaves `first` to `last`, and drop empty ones.
+        The sums are computed anew, but no text is encoded."""
+        chars = [*self.chars[self.width :][:first], *chars, *self.chars[self.width + last + 1 :]]
+        tokens = [*self.tokens[self.width :][:first], *tokens, *self.tokens[self.width + last + 1 :]]
+        filled = [(c, t) for c, t in zip(chars, tokens) if c]
+        self.chars, self.tokens = summed([c for c, _ in filled]), summed([t for _, t in filled])
+        self.width = len(self.chars) // 2
+
 
 class Change:
     """One edit under way: the part of the new text between two leaf boundaries."""
@@ -101,9 +111,16 @@ class Change:
                     return None
         pieces = pieces[: n + 1] if size else []
         slots = self.last - self.first + 1
-        for i in range(slots):
-            own = pieces[len(pieces) * i // slots : len(pieces) * (i + 1) // slots]
-            tree.put(self.first + i, sum(map(len, own)), sum(len(merger[p]) // 4 for p in own))
+        full = len(pieces) > FULL_LEAF * slots
+        parts = -(-len(pieces) // LEAF) if full else slots
+        runs = [pieces[len(pieces) * i // parts : len(pieces) * (i + 1) // parts] for i in range(parts)]
+        chars = [sum(map(len, own)) for own in runs]
+        tokens = [sum(len(merger[p]) // 4 for p in own) for own in runs]
+        if full:
+            tree.replace(self.first, self.last, chars, tokens)
+        else:
+            for i in range(slots):
+                tree.put(self.first + i, chars[i], tokens[i])
         return size
 
 
