@@ -29,12 +29,14 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "This project is released under the Apache 2.0 license.",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS',
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "mit": [
         "Released under the MIT License.",
         "This software is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         "SPDX-License-Identifier: MIT",
     ],
     "gpl": [
@@ -42,6 +44,14 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Distributed under the GPL version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
+    ],
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "GNU Affero General Public License",
+        "Distributed under the AGPL version 3 or later.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
     ],
     "lgpl": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
@@ -52,8 +62,31 @@ NOTICES = {
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Use of this source code is governed by a BSD-style license.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "zlib": [
+        "This software is provided 'as-is', without any express or implied warranty.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+        "Licensed under the zlib License.",
+        "SPDX-License-Identifier: Zlib",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
+        "SPDX-License-Identifier: Unlicense",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
@@ -71,6 +104,22 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "cc0": [
+        "CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
     "proprietary": ["All rights reserved.", "Copyright 2020 Example Corp. All rights reserved. Unauthorized copying is prohibited."],
 }
 FAMILIES = ["none", *NOTICES]
@@ -187,7 +236,9 @@ def learn(ordinary: list[str]) -> Classifier:
     for family, notices in NOTICES.items():
         for notice in notices:
             for _ in range(COPIES):
-                words = [w for w in notice.split() if dice.random() > 0.1]
+                # A short notice without one of its words may be that of another family.
+                words = notice.split()
+                words = [w for w in words if len(words) < 12 or dice.random() > 0.1]
                 around = dice.choice(plain).split()[: dice.randrange(12)]
                 examples.append((" ".join(words + around if dice.random() < 0.5 else around + words), FAMILIES.index(family)))
                 # The same words out of order, a few at a time, are no notice.
