@@ -7,13 +7,13 @@ them; the language that wins most pairs is predicted.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: Families by language code. A language that is not listed is a family of its own.
@@ -26,10 +26,10 @@ FAMILIES = {
 }
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 
-#: Documents of each language that a model learns from, the most there can be, and the
-#: longest that is taken for learning. Prediction has no such bounds.
+#: Documents of each language that a model learns from, about, and languages that it learns:
+#: the most frequent ones. Prediction has no such bounds.
 TRAINING_DOCS = 800
-TRAINING_BYTES = 20_000
+MOST_LANGUAGES = 200
 STEPS = 80
 #: Counters for hashed trigrams.
 BUCKETS = 4096
@@ -99,11 +99,11 @@ def machines(x: np.ndarray, sides: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn(texts: list[str], langs: list[str]) -> Languages:
-    """Fit the machines of both steps."""
-    if not texts:
+def learn(examples: list[np.ndarray], langs: list[str]) -> Languages:
+    """Fit the machines of both steps to the `trigrams` of texts."""
+    if not examples:
         return Languages()
-    x = np.array([np.append(trigrams(t), 1.0) for t in texts], np.float32)
+    x = np.array([np.append(e, 1.0) for e in examples], np.float32)
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs)):
         families.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
@@ -122,30 +122,33 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def packed_trigrams(texts: pd.Series) -> pd.Series:
+    """The trigrams of whole texts, packed."""
+    return pd.Series([zlib.compress(trigrams(t).astype("<f2").tobytes(), 1) for t in texts], dtype=object)
+
+
 def fit(docs: DataFrame) -> Languages:
-    """Learn from at most `TRAINING_DOCS` documents of each language that are not held out.
+    """Learn from about `TRAINING_DOCS` documents of each language that are not held out.
 
-    Rows without id, text or language are no examples.
+    They are chosen by a hash where they are read, so neither the rows of a frequent
+    language nor long texts meet in one task, and only trigram counts reach the driver.
+    Rows without id, text or language are no examples; of an id that a language has
+    several times, one is.
     """
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))
+    known = F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & (F.octet_length("text") > 0) & ~held_out(F.col("doc_id"))
+    rows = docs.where(known).select("doc_id", "lang", "text")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
     chosen = (
-        docs.where(known & F.octet_length("text").between(1, TRAINING_BYTES))
-        .select("doc_id", "lang")
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= TRAINING_DOCS)
-        .select("doc_id", "lang")
-        .distinct()
-    )
-    # TRAINING_DOCS rows of each language at most, and there are some hundred languages.
-    rows = (
-        docs.select("doc_id", "lang", "text")
-        .join(F.broadcast(chosen), ["doc_id", "lang"])
-        .where(F.octet_length("text").between(1, TRAINING_BYTES))
+        rows.join(F.broadcast(sizes), "lang")  # MOST_LANGUAGES rows at most
+        .where(place * F.col("n") < TRAINING_DOCS)
+        .select("doc_id", "lang", F.pandas_udf(packed_trigrams, "binary")("text").alias("counts"))
+        .groupBy("doc_id", "lang")
+        .agg(F.min("counts").alias("counts"))
         .collect()
     )
-    rows.sort(key=lambda r: (r.doc_id, r.lang, r.text))
-    return learn([r.text for r in rows], [r.lang for r in rows])
+    chosen.sort(key=lambda r: (r.doc_id, r.lang))
+    return learn([np.frombuffer(zlib.decompress(r.counts), "<f2") for r in chosen], [r.lang for r in chosen])
 
 
 def identify(docs: DataFrame, model: Languages, text_col: str = "text") -> DataFrame:

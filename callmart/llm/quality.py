@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from callmart.llm.tables import returning_memory, sampled
 
-#: Labelled documents that a model learns from, the most there can be, and the
-#: longest that is taken for learning. Scoring has no such bounds.
+#: Labelled documents that a model learns from, and neighbouring lines of each: the most
+#: there can be. Scoring has no such bounds.
 TRAINING_DOCS = 4000
-TRAINING_BYTES = 20_000
+TRAINING_LINES = 250
 STEPS = 200
 
 FEATURES = 9
@@ -48,8 +48,8 @@ def byte_kinds() -> bytes:
 KINDS = byte_kinds()
 
 
-def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of all lines, their lengths in bytes, and each text's number of lines."""
+def line_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Eight counts of every line, its length in bytes first, and each text's number of lines."""
     rows, counts = [], []
     for text in texts:
         lines = text.split("\n")
@@ -68,8 +68,12 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
                     kinds.count(b"m"),
                 )
             )
-    length, words, repeats, upper, lower, digits, stops, marks = np.array(rows, float).reshape(-1, 8).T
-    counts = np.array(counts, int)
+    return np.array(rows, float).reshape(-1, 8), np.array(counts, int)
+
+
+def line_features(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Features of all lines, with those of the lines beside them, from `line_counts`."""
+    length, words, repeats, upper, lower, digits, stops, marks = rows.T
     letters = np.maximum(upper + lower, 1)
     own = np.stack(
         [
@@ -89,7 +93,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     last = first + counts - 1
     before, after = np.roll(own, 1, 0), np.roll(own, -1, 0)
     before[first], after[last] = 0, 0
-    return np.hstack([own, before, after]), length, counts
+    return np.hstack([own, before, after])
 
 
 @dataclass
@@ -118,23 +122,26 @@ class Chain:
         return forth, back
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        features, length, counts = line_features(texts)
-        forth, back = self.messages(features @ self.weights, counts)
+        rows, counts = line_counts(texts)
+        length = rows[:, 0]
+        forth, back = self.messages(line_features(rows, counts) @ self.weights, counts)
         good = 1 / (1 + np.exp(-np.clip(forth + back, -500, 500)))
         starts = np.cumsum(counts) - counts
         score = np.add.reduceat(good * length, starts) / np.add.reduceat(length, starts)
         return np.where([t != "" for t in texts], score, self.empty)
 
 
-def learn(texts: list[str], labels: list[int]) -> Chain:
-    """Fit a chain by gradient ascent; a line's label is that of its document."""
-    if not texts:
+def learn(examples: list[np.ndarray], labels: list[int]) -> Chain:
+    """Fit a chain by gradient ascent to the `line_counts` of documents; a line's label is
+    that of its document."""
+    if not examples:
         return Chain(np.zeros(3 * FEATURES), np.zeros((2, 2)), 0.5)
-    features, _, counts = line_features(texts)
+    counts = np.array([len(e) for e in examples])
+    features = line_features(np.concatenate(examples), counts)
     y = np.repeat(np.array(labels, float), counts)
     starts = np.cumsum(counts) - counts
     inner = np.setdiff1d(np.arange(len(y)), starts)  # lines with one before them
-    each = np.repeat(1 / counts, counts) / len(texts)  # every document counts alike
+    each = np.repeat(1 / counts, counts) / len(examples)  # every document counts alike
     chain = Chain(np.zeros(3 * FEATURES), np.zeros((2, 2)), float(np.mean(labels)))
     theta = np.zeros(3 * FEATURES + 4)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -162,23 +169,36 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+@returning_memory
+def example_lines(texts: pd.Series) -> pd.Series:
+    """The counts of a text's lines: of `TRAINING_LINES` in a row if there are more, from a
+    place that depends on the text."""
+    found = []
+    for text in texts:
+        rows, _ = line_counts([text])
+        start = len(text) * 7919 % max(len(rows) - TRAINING_LINES + 1, 1)
+        found.append(rows[start : start + TRAINING_LINES].astype("<f4").tobytes())
+    return pd.Series(found, dtype=object)
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Chain:
     """Learn from at most `TRAINING_DOCS` labelled documents that are not held out.
 
-    Rows without id, text or quality are no examples; without any example, every
-    score is 0.5.
+    Texts may be of any length: only the counts of their lines reach the driver. Rows
+    without id, text or quality are no examples; without any example, every score is 0.5.
     """
     known = F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))
     chosen = sampled(labels.where(known).select("doc_id", "quality"), "doc_id", TRAINING_DOCS)
     rows = (
         docs.select("doc_id", "text")
-        .where(F.octet_length("text").between(1, TRAINING_BYTES))
+        .where(F.octet_length("text") > 0)
         .join(F.broadcast(chosen), "doc_id")  # at most TRAINING_DOCS rows
-        .orderBy(F.xxhash64("doc_id"), "text", "quality")
+        .select("doc_id", "quality", F.pandas_udf(example_lines, "binary")("text").alias("lines"))
+        .orderBy(F.xxhash64("doc_id"), "lines", "quality")
         .limit(TRAINING_DOCS)
         .collect()
     )
-    return learn([r.text for r in rows], [r.quality for r in rows])
+    return learn([np.frombuffer(r.lines, "<f4").reshape(-1, 8).astype(float) for r in rows], [r.quality for r in rows])
 
 
 def score(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:

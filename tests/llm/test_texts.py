@@ -70,6 +70,17 @@ def test_an_edit_of_a_long_text_encodes_little_again(spark):
     assert 0 < row.encoded_chars < 500
 
 
+def test_edits_encode_little_whatever_came_before(spark, encoding):
+    grown = [(0, 0, "some plain words. " * 5000), (40_000, 1, "x"), (3, 1, "")]
+    added = [(10**6, 0, "one more plain sentence. ") for _ in range(90)]
+    kind = "doc_id long, text string, edits array<struct<at:int,removed:int,inserted:string>>"
+    table = spark.createDataFrame([(1, "", grown), (2, "", grown[:1]), (3, "", added)], kind)
+    got = {r.doc_id: r for r in token_counts.apply_edits(token_counts.with_trees(table, ranks_path()), ranks_path()).collect()}
+    assert 0 < got[1].encoded_chars - got[2].encoded_chars < 1000  # two edits
+    assert got[3].encoded_chars < 90 * 500
+    assert all(r.n_tokens == len(encoding.encode_ordinary(r.text)) for r in got.values())
+
+
 def sentence(dice, n):
     return " ".join("".join(dice.choice("abcdefgh") for _ in range(dice.randrange(2, 8))) for _ in range(n))
 
@@ -90,6 +101,19 @@ def test_quality_on_held_out_rows(spark):
     assert quality.score(table, nothing).first().score == 0.5 and quality.score(table.limit(0), nothing).count() == 0
 
 
+def test_learning_from_long_texts_alone(spark):
+    dice = random.Random(8)
+    good = [sentence(dice, 12) + ".\n" for _ in range(40)]
+    bad = [" | ".join(sentence(dice, 6).split()) + "$$$\n" for _ in range(40)]
+    table = docs(spark, [t * 600 for pair in zip(good, bad) for t in pair])
+    labels = table.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    assert all(r.predicted == 1 - r.doc_id % 2 for r in quality.score(table, quality.fit(table, labels)).collect())
+    words = ["the and with house this that ", "der und mit haus nicht sich "]
+    rows = [(i, words[i % 2] * (1000 + i), ("en", "de")[i % 2]) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.lang_pred == r.lang for r in languages.identify(table, languages.fit(table)).collect())
+
+
 def test_forward_backward_equals_enumeration():
     dice = np.random.default_rng(0)
     chain = quality.Chain(np.zeros(1), dice.normal(size=(2, 2)), 0.5)
@@ -240,6 +264,25 @@ def test_license_notices(spark):
     assert licenses.scan_licenses(odd, model).where("size(licenses) = 0").count() == odd.count()
 
 
+def test_license_families_that_share_words():
+    plain = [sentence(random.Random(i), 12) for i in range(400)]
+    model = licenses.learn(plain)
+    notices = {
+        "GNU Affero General Public License": "agpl",
+        "SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+        "SPDX-License-Identifier: LGPL-2.1-only": "lgpl",
+        "SPDX-License-Identifier: GPL-3.0-only": "gpl",
+        "This text is licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "This text is licensed under CC BY 4.0.": "cc-by",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "All content is available under the Eclipse Public License 2.0": "epl",
+    }
+    got = {text: [n["family"] for n in model.notices(text)] for text in notices}
+    assert got == {text: [family] for text, family in notices.items()}
+
+
 def test_license_notices_over_several_lines():
     dice = random.Random(11)
     plain = [sentence(dice, 12) for _ in range(300)]
