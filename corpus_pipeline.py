@@ -23,9 +23,11 @@ def carried(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, repeated rows too. Those with a null,
+    empty or blank text have nothing to learn from and go."""
     chain = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(carried(docs, "text"), chain).where("predicted = 1").select("row.*")
+    filled = docs.where(F.col("text").rlike(r"\S"))
+    return quality.score(carried(filled, "text"), chain).where("predicted = 1").select("row.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +38,13 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. Rows that share an id are one document."""
     return similar_texts.one_of_each(docs).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the target proportions of their sources, each at most once."""
+    """Documents in the target proportions of their sources, each at most once. Those without
+    a source or language form groups of their own."""
     rows = carried(docs, "doc_id", "text", "lang", "source")
     return mixing.mix(rows, source_levels(), WEIGHTS, share=MIX_SHARE).select("row.*")
 
