@@ -7,21 +7,20 @@ field keeps the stored value, and nested values are replaced whole.
 The merge is one linear chain of aggregations over the parsed records,
 never a per-key loop, and each body is parsed once:
 
-1. every record is exploded into one row per top-level field;
-2. rows are grouped by (key, field, arrival), which folds exact copies of a
-   landed page into one delivery;
-3. rows are grouped by (key, field): `max_by(value, arrival)` picks the
-   latest value. The key field occurs once in every delivery, so its group
-   also yields the delivery count and the first and last pulls;
-4. rows are grouped by key and reassembled into one compact JSON document
-   with sorted field names (bounded by the document's width).
-
-All aggregates are partial-aggregated before their shuffle, so a key with a
+1. records are grouped by key and by the set of fields that they have. Of records with
+   the same fields the latest replaces the others whole, so only that one is kept, with
+   the marks of all of them. A record type has few such sets, so this leaves little more
+   than one row per key;
+2. these few rows are brought together by key, the only other shuffle, and the latest
+   value of each field is taken from them. Most keys have one row, which is the document;
+3. the document is written as compact JSON text with sorted field names.
+
+The first step aggregates partially before its shuffle, so a key with a
 huge number of deliveries, or a page landed many times, is reduced on the
 map side and never reaches one task whole.
 
-A stored document keeps the arrival that set each of its fields, and marks of
-the deliveries applied to it. So batches may come in any order: an early
+A stored document keeps the arrival that set each of its fields (where that is not its
+last delivery), and marks of the deliveries applied to it. So batches may come in any order: an early
 delivery that lands late still fills the fields that no later one has, and a
 batch applied twice, or a page landed twice, changes nothing.
 """
@@ -30,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmart.sources.feeds import arrival, document_fields
@@ -46,45 +45,59 @@ RAW_COLUMNS = ("raw_key", "payload", "deliveries", "first_pull_id", "last_pull_i
 STATE_COLUMNS = ("field_arrivals", "applied")
 
 
-def _field_rows(docs: DataFrame, key_field: str) -> DataFrame:
-    """(raw_key, field, value, arrival, weight, first_pull, applied) per top-level
-    field. The last three describe the deliveries that a row stands for; `applied`
-    (their marks) is only set on the key field, which every delivery has."""
-    rows = docs.select(
-        "raw_key", "arrival", "weight", "first_pull", "field_arrivals", "applied", F.explode("fields").alias("field", "value")
+def _mark() -> Column:
+    return F.xxhash64("page_id", "position")
+
+
+def delivery_marks(records: DataFrame) -> DataFrame:
+    """The key and the mark of each record."""
+    return records.select("raw_key", _mark().alias("mark"))
+
+
+def _latest_per_field_set(records: DataFrame) -> DataFrame:
+    """Of the records of a key that have the same fields, the latest one."""
+    latest = records.groupBy("raw_key", F.map_keys("fields").alias("names")).agg(
+        F.max_by("fields", "arrival").alias("fields"),
+        F.max("arrival").alias("arrival"),
+        F.min("first_pull").alias("first_pull"),
+        F.collect_set("mark").alias("applied"),
     )
-    return rows.select(
-        "raw_key", "field", "value", "weight", "first_pull",
-        F.coalesce(F.try_element_at("field_arrivals", "field"), "arrival").alias("arrival"),
-        F.when(F.col("field") == key_field, F.col("applied")).alias("applied"),
+    return latest.drop("names").withColumn("field_arrivals", F.lit(None).cast(f"map<string,{_ARRIVAL}>"))
+
+
+def _dated_values(doc: Column) -> Column:
+    """Each field's value with the arrival that set it."""
+    return F.transform_values(
+        doc["fields"],
+        lambda name, value: F.struct(
+            F.coalesce(F.try_element_at(doc["field_arrivals"], name), doc["arrival"]).alias("at"), value.alias("value")
+        ),
     )
 
 
-def _assemble(field_values: DataFrame, key_field: str) -> DataFrame:
-    """One compact JSON object per key from its latest field values, with
-    field names sorted so the text is deterministic, plus the delivery
-    statistics carried by the key field."""
-
-    def by_name(left, right):
-        # Variants are not orderable, so compare on the field name only.
-        return (
-            F.when(left["field"] < right["field"], -1)
-            .when(left["field"] > right["field"], 1)
-            .otherwise(0)
-        )
-
-    entries = F.array_sort(F.collect_list(F.struct("field", "value")), by_name)
-    is_key = F.col("field") == key_field
-    state = [
-        F.map_from_entries(F.collect_list(F.struct("field", "last_arrival"))).alias("field_arrivals"),
-        F.max(F.when(is_key, F.col("applied"))).alias("applied"),
-    ]
-    return field_values.groupBy("raw_key").agg(
-        F.to_json(F.map_from_entries(entries)).alias("payload"),
-        F.max(F.when(is_key, F.col("deliveries"))).alias("deliveries"),
-        F.max(F.when(is_key, F.col("first_pull_id"))).alias("first_pull_id"),
-        F.max(F.when(is_key, F.col("last_arrival"))).alias("last_arrival"),
-        *(state if "applied" in field_values.columns else ()),
+def _combine(docs: DataFrame) -> DataFrame:
+    """One document per key from the few partial ones that it has: of each field the
+    latest value, and in `field_arrivals` those that the last delivery did not set."""
+    per_key = docs.groupBy("raw_key").agg(
+        F.collect_list(F.struct("arrival", "fields", "field_arrivals")).alias("docs"),
+        F.max("arrival").alias("last_arrival"),
+        F.min("first_pull").alias("first_pull_id"),
+        F.array_distinct(F.flatten(F.collect_list("applied"))).alias("applied"),
+    )
+
+    def later(name, left, right):
+        return F.when(left.isNull() | (right["at"] > left["at"]), right).otherwise(left)
+
+    first = F.col("docs")[0]
+    merged = F.reduce(
+        F.slice("docs", 2, F.size("docs")), _dated_values(first), lambda all_, doc: F.map_zip_with(all_, _dated_values(doc), later)
+    )
+    older = F.map_filter(F.transform_values(merged, lambda _, v: v["at"]), lambda _, at: at != F.col("last_arrival"))
+    alone = F.size("docs") == 1
+    return per_key.select(
+        "raw_key", "last_arrival", "first_pull_id", "applied",
+        F.when(alone, first["fields"]).otherwise(F.transform_values(merged, lambda _, v: v["value"])).alias("fields"),
+        F.when(alone, first["field_arrivals"]).otherwise(older).alias("field_arrivals"),
     )
 
 
@@ -93,6 +106,7 @@ def merge_documents(
     key_field: str,
     prior: DataFrame | None = None,
     state: bool = False,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Merge parsed records into raw-layer rows.
 
@@ -100,70 +114,43 @@ def merge_documents(
     columns; only loadable records (whose `key_field` is present and not
     null) should be passed. `prior` is the stored raw layer; when given, only
     keys with deliveries that it lacks are returned, merged with their stored
-    documents.
+    documents. `marks` are the `delivery_marks` of the records, if the caller has kept them.
 
     Returns rows with the raw-layer columns (`RAW_COLUMNS`), and with
     `STATE_COLUMNS` if `state` is set or `prior` given.
     """
     state = state or prior is not None
     recs = records.select(
-        "raw_key",
-        "fields",
-        arrival().alias("arrival"),
-        F.lit(1).cast("long").alias("weight"),
-        F.col("pull_id").alias("first_pull"),
-        F.lit(None).cast(f"map<string,{_ARRIVAL}>").alias("field_arrivals"),
-        F.array(F.xxhash64("page_id", "position")).alias("applied"),
+        "raw_key", "fields", arrival().alias("arrival"), F.col("pull_id").alias("first_pull"),
+        _mark().alias("mark"),
     )
 
     if prior is not None:
-        # The marks are first narrowed to the batch's keys: a batch is small
-        # next to the stored layer, so that semi join is broadcast at run
-        # time and the stored keys are scanned, not shuffled.
-        batch_keys = recs.select("raw_key").distinct()
-        marks = prior.select("raw_key", F.col("applied").alias("_marks")).join(batch_keys, "raw_key", "left_semi")
-        recs = (
-            recs.join(marks, "raw_key", "left")
-            .where(~F.coalesce(F.arrays_overlap("_marks", "applied"), F.lit(False)))
-            .drop("_marks")
-        )
-
-    field_rows = _field_rows(recs, key_field)
+        # Only keys and marks are compared with the stored layer. Few deliveries, if any, have
+        # been applied before, so what is joined with the records is small.
+        marks = delivery_marks(records) if marks is None else marks
+        held = prior.select("raw_key", F.col("applied").alias("_held"))
+        known = marks.join(held, "raw_key").select("raw_key", "mark", F.array_contains("_held", F.col("mark")).alias("again"))
+        recs = recs.join(known.where("again").select("raw_key", "mark"), ["raw_key", "mark"], "left_anti")
+        new_keys = marks.join(known.where("again"), ["raw_key", "mark"], "left_anti").select("raw_key")
+
+    docs = _latest_per_field_set(recs)
     if prior is not None:
-        touched = prior.join(recs.select("raw_key"), "raw_key", "left_semi")
-        stored = touched.select(
+        touched = prior.join(new_keys, "raw_key", "left_semi")
+        docs = docs.unionByName(touched.select(
             "raw_key",
             document_fields(F.col("payload")).alias("fields"),
             F.col("last_arrival").alias("arrival"),
-            F.col("deliveries").alias("weight"),
             F.col("first_pull_id").alias("first_pull"),
-            "field_arrivals",
             "applied",
-        )
-        field_rows = field_rows.unionByName(_field_rows(stored, key_field))
-
-    # Exact copies of a delivery (a page landed twice) fold into one row.
-    one = [F.any_value("applied").alias("applied")] if state else []
-    deliveries = field_rows.groupBy("raw_key", "field", "arrival").agg(
-        F.any_value("value").alias("value"),
-        F.max("weight").alias("weight"),
-        F.min("first_pull").alias("first_pull"),
-        *one,
-    )
-    every = [F.flatten(F.collect_list("applied")).alias("applied")] if state else []
-    latest = deliveries.groupBy("raw_key", "field").agg(
-        F.max_by("value", "arrival").alias("value"),
-        F.sum("weight").alias("deliveries"),
-        F.min("first_pull").alias("first_pull_id"),
-        F.max("arrival").alias("last_arrival"),
-        *every,
-    )
-    docs = _assemble(latest, key_field)
-    return docs.select(
+            "field_arrivals",
+        ))
+    return _combine(docs).select(
         "raw_key",
-        "payload",
-        F.col("deliveries").cast("long").alias("deliveries"),
-        F.col("first_pull_id").cast("long").alias("first_pull_id"),
+        # A variant object keeps its fields sorted.
+        F.to_json(F.to_variant_object("fields")).alias("payload"),
+        F.size("applied").cast("long").alias("deliveries"),
+        "first_pull_id",
         F.col("last_arrival")["pull_id"].alias("last_pull_id"),
         "last_arrival",
         *(STATE_COLUMNS if state else ()),

@@ -129,3 +129,22 @@ def test_raw_layer_schema(spark):
     raw = merge_documents(loadable_records(lookup_rows(spark, ['{"id":"k"}']), "id"), "id")
     want = StructType.fromDDL(RAW_LAYER_DDL)
     assert [(f.name, f.dataType) for f in raw.schema] == [(f.name, f.dataType) for f in want]
+
+
+def test_merge_shuffles_whole_records_only_twice(spark):
+    merged_rows = merge_documents(loadable_records(lookup_rows(spark, ['{"id":"k","v":1}']), "id"), "id", state=True)
+    plan = merged_rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_deliveries_in_any_order_give_the_same_document(spark):
+    # Made-up deliveries with different fields; the last one to come is the oldest.
+    bodies = {3: '{"id":"k","a":3}', 2: '{"id":"k","a":2,"b":2}', 1: '{"id":"k","a":1,"b":1,"c":1}'}
+    raw = None
+    for pull, body in bodies.items():
+        raw = upsert_raw(raw, loadable_records(lookup_rows(spark, [body], pull_id=pull), "id"), "id")
+        raw = spark.createDataFrame(raw.collect(), raw.schema)
+    row = raw.first()
+    assert json.loads(row.payload) == {"id": "k", "a": 3, "b": 2, "c": 1}
+    assert (row.deliveries, row.first_pull_id, row.last_pull_id) == (3, 1, 3)
+    assert {f: at.pull_id for f, at in row.field_arrivals.items()} == {"b": 2, "c": 1}
