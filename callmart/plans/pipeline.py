@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from callmart.functions.columns import clean_id
 from callmart.operators.keyed import upsert_rows
-from callmart.operators.merge import merge_documents
+from callmart.operators.merge import delivery_marks, merge_documents
 from callmart.plans import model
 from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, pull_instant, quarantine_counts, read_feed, spread
 from callmart.sources.store import TableStore, stored_part
@@ -112,25 +112,34 @@ def apply_batch(
     write = _Writes(fail_after_writes)
     cached: list[DataFrame] = []
 
-    parsed = {
-        t: parse_records(rows, FEEDS[t].key_field).persist(StorageLevel.MEMORY_AND_DISK) for t, rows in batch.items()
-    }
-    cached.extend(parsed.values())
+    # Parsed twice, for the merge and for the quarantine: the records take far more room
+    # once parsed than as landed, so a large batch must not be kept that way.
+    parsed = {t: parse_records(rows, FEEDS[t].key_field) for t, rows in batch.items()}
+
+    def kept(rows: DataFrame) -> DataFrame:
+        cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+        return rows
 
     def load_raw(table: str) -> str | None:
         feed = FEEDS[table]
         loadable = parsed[table].where(F.col("status") == STATUS_OK)
+        prior = store.read(feed.raw_table, before=version)
+        keys = None
+        if prior is not None:
+            # Keys alone are small; every look at them would parse the batch again.
+            keys = kept(delivery_marks(loadable))
+            if table == "call_feed":
+                prior = _holding(store, feed.raw_table, version, keys.select("raw_key"))
+        updated = merge_documents(loadable, feed.key_field, prior, state=True, marks=keys).withColumn("changed", F.lit(version))
+        if prior is not None:
+            # Read several times below; the first load is only written.
+            updated = kept(updated)
+            if updated.isEmpty():
+                return None
         if table == "call_feed":
-            prior = _holding(store, feed.raw_table, version, loadable.select("raw_key"))
-        else:
-            prior = store.read(feed.raw_table, before=version)
-        updated = merge_documents(loadable, feed.key_field, prior, state=True).withColumn("changed", F.lit(version))
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(updated)
-        if prior is not None and updated.isEmpty():
-            return None
-        if table == "call_feed":
-            _replace(store, feed.raw_table, updated.withColumn("part", _first_day()), updated.select("raw_key"), version, write)
+            dated = updated.withColumn("part", _first_day())
+            days = set() if prior is None else {r.part for r in dated.select("part").distinct().collect()}
+            _replace(store, feed.raw_table, dated, updated.select("raw_key"), days, version, write)
             return table
         if prior is not None:
             updated = prior.join(updated.select("raw_key"), "raw_key", "left_anti").unionByName(updated)
@@ -176,20 +185,19 @@ def _parts_of(stored: DataFrame, keys: DataFrame, at: Column | None = None) -> s
     return {r.part for r in held.join(keys, name, "left_semi").select("part").distinct().collect()}
 
 
-def _holding(store: TableStore, table: str, version: int, keys: DataFrame, at: Column | None = None) -> DataFrame | None:
-    """Those parts of a table, as stored before `version`, that hold any of the `keys`."""
-    stored = store.read(table, before=version)
-    return stored if stored is None else store.read(table, before=version, parts=_parts_of(stored, keys, at))
+def _holding(store: TableStore, table: str, version: int, keys: DataFrame) -> DataFrame:
+    """Those parts of a stored table, as before `version`, that hold any of the `keys`."""
+    return store.read(table, before=version, parts=_parts_of(store.read(table, before=version), keys))
 
 
-def _replace(store: TableStore, table: str, rows: DataFrame, keys: DataFrame, version: int, write) -> None:
-    """Store `rows` (with their `part`) in place of all rows of the `keys` (one column).
-    Parts that neither had nor get such rows are not written."""
+def _replace(store: TableStore, table: str, rows: DataFrame, keys: DataFrame, parts: set[str], version: int, write) -> None:
+    """Store `rows` (with their `part`, one of `parts`) in place of all rows of the `keys`
+    (one column). Only these parts and those that had such rows are written."""
     stored = store.read(table, before=version)
     if stored is None:
         write(store, table, rows, version, part="part")
         return
-    touched = _parts_of(stored, keys) | {r.part for r in rows.select("part").distinct().collect()}
+    touched = _parts_of(stored, keys) | parts
     kept = store.read(table, before=version, parts=touched).select("*", stored_part().alias("part"))
     kept = kept.join(keys, keys.columns, "left_anti")
     write(store, table, kept.unionByName(rows), version, part="part", replaced=touched)
@@ -242,18 +250,19 @@ def _upsert_calls(store, tables, version, loaded_at, write) -> None:
         return
     ids = touched_keys.select(key_value_text(F.col("raw_key")).alias("Interaction_Id")).distinct()
     if all(store.latest_version(t, before=version) is None for t in tables):
-        affected = raw
+        affected, days = raw, set()
     else:
         # Every raw document of a touched call, including other documents
         # whose key reads as the same Interaction_Id. Only raw keys are
         # scanned to find the days that hold them.
         interaction = key_value_text(F.col("raw_key"))
-        held = _holding(store, "conversations_raw", version + 1, ids, interaction)
+        days = _parts_of(raw, ids, interaction)
+        held = store.read("conversations_raw", before=version + 1, parts=days)
         affected = held.join(ids, interaction == ids["Interaction_Id"], "left_semi")
     builders = {"fact_calls": model.build_fact_calls, "fact_call_skills": model.build_fact_call_skills}
     for table in tables:
         rows = _dated(builders[table](affected, loaded_at, keep=("first_pull_id",)))
-        _replace(store, table, rows, ids, version, write)
+        _replace(store, table, rows, ids, days, version, write)
 
 
 def _upsert_dimension(store, table, version, loaded_at, write) -> None:

@@ -109,3 +109,15 @@ def test_peaks_do_not_count_calls_that_only_touch(spark, landing):
         ("2025-03-17", None): (1, "2025-03-17 23:50:00"),
         ("2025-03-18", None): (1, "2025-03-18 00:00:00"),
     }
+
+
+def test_first_load_keeps_no_records_on_the_executors(spark, tmp_path, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame as Rows
+
+    kept = []
+    persist = Rows.persist
+    monkeypatch.setattr(Rows, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    feeds = write_feeds(spark, {"call_feed": feed_rows([{"conversationId": "c", "startTime": "2025-01-06T00:00:00Z"}])})
+    raw = pipeline.load_raw_feed(spark, feeds, "call_feed", str(tmp_path / "out"))
+    assert [r.raw_key for r in raw.collect()] == ['"c"']
+    assert kept == []
