@@ -7,17 +7,17 @@ field keeps the stored value, and nested values are replaced whole.
 The merge is one linear chain of aggregations over the parsed records,
 never a per-key loop, and each body is parsed once:
 
-1. records are grouped by key and by the set of fields that they have. Of records with
+1. records are brought together by key, the only shuffle of whole records;
+2. they are grouped by key and by the set of fields that they have. Of records with
    the same fields the latest replaces the others whole, so only that one is kept, with
    the marks of all of them. A record type has few such sets, so this leaves little more
    than one row per key;
-2. these few rows are brought together by key, the only other shuffle, and the latest
-   value of each field is taken from them. Most keys have one row, which is the document;
-3. the document is written as compact JSON text with sorted field names.
+3. the latest value of each field is taken from these few rows. Most keys have one row,
+   which is the document;
+4. the document is written as compact JSON text with sorted field names.
 
-The first step aggregates partially before its shuffle, so a key with a
-huge number of deliveries, or a page landed many times, is reduced on the
-map side and never reaches one task whole.
+One task reads all deliveries of a key, but it keeps only the latest per set of fields
+and the marks, so a key with very many deliveries takes time rather than memory.
 
 A stored document keeps the arrival that set each of its fields (where that is not its
 last delivery), and marks of the deliveries applied to it. So batches may come in any order: an early
@@ -50,8 +50,16 @@ def _mark() -> Column:
 
 
 def delivery_marks(records: DataFrame) -> DataFrame:
-    """The key and the mark of each record."""
-    return records.select("raw_key", _mark().alias("mark"))
+    """The key, the mark and the pull of each record."""
+    return records.select("raw_key", _mark().alias("mark"), "pull_id")
+
+
+def new_deliveries(marks: DataFrame, prior: DataFrame) -> DataFrame:
+    """Those `delivery_marks` that the stored layer `prior` lacks. Only keys and marks are
+    compared. Few deliveries, if any, have been applied before."""
+    held = prior.select("raw_key", F.col("applied").alias("_held"))
+    again = marks.join(held, "raw_key").where(F.array_contains("_held", F.col("mark"))).select("raw_key", "mark")
+    return marks.join(again, ["raw_key", "mark"], "left_anti")
 
 
 def _latest_per_field_set(records: DataFrame) -> DataFrame:
@@ -106,7 +114,7 @@ def merge_documents(
     key_field: str,
     prior: DataFrame | None = None,
     state: bool = False,
-    marks: DataFrame | None = None,
+    new: DataFrame | None = None,
 ) -> DataFrame:
     """Merge parsed records into raw-layer rows.
 
@@ -114,29 +122,26 @@ def merge_documents(
     columns; only loadable records (whose `key_field` is present and not
     null) should be passed. `prior` is the stored raw layer; when given, only
     keys with deliveries that it lacks are returned, merged with their stored
-    documents. `marks` are the `delivery_marks` of the records, if the caller has kept them.
+    documents. `new` are the `new_deliveries` of the records, if the caller has kept them.
 
     Returns rows with the raw-layer columns (`RAW_COLUMNS`), and with
     `STATE_COLUMNS` if `state` is set or `prior` given.
     """
     state = state or prior is not None
+    # All steps below group or join by key, or by key and more, so records move only here.
     recs = records.select(
         "raw_key", "fields", arrival().alias("arrival"), F.col("pull_id").alias("first_pull"),
         _mark().alias("mark"),
-    )
+    ).repartition("raw_key")
 
     if prior is not None:
-        # Only keys and marks are compared with the stored layer. Few deliveries, if any, have
-        # been applied before, so what is joined with the records is small.
-        marks = delivery_marks(records) if marks is None else marks
-        held = prior.select("raw_key", F.col("applied").alias("_held"))
-        known = marks.join(held, "raw_key").select("raw_key", "mark", F.array_contains("_held", F.col("mark")).alias("again"))
-        recs = recs.join(known.where("again").select("raw_key", "mark"), ["raw_key", "mark"], "left_anti")
-        new_keys = marks.join(known.where("again"), ["raw_key", "mark"], "left_anti").select("raw_key")
+        new = new_deliveries(delivery_marks(records), prior) if new is None else new
+        per_key = new.groupBy("raw_key").agg(F.collect_set("mark").alias("_new"))
+        recs = recs.join(per_key, "raw_key").where(F.array_contains("_new", F.col("mark"))).drop("_new")
 
     docs = _latest_per_field_set(recs)
     if prior is not None:
-        touched = prior.join(new_keys, "raw_key", "left_semi")
+        touched = prior.join(new.select("raw_key"), "raw_key", "left_semi").repartition("raw_key")
         docs = docs.unionByName(touched.select(
             "raw_key",
             document_fields(F.col("payload")).alias("fields"),

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from callmart.functions.columns import clean_id
 from callmart.operators.keyed import upsert_rows
-from callmart.operators.merge import delivery_marks, merge_documents
+from callmart.operators.merge import delivery_marks, merge_documents, new_deliveries
 from callmart.plans import model
 from callmart.sources.feeds import FEEDS, STATUS_OK, parse_records, pull_instant, quarantine_counts, read_feed, spread
 from callmart.sources.store import TableStore, stored_part
@@ -123,27 +123,32 @@ def apply_batch(
     def load_raw(table: str) -> str | None:
         feed = FEEDS[table]
         loadable = parsed[table].where(F.col("status") == STATUS_OK)
+        by_day = table == "call_feed"
         prior = store.read(feed.raw_table, before=version)
-        keys = None
-        if prior is not None:
-            # Keys alone are small; every look at them would parse the batch again.
-            keys = kept(delivery_marks(loadable))
-            if table == "call_feed":
-                prior = _holding(store, feed.raw_table, version, keys.select("raw_key"))
-        updated = merge_documents(loadable, feed.key_field, prior, state=True, marks=keys).withColumn("changed", F.lit(version))
-        if prior is not None:
-            # Read several times below; the first load is only written.
-            updated = kept(updated)
-            if updated.isEmpty():
-                return None
-        if table == "call_feed":
-            dated = updated.withColumn("part", _first_day())
-            days = set() if prior is None else {r.part for r in dated.select("part").distinct().collect()}
-            _replace(store, feed.raw_table, dated, updated.select("raw_key"), days, version, write)
+        if prior is None:
+            updated = merge_documents(loadable, feed.key_field, state=True).withColumn("changed", F.lit(version))
+            if by_day:
+                write(store, feed.raw_table, updated.withColumn("part", _first_day()), version, part="part")
+            else:
+                write(store, feed.raw_table, updated, version)
             return table
-        if prior is not None:
-            updated = prior.join(updated.select("raw_key"), "raw_key", "left_anti").unionByName(updated)
-        write(store, feed.raw_table, updated, version)
+        # Keys alone are small; every look at them would parse the batch again.
+        marks = kept(delivery_marks(loadable))
+        if by_day:
+            prior = _holding(store, feed.raw_table, version, marks.select("raw_key"))
+        new = kept(new_deliveries(marks, prior))
+        # Counted, not only looked into, so that Spark knows how small they are.
+        if not new.count():
+            return None
+        keys = new.select("raw_key")
+        updated = merge_documents(loadable, feed.key_field, prior, new=new).withColumn("changed", F.lit(version))
+        if by_day:
+            firsts = prior.join(keys, "raw_key", "left_semi").select("raw_key", "first_pull_id")
+            firsts = firsts.union(new.select("raw_key", "pull_id")).groupBy("raw_key").agg(F.min("first_pull_id").alias("first_pull_id"))
+            days = {r.part for r in firsts.select(_first_day().alias("part")).distinct().collect()}
+            _replace(store, feed.raw_table, updated.withColumn("part", _first_day()), keys, days, version, write)
+        else:
+            write(store, feed.raw_table, prior.join(keys, "raw_key", "left_anti").unionByName(updated), version)
         return table
 
     # 1. raw layers, the feeds side by side as concurrent Spark jobs
@@ -200,7 +205,9 @@ def _replace(store: TableStore, table: str, rows: DataFrame, keys: DataFrame, pa
     touched = _parts_of(stored, keys) | parts
     kept = store.read(table, before=version, parts=touched).select("*", stored_part().alias("part"))
     kept = kept.join(keys, keys.columns, "left_anti")
-    write(store, table, kept.unionByName(rows), version, part="part", replaced=touched)
+    # Every task adds a file to each part, so few tasks write the rows of a few days.
+    merged = kept.unionByName(rows).coalesce(2 * store.spark.sparkContext.defaultParallelism)
+    write(store, table, merged, version, part="part", replaced=touched)
 
 
 def _changed_since(store: TableStore, raw_table: str, tables: tuple[str, ...], version: int) -> tuple[DataFrame | None, DataFrame | None]:
@@ -250,19 +257,23 @@ def _upsert_calls(store, tables, version, loaded_at, write) -> None:
         return
     ids = touched_keys.select(key_value_text(F.col("raw_key")).alias("Interaction_Id")).distinct()
     if all(store.latest_version(t, before=version) is None for t in tables):
-        affected, days = raw, set()
+        held, days = raw, None
     else:
-        # Every raw document of a touched call, including other documents
-        # whose key reads as the same Interaction_Id. Only raw keys are
-        # scanned to find the days that hold them.
-        interaction = key_value_text(F.col("raw_key"))
-        days = _parts_of(raw, ids, interaction)
+        ids.persist(StorageLevel.MEMORY_AND_DISK).count()
+        # These days have every raw document of a touched call, including other documents
+        # whose key reads as the same Interaction_Id. Only raw keys are scanned to find them.
+        days = _parts_of(raw, ids, key_value_text(F.col("raw_key")))
         held = store.read("conversations_raw", before=version + 1, parts=days)
-        affected = held.join(ids, interaction == ids["Interaction_Id"], "left_semi")
     builders = {"fact_calls": model.build_fact_calls, "fact_call_skills": model.build_fact_call_skills}
-    for table in tables:
-        rows = _dated(builders[table](affected, loaded_at, keep=("first_pull_id",)))
-        _replace(store, table, rows, ids, days, version, write)
+    try:
+        for table in tables:
+            rows = _dated(builders[table](held, loaded_at, keep=("first_pull_id",)))
+            if days is not None:
+                # After the build, so that short rows are matched, not documents.
+                rows = rows.join(ids, "Interaction_Id", "left_semi")
+            _replace(store, table, rows, ids, days or set(), version, write)
+    finally:
+        ids.unpersist()
 
 
 def _upsert_dimension(store, table, version, loaded_at, write) -> None:

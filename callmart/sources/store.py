@@ -31,6 +31,8 @@ from callmart.session import use_model_settings
 _VERSION_DIR = re.compile(r"^v(\d{9})_[0-9a-f]+(_parts)?$")
 # A part without rows in every whole version, so that readers always find the schema.
 _SCHEMA_PART = "part=schema"
+# Documents repeat names and IDs, which take less than half the room this way.
+_CODEC = "zstd"
 # Version folders that this process has made.
 _MADE: set[str] = set()
 
@@ -128,7 +130,7 @@ class TableStore:
         path = f"{self.root}/{table}/v{version:09d}_{uuid.uuid4().hex[:12]}" + ("" if replaced is None else "_parts")
         _MADE.add(path)
         if part is None:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path, compression=_CODEC)
             return True
         # These exist before the version is committed: a replaced part may have no rows left.
         if replaced is None:
@@ -136,9 +138,9 @@ class TableStore:
         for name in replaced or ():
             fs, folder = self._fs_path(f"{path}/part={name}")
             fs.mkdirs(folder)
-        # Large parts are split over tasks, small ones share them.
-        rows = df.withColumnRenamed(part, "part").hint("rebalance", "part")
-        rows.write.mode("append").partitionBy("part").parquet(path)
+        # Each task adds a file to every part that it has rows of. Bringing the rows of a part
+        # together first would shuffle the whole table once more.
+        df.withColumnRenamed(part, "part").write.mode("append").partitionBy("part").parquet(path, compression=_CODEC)
         return True
 
     def drop_earlier(self, table: str) -> list[str]:

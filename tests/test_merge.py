@@ -134,7 +134,14 @@ def test_raw_layer_schema(spark):
 def test_merge_shuffles_whole_records_only_twice(spark):
     merged_rows = merge_documents(loadable_records(lookup_rows(spark, ['{"id":"k","v":1}']), "id"), "id", state=True)
     plan = merged_rows._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_merge_into_a_stored_layer_does_not_shuffle_after_the_union(spark):
+    records = lambda v, pull: loadable_records(lookup_rows(spark, [f'{{"id":"k","v":{v}}}'], pull_id=pull), "id")
+    merged_rows = merge_documents(records(2, 2), "id", upsert_raw(None, records(1, 1), "id").localCheckpoint())
+    plan = merged_rows._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "Exchange" not in plan.split("Union")[0]
 
 
 def test_deliveries_in_any_order_give_the_same_document(spark):

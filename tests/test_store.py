@@ -31,3 +31,13 @@ def test_parts_are_replaced_one_by_one(spark, tmp_path):
     assert store.latest_version("t") == 4 and read() == [(4, "b"), (5, "c")]
     store.write("t", rows((9, "d")), 5, part="day")
     assert read() == [(9, "d")]
+
+
+def test_rows_are_written_by_part_without_another_shuffle(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    # Both tasks have rows of both parts, and write them where they are.
+    rows = spark.range(0, 8, numPartitions=2).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS kind")
+    store.write("t", rows, 1, part="kind")
+    files = [f.name for kind in ("even", "odd") for f in tmp_path.glob(f"t/*/part={kind}/part-*.parquet")]
+    assert len(files) == 4 and all(name.endswith(".zstd.parquet") for name in files)
+    assert store.read("t").count() == 8
