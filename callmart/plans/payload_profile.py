@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from callmart.sources.feeds import FEEDS, document_fields, read_feed, spread
 
 _VALUES = "array<struct<path:string,json_type:string,value:variant>>"
+# A JSON string, as a pattern that never goes back.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def json_type(value: Column) -> Column:
@@ -66,17 +68,27 @@ def payload_shape(text: Column) -> Column:
     return F.transform(F.array(document_fields(text)), walk)[0]
 
 
+def outline(text: Column | str) -> Column:
+    """Valid JSON text with every string value emptied and every number made 0. Its fields
+    and their types are those of the text."""
+    without_strings = F.regexp_replace(text, rf'\G((?:[^"]|{_STRING}\s*+:)*+){_STRING}', '$1""')
+    return F.regexp_replace(without_strings, rf'\G((?:[^"0-9-]|{_STRING})*+)[0-9-][0-9.eE+-]*+', "$10")
+
+
 def feed_profile(rows: DataFrame) -> DataFrame:
     """`path`, `json_type`, `records`, `first_pull_id` and `last_pull_id` of one feed's rows."""
-    # Catalyst does not repeat what a generator puts out, so each body is walked once.
-    shapes = rows.select("page_id", "position", "pull_id", F.explode(F.array(payload_shape(F.col("body")))).alias("shape"))
-    # Pages may have landed twice. Most records then have one of a few shapes.
-    shapes = shapes.where("shape is not null").distinct().groupBy("shape").agg(
+    valid = rows.where(document_fields(F.col("body")).isNotNull())
+    # Pages may have landed twice. Most records then have one of a few outlines, and only
+    # these are walked.
+    outlines = valid.select("page_id", "position", "pull_id", outline(F.col("body")).alias("outline")).distinct()
+    outlines = outlines.groupBy("outline").agg(
         F.count("*").alias("records"), F.min("pull_id").alias("first_pull_id"), F.max("pull_id").alias("last_pull_id")
     )
+    # Catalyst does not repeat what a generator puts out, so each outline is walked once.
+    shapes = outlines.select("*", F.explode(F.array(payload_shape(F.col("outline")))).alias("shape"))
     value = F.explode("shape").alias("value")
     path, kind = F.regexp_extract("value", "(?s)^(.*):", 1), F.substring_index("value", ":", -1)
-    return shapes.select("*", value).groupBy(path.alias("path"), kind.alias("json_type")).agg(
+    return shapes.drop("outline").select("*", value).groupBy(path.alias("path"), kind.alias("json_type")).agg(
         F.sum("records").alias("records"), F.min("first_pull_id").alias("first_pull_id"), F.max("last_pull_id").alias("last_pull_id")
     )
 

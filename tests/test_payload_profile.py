@@ -6,7 +6,7 @@ import json
 
 from feeds import feed_rows, write_feeds
 
-from callmart.plans.payload_profile import payload_field_profile
+from callmart.plans.payload_profile import outline, payload_field_profile
 from callmart.sources.feeds import FEEDS, read_feed
 
 
@@ -54,3 +54,14 @@ def test_unknown_deep_and_late_fields(spark):
     assert got == by_hand(spark, feeds_dir)
     assert ("call_feed", "n", "string", 1, 9, 9) in got and ("call_feed", "a.b", "number", 1, 9, 9) in got
     assert ("user_feed", "id", "string", 1, 3, 3) in got
+
+
+def test_records_that_differ_in_values_have_one_outline(spark):
+    # Made-up bodies: quotes, brackets and numbers inside names and texts, and a long text.
+    name = r'"a\"1 [,2"'
+    bodies = [
+        (f'{{{name} : "x", "n":[-1.5e+3, "t:1", null], "o":{{"5":"\\\\"}}}}',),
+        (f'{{{name} : "{"y" * 50_000}", "n":[7, "{{\\"k\\":[1]}}", null], "o":{{"5":""}}}}',),
+    ]
+    found = {r.o for r in spark.createDataFrame(bodies, "body string").select(outline("body").alias("o")).collect()}
+    assert found == {f'{{{name} : "", "n":[0, "", null], "o":{{"5":""}}}}'}
