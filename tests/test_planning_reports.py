@@ -119,3 +119,11 @@ def test_activity_from_summaries_alone(spark, odd, tmp_path):
     assert sorted(again.collect()) == sorted(got)
     whole = activity.distinct_activity_by_period(spark, odd).select("period", "period_start", "deliveries")
     assert sorted(whole.collect()) == sorted((r.period, r.period_start, r.deliveries) for r in got)
+
+
+def test_summaries_do_not_move_whole_records(spark):
+    rows = feed_rows([{"conversationId": "a", "participants": [{"userId": "u"}]}])
+    found = activity.summaries(read_feed(spark, write_feeds(spark, {"call_feed": rows}), "call_feed"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = plan.split("Exchange hashpartitioning(page_id")[0]
+    assert moved != plan and "body" not in moved and "fields" not in moved
