@@ -149,8 +149,10 @@ def build_dim_qualification(raw: DataFrame, loaded_at=None) -> DataFrame:
 def typed_conversations(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw conversation documents typed by the conversation schema, with
     their raw key, last arrival and the columns `keep`."""
+    # Conditions on `doc` stay above a generator; below it they would read each document,
+    # and in reports write it, once more.
     return raw.select(
-        "raw_key", "last_arrival", F.from_json("payload", CONVERSATION_SCHEMA).alias("doc"), *keep
+        "raw_key", "last_arrival", F.explode(F.array(F.from_json("payload", CONVERSATION_SCHEMA))).alias("doc"), *keep
     )
 
 

@@ -36,3 +36,9 @@ def test_measures_scan_only_the_columns_they_need(spark, sf001):
 def test_merge_aggregates_partially_before_each_shuffle(spark, sf001):
     text = plan_text(reports.fact_calls(spark, sf001))
     assert "partial_max_by" in text
+
+
+@pytest.mark.parametrize("name", ["call_skill_pairs", "orphan_dimension_keys", "queue_peak_concurrency"])
+def test_conversations_are_typed_once(spark, sf001, name):
+    text = plan_text(getattr(reports, name)(spark, sf001))
+    assert "Filter isnotnull(from_json(StructField(conversationId" not in text
