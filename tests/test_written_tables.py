@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from callmart.plans import jobs, pipeline, reports
+from callmart.plans import jobs, model, pipeline, reports
 from callmart.sources.store import TableStore
 from feeds import feed_rows, write_feeds
 
@@ -121,3 +121,21 @@ def test_first_load_keeps_no_records_on_the_executors(spark, tmp_path, monkeypat
     raw = pipeline.load_raw_feed(spark, feeds, "call_feed", str(tmp_path / "out"))
     assert [r.raw_key for r in raw.collect()] == ['"c"']
     assert kept == []
+
+
+def test_only_calls_of_several_documents_are_brought_together(spark, tmp_path):
+    # Made-up keys: a list and a text that read as the same Interaction_Id, and two others.
+    early = [call(["x"], "10T10:00:00", "10T10:01:00", skills=("s1", "s1")), call("y", "10T10:00:00", "10T10:01:00", skills=("s1",))]
+    late = [call('["x"]', "11T10:00:00", "11T10:02:00", skills=("s1", "s2")), call("z", "11T10:00:00", "11T10:01:00")]
+    feeds = write_feeds(spark, {"call_feed": feed_rows(early) + feed_rows(late, pull_id=800, page_id=2)})
+    store = TableStore(spark, str(tmp_path))
+    for version, pulls in enumerate(("pull_id < 800", "pull_id >= 800"), 1):
+        pipeline.apply_batch(spark, store, pipeline.read_feeds(spark, feeds, ("call_feed",), where=pulls), version)
+    want = [('["x"]', 120), ("y", 60), ("z", 60)], [('["x"]', "s1"), ('["x"]', "s2"), ("y", "s1")]
+    stored = lambda: tuple(rows(store.read(t).select("Interaction_Id", c)) for t, c in (("fact_calls", "Call_Duration_Seconds"), ("fact_call_skills", "Skill_Id")))
+    assert stored() == want
+    pipeline.rebuild_curated(spark, store)
+    assert stored() == want
+    raw = store.read("conversations_raw")
+    for build in (model.build_fact_calls, model.build_fact_call_skills):
+        assert "Exchange" not in build(raw, alone=True)._jdf.queryExecution().executedPlan().toString()
