@@ -290,7 +290,7 @@ def _upsert_calls(store, tables, version, loaded_at, write) -> None:
         # whose key reads as the same Interaction_Id. Only raw keys are scanned to find them.
         days = _parts_of(raw, ids, key_value_text(F.col("raw_key")))
         held = store.read("conversations_raw", before=version + 1, parts=days)
-    shared = _shared_ids(held)
+    kept = shared = _shared_ids(held)
     try:
         if days is not None and shared is not None:
             # Of the shared calls, only those that are touched.
@@ -299,6 +299,8 @@ def _upsert_calls(store, tables, version, loaded_at, write) -> None:
             _replace(store, table, _build_calls(table, held, shared, loaded_at, changed), ids, days or set(), version, write)
     finally:
         ids.unpersist()
+        if kept is not None:
+            kept.unpersist()
 
 
 def _upsert_dimension(store, table, version, loaded_at, write) -> None:
