@@ -4,16 +4,16 @@ Deliveries of one natural key merge in arrival order: a top-level field that
 is present replaces the stored one (an explicit JSON null too), an absent
 field keeps the stored value, and nested values are replaced whole.
 
-The merge is one linear chain of aggregations over the parsed records,
-never a per-key loop, and each body is parsed once:
+The merge is one linear chain of aggregations, never a per-key loop. Records move and are
+sorted as the text that they came as, which takes less room than parsed fields:
 
 1. records are brought together by key, the only shuffle of whole records;
 2. they are grouped by key and by the set of fields that they have. Of records with
    the same fields the latest replaces the others whole, so only that one is kept, with
    the marks of all of them. A record type has few such sets, so this leaves little more
    than one row per key;
-3. the latest value of each field is taken from these few rows. Most keys have one row,
-   which is the document;
+3. these few rows are parsed, and the latest value of each field is taken. Most keys have
+   one row, which is the document;
 4. the document is written as compact JSON text with sorted field names.
 
 One task reads all deliveries of a key, but it keeps only the latest per set of fields
@@ -32,7 +32,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmart.sources.feeds import arrival, document_fields
+from callmart.sources.feeds import ARRIVAL_FIELDS, arrival, document_fields
 
 _ARRIVAL = "struct<pull_id:bigint,page_no:int,position:int,page_id:bigint>"
 RAW_LAYER_DDL = (
@@ -64,11 +64,11 @@ def new_deliveries(marks: DataFrame, prior: DataFrame) -> DataFrame:
 
 def _latest_per_field_set(records: DataFrame) -> DataFrame:
     """Of the records of a key that have the same fields, the latest one."""
-    latest = records.groupBy("raw_key", F.map_keys("fields").alias("names")).agg(
-        F.max_by("fields", "arrival").alias("fields"),
-        F.max("arrival").alias("arrival"),
-        F.min("first_pull").alias("first_pull"),
-        F.collect_set("mark").alias("applied"),
+    latest = records.groupBy("raw_key", "names").agg(
+        F.max_by("body", arrival()).alias("text"),
+        F.max(arrival()).alias("arrival"),
+        F.min("pull_id").alias("first_pull"),
+        F.collect_set(_mark()).alias("applied"),
     )
     return latest.drop("names").withColumn("field_arrivals", F.lit(None).cast(f"map<string,{_ARRIVAL}>"))
 
@@ -87,7 +87,7 @@ def _combine(docs: DataFrame) -> DataFrame:
     """One document per key from the few partial ones that it has: of each field the
     latest value, and in `field_arrivals` those that the last delivery did not set."""
     per_key = docs.groupBy("raw_key").agg(
-        F.collect_list(F.struct("arrival", "fields", "field_arrivals")).alias("docs"),
+        F.collect_list(F.struct("arrival", document_fields(F.col("text")).alias("fields"), "field_arrivals")).alias("docs"),
         F.max("arrival").alias("last_arrival"),
         F.min("first_pull").alias("first_pull_id"),
         F.array_distinct(F.flatten(F.collect_list("applied"))).alias("applied"),
@@ -118,7 +118,7 @@ def merge_documents(
 ) -> DataFrame:
     """Merge parsed records into raw-layer rows.
 
-    `records` needs `raw_key`, `fields` (map<string, variant>) and the arrival
+    `records` needs `raw_key`, `body`, its `fields` (map<string, variant>) and the arrival
     columns; only loadable records (whose `key_field` is present and not
     null) should be passed. `prior` is the stored raw layer; when given, only
     keys with deliveries that it lacks are returned, merged with their stored
@@ -129,22 +129,20 @@ def merge_documents(
     """
     state = state or prior is not None
     # All steps below group or join by key, or by key and more, so records move only here.
-    recs = records.select(
-        "raw_key", "fields", arrival().alias("arrival"), F.col("pull_id").alias("first_pull"),
-        _mark().alias("mark"),
-    ).repartition("raw_key")
+    names = F.to_json(F.map_keys("fields")).alias("names")
+    recs = records.select("raw_key", names, "body", *ARRIVAL_FIELDS).repartition("raw_key")
 
     if prior is not None:
         new = new_deliveries(delivery_marks(records), prior) if new is None else new
         per_key = new.groupBy("raw_key").agg(F.collect_set("mark").alias("_new"))
-        recs = recs.join(per_key, "raw_key").where(F.array_contains("_new", F.col("mark"))).drop("_new")
+        recs = recs.join(per_key, "raw_key").where(F.array_contains("_new", _mark())).drop("_new")
 
     docs = _latest_per_field_set(recs)
     if prior is not None:
         touched = prior.join(new.select("raw_key"), "raw_key", "left_semi").repartition("raw_key")
         docs = docs.unionByName(touched.select(
             "raw_key",
-            document_fields(F.col("payload")).alias("fields"),
+            F.col("payload").alias("text"),
             F.col("last_arrival").alias("arrival"),
             F.col("first_pull_id").alias("first_pull"),
             "applied",

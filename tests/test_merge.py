@@ -137,6 +137,15 @@ def test_merge_shuffles_whole_records_only_twice(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_records_move_as_text(spark):
+    merged_rows = merge_documents(loadable_records(lookup_rows(spark, ['{"id":"k","v":1}']), "id"), "id", state=True)
+    node = merged_rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().head()
+    types = {field.dataType().simpleString() for field in node.schema().fields()}
+    assert types == {"string", "bigint", "int"}
+
+
 def test_merge_into_a_stored_layer_does_not_shuffle_after_the_union(spark):
     records = lambda v, pull: loadable_records(lookup_rows(spark, [f'{{"id":"k","v":{v}}}'], pull_id=pull), "id")
     merged_rows = merge_documents(records(2, 2), "id", upsert_raw(None, records(1, 1), "id").localCheckpoint())
